@@ -29,6 +29,15 @@ def _split_by_time(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
+def _arrive(paths, folder, first):
+    """Copy files into the watched folder with increasing modification times,
+    as files arrive one after another; the stream reads oldest first."""
+    base = 1_700_000_000
+    for i, p in enumerate(paths, start=first):
+        dst = shutil.copy(p, folder)
+        os.utime(dst, (base + i, base + i))
+
+
 def _multiset(df, cols):
     return sorted(tuple(str(v) for v in r) for r in df.select(*cols).collect())
 
@@ -41,11 +50,9 @@ def test_replay_in_batches_with_restart_equals_batch(spark, scratch):
     paths = _split_by_time(SMALL, staged, 4)
     locs = lambda s: locations_from_lines(read_location_lines(s, SMALL))
     root = os.path.join(scratch, "live")
-    for p in paths[:2]:
-        shutil.copy(p, incoming)
+    _arrive(paths[:2], incoming, 0)
     replay(spark, incoming, locs, root, max_files_per_trigger=1)
-    for p in paths[2:]:
-        shutil.copy(p, incoming)
+    _arrive(paths[2:], incoming, 2)
     job = replay(spark, incoming, locs, root, max_files_per_trigger=1)
     cols = ["window_end", "genreId", "genre", "products", "cnt", "location"]
     expected = ticks.trailing_hour_product_locations(spark, SMALL)

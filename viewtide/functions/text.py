@@ -2,8 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-# A value that holds exactly one JSON object, allowing JSON whitespace around it.
-JSON_OBJECT_SHAPE = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
+JSON_WHITESPACE = " \t\n\r"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -12,8 +11,11 @@ def utf8_text(binary: Column) -> Column:
 
 
 def looks_like_object(text: Column) -> Column:
-    """True when the text is shaped like one JSON object (braces at both ends)."""
-    return text.rlike(JSON_OBJECT_SHAPE)
+    """True when the text, without JSON whitespace around it, starts with
+    ``{`` and ends with ``}``.  The parser accepts an object followed by
+    junk; this rejects it."""
+    core = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return core.startswith("{") & core.endswith("}")
 
 
 def fields_without_trailing_empties(line: Column, sep: str = ",") -> Column:

@@ -16,17 +16,23 @@ from viewtide.functions.messages import flat_event_json
 from viewtide.functions.times import epoch_ms, parse_epoch_ms_or_iso
 from viewtide.functions.urls import genre_detail, http_host
 from viewtide.operators.decode import decode_records
-from viewtide.schemas import CONTEXT_FIELDS, FLAT_EVENT_FIELDS, PROPERTY_FIELDS, SERVER_TIMESTAMP_KEY
+from viewtide.schemas import CONTEXT_FIELDS, EVENT_COORDINATES as EVENT_KEYS, FLAT_EVENT_FIELDS, PROPERTY_FIELDS, SERVER_TIMESTAMP_KEY
 
 
 def explode_events(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per element of ``events`` of the non-corrupt envelopes, with
     its 0-based ``event_index``.  A null element gives a row of null event
-    fields; an empty or missing list gives no rows."""
+    fields; an empty or missing list gives no rows.
+
+    Corrupt envelopes carry null events.  The outer explode and the test on
+    its own position column keep the optimizer from inferring a filter on
+    the events that it would push below the JSON parsing (and so parse every
+    value several times).
+    """
     keep = keep if keep is not None else ["topic", "partition", "offset", "arrival_ts", "record_key", "account", "context"]
     return (
-        decoded.where(~F.col("is_corrupt"))
-        .select(*keep, F.posexplode("events").alias("event_index", "event"))
+        decoded.select(*keep, F.posexplode_outer("events").alias("event_index", "event"))
+        .where(F.col("event_index").isNotNull())
         .select(
             *keep,
             F.col("event_index").cast("int").alias("event_index"),
@@ -71,8 +77,9 @@ def flat_events(exploded: DataFrame, extra: list[str] | None = None) -> DataFram
 
 
 def ingest(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Distinct records to typed events (corrupt records give no rows).
+    """Records to typed events (corrupt records give no rows).
 
+    ``records`` may hold redelivered copies; see ``distinct_events``.
     ``extra`` names exploded columns to carry along, such as
     ``serverTimestamp_text`` or ``event_ts_text``.
     """
@@ -81,6 +88,19 @@ def ingest(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return flat_events(exploded, extra)
 
 
+def distinct_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, partition, offset, event_index).
+
+    Copies of a record are equal in every column, so their events are equal
+    rows and ``distinct`` keeps one.  Deduplicating here, after projecting
+    the needed columns, shuffles a few short strings per event instead of
+    whole raw payloads.
+    """
+    if columns is not None:
+        events = events.select(*EVENT_KEYS, *[c for c in columns if c not in EVENT_KEYS])
+    return events.distinct()
+
+
 def product_views(events: DataFrame) -> DataFrame:
     """Events whose view flag is exactly ``"1"``."""
     return events.where(is_view(F.col("coreProductView")))

@@ -1,15 +1,15 @@
 """Graph jobs: identity clusters and PageRank over page steps.
 
 Both iterate a join and an aggregation until nothing changes.  Each round's
-result is written with ``checkpoint()`` to the shared checkpoint folder, so
-the plan stays short and a lost executor recomputes one round, not all.
+result is written to the shared checkpoint folder and read back, so the plan
+stays short and a lost executor recomputes one round, not all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from viewtide.session import checkpoint_root
+from viewtide.session import materialize
 
 MAX_ROUNDS = 100
 
@@ -21,13 +21,12 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_R
     Every round a node takes the smallest label among itself and its
     neighbours; the loop stops when no label changes.
     """
-    checkpoint_root(nodes.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint()
-    labels = nodes.select("node", "label").checkpoint()
+    both = materialize(both.distinct(), "graph")
+    labels = materialize(nodes.select("node", "label"), "graph")
     for _ in range(max_rounds):
         offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), "graph")
         changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
         labels = new
         if changed == 0:
@@ -83,27 +82,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     Power iteration until the L1 change of the rank vector drops below
     ``tol``.  Ranks sum to 1.
     """
-    checkpoint_root(edges.sparkSession)
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
+    norm = materialize(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "graph")
     pages = edges.select(F.col("src").alias("page")).unionByName(edges.select(F.col("dst").alias("page"))).distinct()
-    pages = pages.join(out.select(F.col("src").alias("page"), F.lit(False).alias("dangling")), "page", "left").select(
-        "page", F.coalesce("dangling", F.lit(True)).alias("dangling")
-    ).checkpoint()
+    pages = materialize(
+        pages.join(out.select(F.col("src").alias("page"), F.lit(False).alias("dangling")), "page", "left").select(
+            "page", F.coalesce("dangling", F.lit(True)).alias("dangling")
+        ),
+        "graph",
+    )
     n = pages.count()
     if n == 0:
         return pages.select(F.col("page").alias("pageName"), F.lit(0.0).alias("rank"))
-    ranks = pages.select("page", "dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = materialize(pages.select("page", "dangling", F.lit(1.0 / n).alias("rank")), "graph")
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         contrib = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = (
-            pages.join(contrib, pages["page"] == contrib["dst"], "left")
-            .select("page", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"))
-            .checkpoint()
+        new = materialize(
+            pages.join(contrib, pages["page"] == contrib["dst"], "left").select(
+                "page", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+            ),
+            "graph",
         )
         stats = (
             new.alias("n")

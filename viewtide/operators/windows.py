@@ -21,12 +21,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from viewtide.functions.times import epoch_s, floor_to
+from viewtide.session import materialize
 
 SLIDE_S = 10
 LENGTH_S = 3600
 CHUNK_S = 86_400
 
 
+def reuse(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, so the
+    plans that read it more than once compute it once."""
+    return materialize(df, "windows")
+
+
 def pane_counts(rows: DataFrame, keys: list[str], slide_s: int = SLIDE_S, ts: str = "arrival_ts") -> DataFrame:
     """Rows per tumbling pane ``[P, P + slide)`` and key: ``pane_start, *keys, cnt``."""
     return rows.groupBy(floor_to(F.col(ts), slide_s).alias("pane_start"), *keys).agg(
@@ -62,7 +69,9 @@ def keyed_levels(points: DataFrame, keys: list[str]) -> DataFrame:
 
 def keyless_levels(points: DataFrame, chunk_s: int = CHUNK_S) -> DataFrame:
     """``t, level, next_t`` for change points without keys, swept in chunks."""
-    pts = points.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_s)))
+    # At most two change points per pane of the span: checkpointed once,
+    # then read by both the chunk summary and the sweep.
+    pts = reuse(points.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_s))))
     # One row per chunk of the time span: bounded by span / chunk, not by data.
     summary = pts.groupBy("chunk").agg(F.sum("d").alias("chunk_d"), F.min("t").alias("first_t"))
     wc = Window.orderBy("chunk")
@@ -110,6 +119,12 @@ def window_totals(views: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLI
     return sliding_counts(pane_counts(views, [], slide_s), [], length_s, slide_s, out="total_views")
 
 
+def totals_from_panes(panes: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """Window totals from keyed pane counts, summed over the keys."""
+    per_pane = panes.groupBy("pane_start").agg(F.sum("cnt").alias("cnt"))
+    return sliding_counts(per_pane, [], length_s, slide_s, out="total_views")
+
+
 def distinct_per_tick(rows: DataFrame, member: str, length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
                       out: str = "members") -> DataFrame:
     """Exact number of distinct ``member`` values in each tick's window.

@@ -55,7 +55,7 @@ def filter_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_referer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referer host and genre detail, as the stub and as parsed."""
-    e = inputs.events(spark, data_dir).select(*COORDS, "referer")
+    e = inputs.events(spark, data_dir, columns=["referer"])
     stub = ev.enrich_referer(e, "stub")
     parsed = ev.enrich_referer(stub.withColumnsRenamed({"host": "_h", "genreIdDetail": "_g"}), "parse")
     return parsed.select(
@@ -66,7 +66,7 @@ def enrich_referer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable server time and the sender's reported time, in epoch ms."""
-    e = inputs.events(spark, data_dir, extra=["serverTimestamp_text"])
+    e = inputs.events(spark, data_dir, extra=["serverTimestamp_text"], columns=["arrival_ts", "serverTimestamp_text"])
     return ev.stamp_events(e).select(*COORDS, "serverTimestamp", "reported_ts")
 
 
@@ -99,7 +99,7 @@ def late_record_report(spark: SparkSession, data_dir: str, min_lateness_ms: int
 
 def view_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw view-flag values and how many events carry each."""
-    return profiles.view_flag_values(inputs.events(spark, data_dir))
+    return profiles.view_flag_values(inputs.events(spark, data_dir, columns=["coreProductView"]))
 
 
 def context_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.operators.decode import decode_records
-from viewtide.operators.events import explode_events, ingest, product_views
+from viewtide.operators.events import distinct_events, explode_events, ingest, product_views
 from viewtide.sources.archive import read_archive_lines
 from viewtide.sources.envelopes import read_envelopes
 from viewtide.sources.locations import locations_from_lines, read_location_lines
@@ -29,12 +29,26 @@ def exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_events(decoded(spark, data_dir))
 
 
-def events(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return ingest(records(spark, data_dir), extra)
+# Columns the view-based jobs read; the long user agent is left out.
+VIEW_COLUMNS = ["arrival_ts", "userId", "visitorId", "coreProductView", "genre", "genreId", "products",
+                "category", "subCategory", "referer", "pageName"]
 
 
-def views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_views(events(spark, data_dir))
+def events(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
+           columns: list[str] | None = None) -> DataFrame:
+    """Typed events, one per distinct record and position.  ``columns``
+    limits the event fields carried (coordinates are always kept)."""
+    flat = ingest(read_records(spark, data_dir), extra)
+    return distinct_events(flat, columns)
+
+
+def views(spark: SparkSession, data_dir: str, columns: list[str] | None = VIEW_COLUMNS,
+          extra: list[str] | None = None) -> DataFrame:
+    """Product views, one per distinct record and position.  The view filter
+    runs before deduplication, on the raw side of the shuffle."""
+    flat = product_views(ingest(read_records(spark, data_dir), extra))
+    cols = None if columns is None else list(columns) + list(extra or [])
+    return distinct_events(flat, cols)
 
 
 def location_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def referer_host_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and pace of each visitor's events."""
-    return reports.visitor_activity(inputs.events(spark, data_dir))
+    return reports.visitor_activity(
+        inputs.events(spark, data_dir, columns=["visitorId", "userId", "coreProductView", "arrival_ts"])
+    )
 
 
 def approx_distinct_visitors_per_product_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +85,9 @@ def sampled_genre_view_estimate(spark: SparkSession, data_dir: str, fraction: fl
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor sessions cut at 30 minutes of silence."""
-    return sessions.visitor_sessions(inputs.events(spark, data_dir))
+    return sessions.visitor_sessions(
+        inputs.events(spark, data_dir, columns=["visitorId", "arrival_ts", "coreProductView", "products"])
+    )
 
 
 def co_viewed_product_pairs(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:
@@ -93,12 +97,12 @@ def co_viewed_product_pairs(spark: SparkSession, data_dir: str, min_visits: int
 
 def user_visitor_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identity clusters of user ids and visitor ids."""
-    return graphs.identity_clusters(inputs.events(spark, data_dir))
+    return graphs.identity_clusters(inputs.events(spark, data_dir, columns=["userId", "visitorId"]))
 
 
 def page_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of pages over in-visit page steps."""
-    return graphs.pagerank(graphs.page_steps(inputs.events(spark, data_dir)))
+    return graphs.pagerank(graphs.page_steps(inputs.events(spark, data_dir, columns=["pageName"])))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

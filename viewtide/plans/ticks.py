@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from viewtide.functions.messages import flat_event_json
 from viewtide.functions.times import utc_day_folder
 from viewtide.operators import stats, windows
-from viewtide.operators.events import ingest, product_views
+from viewtide.operators.events import distinct_events, ingest, product_views
 from viewtide.operators.joins import bounded_broadcast
 from viewtide.plans import inputs
 from viewtide.schemas import GENRE_KEYS, STAT_KEYS
-from viewtide.sources.records import distinct_records, read_records
+from viewtide.sources.records import read_records
 
 SNAPSHOT_TICK = "2026-06-02 12:00:00"
 TRAILING_SNAPSHOT_TICK = "2026-06-01 20:00:00"
@@ -52,7 +52,7 @@ def _views_before(spark: SparkSession, data_dir: str, tick: _dt.datetime) -> Dat
     """Views of the hour before ``tick``; the time filter reaches the scan,
     before deduplication and decoding."""
     raw = windows.in_window(read_records(spark, data_dir), tick, ts="timestamp")
-    return product_views(ingest(distinct_records(raw)))
+    return distinct_events(product_views(ingest(raw)), inputs.VIEW_COLUMNS)
 
 
 def _snapshot(spark: SparkSession, data_dir: str, tick) -> DataFrame:
@@ -94,9 +94,9 @@ def trailing_hour_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of the trailing hour's views at every tick."""
-    v = inputs.views(spark, data_dir)
-    genres = windows.sliding_view_counts(v, GENRE_KEYS)
-    totals = windows.window_totals(v)
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), GENRE_KEYS))
+    genres = windows.sliding_counts(panes, GENRE_KEYS)
+    totals = windows.totals_from_panes(panes)
     return genres.join(totals, "window_end").select(
         "window_end", *GENRE_KEYS, "cnt", (F.col("cnt") / F.col("total_views")).alias("share")
     )
@@ -104,11 +104,11 @@ def genre_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_view_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each tick's trailing-hour views have a usable location."""
-    v = inputs.views(spark, data_dir)
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), ["products"]))
     placed = inputs.locations(spark, data_dir).where(stats.usable_location()).select(F.col("product").alias("products")).distinct()
-    located_views = v.join(bounded_broadcast(placed), "products", "left_semi")
-    totals = windows.window_totals(v)
-    located_totals = windows.window_totals(located_views).withColumnRenamed("total_views", "located_views")
+    located_panes = panes.join(bounded_broadcast(placed), "products", "left_semi")
+    totals = windows.totals_from_panes(panes)
+    located_totals = windows.totals_from_panes(located_panes).withColumnRenamed("total_views", "located_views")
     return totals.join(located_totals, "window_end", "left").select(
         "window_end",
         "total_views",
@@ -127,9 +127,9 @@ def location_view_totals_per_tick(spark: SparkSession, data_dir: str) -> DataFra
 def report_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick from the first to the last with views: views, rows sent and
     rows skipped, and whether the tick had data."""
-    v = inputs.views(spark, data_dir)
-    totals = windows.window_totals(v)
-    counts = windows.sliding_view_counts(v, STAT_KEYS)
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), STAT_KEYS))
+    totals = windows.totals_from_panes(panes)
+    counts = windows.sliding_counts(panes, STAT_KEYS)
     usage = stats.location_usage(inputs.locations(spark, data_dir))
     dim = bounded_broadcast(usage)
     matched = F.col("product").isNotNull()
@@ -167,7 +167,7 @@ def publish_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_view_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view once as a JSON line, under its arrival date."""
-    v = inputs.views(spark, data_dir)
+    v = inputs.views(spark, data_dir, columns=None)
     return v.select(utc_day_folder(F.col("arrival_ts")).alias("dt"), flat_event_json().alias("line"))
 
 
@@ -185,7 +185,7 @@ def event_time_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per 10-minute window of the events' own time."""
     from viewtide.operators.alerts import event_time_counts
 
-    return event_time_counts(product_views(inputs.events(spark, data_dir, extra=["event_ts_text"])))
+    return event_time_counts(inputs.views(spark, data_dir, extra=["event_ts_text"]))
 
 
 def product_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

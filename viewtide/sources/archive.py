@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from viewtide.sources.tables import read_table
+from viewtide.sources.tables import read_table, spread
 
 
 def read_archive_lines(spark: SparkSession, data_dir: str, table: str = "event_archive") -> DataFrame:
     """Archive lines as ``dt, line``."""
-    return read_table(spark, data_dir, table).select("dt", "line")
+    return spread(read_table(spark, data_dir, table).select("dt", "line"))
 
 
 def read_archive_folders(spark: SparkSession, path: str) -> DataFrame:

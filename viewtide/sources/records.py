@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.schemas import RECORD
-from viewtide.sources.tables import read_table, table_stream_source
+from viewtide.sources.tables import read_table, spread, table_stream_source
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def read_records(spark: SparkSession, data_dir: str, table: str = "tracking_records") -> DataFrame:
     """Batch read of a record table; only the columns the jobs use."""
-    return read_table(spark, data_dir, table).select(*RECORD_COLUMNS)
+    return spread(read_table(spark, data_dir, table).select(*RECORD_COLUMNS))
 
 
 def read_record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -70,11 +70,12 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, s
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    Re-read copies of a record are equal in every column, so any copy will
-    do.  Works on a stream as well, where the state is the set of seen
-    coordinates.
+    Re-read copies of a record are equal in every column, so a plain
+    ``distinct`` keeps one; it runs as a hash aggregation with map-side
+    combining (``dropDuplicates`` on the coordinates would have to carry
+    the binary payload through a sort-based aggregate).
     """
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    return records.distinct()
 
 
 def with_copies(records: DataFrame) -> DataFrame:

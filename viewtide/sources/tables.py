@@ -9,6 +9,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when its scan
+    yields fewer partitions than that (a table written as one row group).
+
+    A large input is read in many splits and passes through unchanged, so
+    the extra shuffle only ever happens to small tables.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet`` (file or folder)."""
     return spark.read.parquet(table_path(data_dir, name))
