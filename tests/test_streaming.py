@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from viewtide.operators.decode import quarantine
-from viewtide.plans import inputs, ticks
+import pytest
+
+from viewtide.plans import history, inputs, reports, streams, ticks
 from viewtide.sources.locations import locations_from_lines, read_location_lines
 from viewtide.streaming.live import replay
 from viewtide.sources.records import read_record_files_stream
@@ -86,3 +88,46 @@ def test_registered_record_stream(spark):
     raw = spark.read.parquet(f"{SMALL}/tracking_records.parquet")
     assert got.count() == raw.select("topic", "partition", "offset").distinct().count()
     assert got.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+
+
+def _rows(df, cols):
+    import brute as B
+
+    return B.bag(df.select(*cols).collect())
+
+
+STREAM_PAIRS = {
+    "genre": (lambda s, d: streams.trailing_hour_genre_stream(s, d), lambda s, d: ticks.trailing_hour_genre_counts(s, d),
+              ["window_end", "genreId", "genre", "cnt"]),
+    "envelopes": (lambda s, d: streams.replay_trailing_hour_product_locations(s, d),
+                  lambda s, d: history.replay_trailing_hour_product_locations(s, d),
+                  ["window_end", "genreId", "genre", "products", "cnt", "location"]),
+    "archive": (lambda s, d: streams.daily_view_archive(s, d), lambda s, d: ticks.daily_view_archive(s, d), ["dt", "line"]),
+    "event_time": (lambda s, d: streams.event_time_view_counts(s, d), lambda s, d: ticks.event_time_view_counts(s, d),
+                   ["window_start", "products", "cnt"]),
+    "sessions": (lambda s, d: streams.visitor_sessions(s, d), lambda s, d: reports.visitor_sessions(s, d),
+                 ["visitorId", "session_start", "session_end", "events", "views", "products"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_PAIRS))
+def test_stream_equals_batch(spark, name):
+    stream_fn, batch_fn, cols = STREAM_PAIRS[name]
+    assert _rows(stream_fn(spark, SMALL), cols) == _rows(batch_fn(spark, SMALL), cols)
+
+
+def test_event_time_stream_in_several_batches(spark, scratch):
+    folder = os.path.join(scratch, "records")
+    os.makedirs(folder)
+    for i, p in enumerate(_split_by_time(SMALL, folder, 3)):
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    from viewtide.streaming.event_time import event_time_counts_stream
+    from viewtide.streaming.upserts import latest, log_writer
+
+    root = os.path.join(scratch, "et")
+    q = (event_time_counts_stream(read_record_files_stream(spark, folder, 1)).writeStream.outputMode("update")
+         .foreachBatch(log_writer(root)).option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = latest(spark, root, ["window_start", "products"])
+    cols = ["window_start", "products", "cnt"]
+    assert _rows(got, cols) == _rows(ticks.event_time_view_counts(spark, SMALL), cols)

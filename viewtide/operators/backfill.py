@@ -10,19 +10,19 @@ from viewtide.schemas import CONTEXT_FIELDS, PROPERTY_FIELDS
 _CANON = ["_events_key", "_context_key"]
 
 
-def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Rows equal in every column count once (a dump loaded twice).
-
-    Maps cannot be grouped on, so each map is compared through its sorted
-    entries.
-    """
+def canonical_columns() -> dict:
+    """Comparable stand-ins for the map columns: maps cannot be grouped on,
+    so each is compared through its sorted entries."""
     events_key = F.transform(
         "events",
         lambda e: F.struct(e["name"], F.array_sort(F.map_entries(e["properties"])), e["timestamp"]),
     )
-    keyed = envelopes.withColumn("_events_key", events_key).withColumn(
-        "_context_key", F.array_sort(F.map_entries("context"))
-    )
+    return {"_events_key": events_key, "_context_key": F.array_sort(F.map_entries("context"))}
+
+
+def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Rows equal in every column count once (a dump loaded twice)."""
+    keyed = envelopes.withColumns(canonical_columns())
     cols = ["record_key", "arrival_ts", "source_file", "account"] + _CANON
     return keyed.dropDuplicates(cols).drop(*_CANON)
 

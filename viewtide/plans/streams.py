@@ -1,12 +1,69 @@
-"""Jobs that run as Structured Streaming queries over a replay of the input."""
+"""Jobs that run as Structured Streaming queries over a replay of the input.
+
+Each drains its stream with the ``availableNow`` trigger into a new folder
+under the shared checkpoint root and returns what the sink holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.plans import inputs
+from viewtide.session import run_folder
+from viewtide.sources.tables import table_stream_source
+from viewtide.streaming import archive, event_time, live, sessions
 from viewtide.streaming.records import replay_records
 
 
 def read_tracking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracking records delivered once each, read as a stream."""
     return replay_records(spark, data_dir)
+
+
+def _locations(data_dir: str):
+    # Re-read at every batch, so edits to the file apply to later ticks.
+    return lambda s: inputs.locations(s, data_dir)
+
+
+def live_replay(spark: SparkSession, data_dir: str, keys=None, with_locations: bool = True) -> live.TrailingHourJob:
+    folder, file_filter = table_stream_source(data_dir, "tracking_records")
+    return live.replay(spark, folder, _locations(data_dir) if with_locations else None,
+                       run_folder(spark, "trailing_hour"), file_filter=file_filter, keys=keys)
+
+
+def publish_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages the live job wrote, read back from its file sink."""
+    return live_replay(spark, data_dir).messages(spark)
+
+
+def trailing_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The located rows the live job published over a replay of the records."""
+    return live_replay(spark, data_dir).published(spark)
+
+
+def trailing_hour_genre_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-tick genre counts published by the live job without a location join."""
+    return live_replay(spark, data_dir, keys=["genreId", "genre"], with_locations=False).published(spark)
+
+
+def replay_trailing_hour_product_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-hour located counts from a file stream of the replay dumps."""
+    folder, file_filter = table_stream_source(data_dir, "tracking_envelopes")
+    job = live.replay_envelopes(spark, folder, _locations(data_dir), run_folder(spark, "replay_trailing_hour"),
+                                file_filter=file_filter)
+    return job.published(spark)
+
+
+def daily_view_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive the streaming file sink wrote, read back."""
+    return archive.run_archive(spark, data_dir)
+
+
+def event_time_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time window counts after the stream is drained."""
+    return event_time.replay_event_time_counts(spark, data_dir)
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions from the streaming session-window aggregation."""
+    return sessions.replay_sessions(spark, data_dir)

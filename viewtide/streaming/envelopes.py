@@ -1,0 +1,22 @@
+"""Streaming delivery of replay dumps of decoded envelopes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+from viewtide.operators.backfill import canonical_columns
+
+# A dump file loaded twice repeats its rows with equal arrival times; the
+# state for a row is kept until the watermark passes its arrival by this much.
+DEDUP_HORIZON = "48 hours"
+
+
+def deliver_envelopes_once(envelopes: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
+    """Envelope rows equal in every column delivered once."""
+    keyed = envelopes.withColumns(canonical_columns())
+    keys = ["record_key", "arrival_ts", "source_file", "account", *canonical_columns().keys()]
+    return (
+        keyed.withWatermark("arrival_ts", horizon)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop(*canonical_columns().keys())
+    )

@@ -63,12 +63,21 @@ class TrailingHourJob:
     ``reports`` and ``quarantine``, each per batch id.
     """
 
-    def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame], length_s: int = windows.LENGTH_S,
-                 slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0):
+    def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame] | None, length_s: int = windows.LENGTH_S,
+                 slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0,
+                 keys: list[str] | None = None, views: Callable[[DataFrame], DataFrame] | None = None,
+                 quarantine: bool = True):
+        """``locations`` loads the location table (None: publish the counts
+        without a join); ``keys`` are the count keys; ``views`` turns a
+        micro-batch into view rows with ``arrival_ts`` (default: decode raw
+        records)."""
         if length_s % slide_s:
             raise ValueError("window length must be a multiple of the slide")
         self.root = root.rstrip("/")
         self.locations = locations
+        self.keys = list(keys or STAT_KEYS)
+        self.views = views or (lambda batch: product_views(ingest(batch)))
+        self.keep_quarantine = quarantine
         self.length_s = length_s
         self.slide_s = slide_s
         self.kafka = kafka
@@ -92,29 +101,34 @@ class TrailingHourJob:
         df.coalesce(1).write.mode("overwrite").json(f"{self.root}/clock/batch_id={batch_id}")
 
     def _panes(self, spark: SparkSession, upto_batch: int, lo_s: int, hi_s: int) -> DataFrame:
-        stored = spark.read.schema(
-            "pane_start timestamp, genreId string, genre string, products string, cnt long, batch_id long"
-        ).parquet(f"{self.root}/panes")
+        key_ddl = ", ".join(f"{k} string" for k in self.keys)
+        stored = spark.read.schema(f"pane_start timestamp, {key_ddl}, cnt long, batch_id long").parquet(
+            f"{self.root}/panes"
+        )
         return (
             stored.where(
                 (F.col("batch_id") <= upto_batch)
                 & (F.col("pane_start") >= F.timestamp_seconds(F.lit(lo_s)))
                 & (F.col("pane_start") <= F.timestamp_seconds(F.lit(hi_s)))
             )
-            .groupBy("pane_start", *STAT_KEYS)
+            .groupBy("pane_start", *self.keys)
             .agg(F.sum("cnt").alias("cnt"))
         )
 
     # -- one batch -------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        data = batch.where(F.col("topic") != F.lit(HEARTBEAT_TOPIC)).persist()
-        quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        panes = windows.pane_counts(product_views(ingest(data)), STAT_KEYS, self.slide_s)
+        if "topic" in batch.columns:
+            batch = batch.where(F.col("topic") != F.lit(HEARTBEAT_TOPIC))
+        data = batch.persist()
+        if self.keep_quarantine:
+            quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
+        panes = windows.pane_counts(self.views(data), self.keys, self.slide_s)
         pane_path = f"{self.root}/panes/batch_id={batch_id}"
         panes.write.mode("overwrite").parquet(pane_path)
         self._made.append(pane_path)
-        span = batch.agg(F.max(F.unix_seconds(floor_to(F.col("timestamp"), self.slide_s))).alias("mx")).first()
+        clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
+        span = data.agg(F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx")).first()
         pane_span = spark.read.parquet(pane_path).agg(
             F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
         ).first()
@@ -148,10 +162,13 @@ class TrailingHourJob:
         if upto_s <= after_s:
             return
         panes = self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
-        counts = windows.sliding_counts(panes, STAT_KEYS, self.length_s, self.slide_s).where(
+        counts = windows.sliding_counts(panes, self.keys, self.length_s, self.slide_s).where(
             (F.col("window_end") > F.timestamp_seconds(F.lit(after_s)))
             & (F.col("window_end") <= F.timestamp_seconds(F.lit(upto_s)))
         )
+        if self.locations is None:
+            counts.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
+            return
         joined = stats.join_locations(counts, self.locations(spark)).persist()
         located = stats.located(joined)
         located.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
@@ -167,7 +184,7 @@ class TrailingHourJob:
 
     def _report(self, spark: SparkSession, joined: DataFrame, batch_id: int, after_s: int, upto_s: int) -> None:
         """Per tick: views in the window, rows sent and rows skipped."""
-        per_key = joined.groupBy("window_end", *STAT_KEYS).agg(
+        per_key = joined.groupBy("window_end", *self.keys).agg(
             F.first("cnt").alias("cnt"),
             F.count(F.when(stats.usable_location(), F.lit(1))).alias("sent"),
             F.count(F.when(~F.coalesce(stats.usable_location(), F.lit(False)), F.lit(1))).alias("skipped"),
@@ -222,14 +239,39 @@ def start(spark: SparkSession, records: DataFrame, job: TrailingHourJob, checkpo
     return w.start()
 
 
-def replay(spark: SparkSession, records_path: str, locations: Callable[[SparkSession], DataFrame], root: str,
+def replay(spark: SparkSession, records_path: str, locations: Callable[[SparkSession], DataFrame] | None, root: str,
            file_filter: str | None = None, max_files_per_trigger: int | None = None,
-           length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S) -> TrailingHourJob:
+           length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S,
+           keys: list[str] | None = None) -> TrailingHourJob:
     """Run the job over record files until all are read, then publish the
     remaining ticks.  Rerunning with the same ``root`` skips committed files."""
-    job = TrailingHourJob(root, locations, length_s, slide_s)
+    job = TrailingHourJob(root, locations, length_s, slide_s, keys=keys)
     stream = read_record_files_stream(spark, records_path, max_files_per_trigger, file_filter)
-    q = start(spark, stream, job, f"{root}/checkpoint", available_now=True)
+    return run_replay(spark, deliver_once(stream), job)
+
+
+def replay_envelopes(spark: SparkSession, envelopes_path: str, locations: Callable[[SparkSession], DataFrame] | None,
+                     root: str, file_filter: str | None = None, max_files_per_trigger: int | None = None,
+                     length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S) -> TrailingHourJob:
+    """The same job over replay dumps of decoded envelopes, clocked by
+    ``arrival_ts``; an envelope loaded twice counts once."""
+    from viewtide.functions.flags import is_view
+    from viewtide.operators.backfill import flatten_envelopes
+    from viewtide.sources.envelopes import envelope_files_stream
+    from viewtide.streaming.envelopes import deliver_envelopes_once
+
+    def views(batch: DataFrame) -> DataFrame:
+        return flatten_envelopes(batch).where(is_view(F.col("coreProductView")))
+
+    job = TrailingHourJob(root, locations, length_s, slide_s, views=views, quarantine=False)
+    stream = envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter)
+    return run_replay(spark, deliver_envelopes_once(stream), job)
+
+
+def run_replay(spark: SparkSession, stream: DataFrame, job: TrailingHourJob) -> TrailingHourJob:
+    """Drain ``stream`` through ``job`` and publish the remaining ticks."""
+    w = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{job.root}/checkpoint")
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -1,0 +1,28 @@
+"""An update-mode streaming aggregate kept as a log of row versions.
+
+``update`` output mode emits, every micro-batch, the new value of each
+changed key.  Each batch's rows are written under its batch id (overwrite,
+so a retried batch replaces its own rows), and the current table is the
+latest version of every key.  Unlike ``append`` mode this also shows
+windows the watermark has not closed yet when a replay ends.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+
+
+def log_writer(root: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{root}/log/batch_id={batch_id}"
+        )
+
+    return write
+
+
+def latest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The latest version of each key in the log."""
+    log = spark.read.parquet(f"{root}/log")
+    w = Window.partitionBy(*keys).orderBy(F.col("_batch").desc())
+    return log.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk", "_batch", "batch_id")
