@@ -131,3 +131,33 @@ def test_event_time_stream_in_several_batches(spark, scratch):
     got = latest(spark, root, ["window_start", "products"])
     cols = ["window_start", "products", "cnt"]
     assert _rows(got, cols) == _rows(ticks.event_time_view_counts(spark, SMALL), cols)
+
+
+def _arrived_parts(src, scratch, parts):
+    folder = os.path.join(scratch, "records")
+    os.makedirs(folder)
+    for i, p in enumerate(_split_by_time(src, folder, parts)):
+        os.utime(p, (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def test_distinct_visitor_job_in_several_batches(spark, scratch):
+    from viewtide.streaming.live_metrics import DistinctVisitorsJob, replay_job
+
+    folder = _arrived_parts(SMALL, scratch, 4)
+    job = DistinctVisitorsJob(os.path.join(scratch, "dv"))
+    got = replay_job(spark, read_record_files_stream(spark, folder, 1), job)
+    assert _rows(got, ["window_end", "visitors_est"]) == _rows(
+        ticks.approx_distinct_visitors_trailing_hour(spark, SMALL), ["window_end", "visitors_est"])
+
+
+def test_spike_job_alerts_once_per_closed_slot(spark, scratch):
+    from viewtide.operators.alerts import view_spikes
+    from viewtide.streaming.live_metrics import SpikeAlertJob, replay_job
+
+    folder = _arrived_parts(data_dir("odd"), scratch, 4)
+    job = SpikeAlertJob(os.path.join(scratch, "spikes"), min_views=3)
+    got = replay_job(spark, read_record_files_stream(spark, folder, 1), job)
+    cols = ["slot_start", "products", "cur", "base"]
+    want = view_spikes(inputs.views(spark, data_dir("odd")), min_views=3)
+    assert _rows(got, cols) == _rows(want, cols)

@@ -38,6 +38,12 @@ def view_spikes(views: DataFrame, min_views: int = 50, factor: float = 3.0, slot
     slots = views.where(F.col("products").isNotNull()).groupBy(
         floor_to(F.col("arrival_ts"), slot_s).alias("slot_start"), "products"
     ).agg(F.count(F.lit(1)).alias("cur"))
+    return spikes_from_slots(slots, min_views, factor, slot_s, history_slots)
+
+
+def spikes_from_slots(slots: DataFrame, min_views: int = 50, factor: float = 3.0, slot_s: int = 600,
+                      history_slots: int = 6) -> DataFrame:
+    """Spikes from slot counts ``slot_start, products, cur``."""
     later = F.explode(F.sequence(F.lit(1), F.lit(history_slots)))
     base = (
         slots.select("products", "slot_start", "cur", later.alias("k"))

@@ -105,7 +105,14 @@ def expand_ticks(levels_df: DataFrame, keys: list[str], out: str = "cnt", slide_
 
 def sliding_counts(panes: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
                    out: str = "cnt") -> DataFrame:
-    """``window_end, *keys, cnt`` for every tick whose window holds a row of the key."""
+    """``window_end, *keys, cnt`` for every tick whose window holds a row of the key.
+
+    The panes (already combined map-side) are hash-partitioned by the keys
+    once; the change-point aggregation and the per-key sweep both reuse that
+    partitioning, so no further shuffle runs.
+    """
+    if keys:
+        panes = panes.repartition(*keys)
     pts = change_points(panes, keys, length_s, slide_s)
     return expand_ticks(levels(pts, keys), keys, out, slide_s)
 
@@ -134,9 +141,20 @@ def distinct_per_tick(rows: DataFrame, member: str, length_s: int = LENGTH_S, sl
     panes.  Each stretch adds one at its start and removes one at its end,
     and a key-less sweep over those changes counts the members per tick.
     """
-    panes = rows.where(F.col(member).isNotNull()).groupBy(
+    return distinct_from_panes(member_panes(rows, member, slide_s), member, length_s, slide_s, out)
+
+
+def member_panes(rows: DataFrame, member: str, slide_s: int = SLIDE_S) -> DataFrame:
+    """One row per pane and distinct non-null ``member`` seen in it."""
+    return rows.where(F.col(member).isNotNull()).groupBy(
         floor_to(F.col("arrival_ts"), slide_s).alias("pane_start"), member
-    ).agg(F.lit(1).alias("cnt"))
+    ).agg(F.lit(1).cast("long").alias("cnt"))
+
+
+def distinct_from_panes(panes: DataFrame, member: str, length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
+                        out: str = "members") -> DataFrame:
+    """Distinct members per tick from (pane, member) rows (see ``distinct_per_tick``)."""
+    panes = panes.groupBy("pane_start", member).agg(F.lit(1).cast("long").alias("cnt"))
     lv = keyed_levels(change_points(panes, [member], length_s, slide_s), [member])
     w = Window.partitionBy(member).orderBy("t")
     inside = (F.col("level") > 0).cast("int")

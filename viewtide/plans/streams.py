@@ -67,3 +67,24 @@ def event_time_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from the streaming session-window aggregation."""
     return sessions.replay_sessions(spark, data_dir)
+
+
+def approx_distinct_visitors_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct product viewers per tick, published by the streaming job."""
+    from viewtide.sources.records import record_table_stream
+    from viewtide.streaming.live_metrics import DistinctVisitorsJob, replay_job
+
+    job = DistinctVisitorsJob(run_folder(spark, "distinct_visitors"))
+    out = replay_job(spark, record_table_stream(spark, data_dir), job)
+    return out if out is not None else spark.createDataFrame([], "window_end timestamp, visitors_est long")
+
+
+def product_view_spikes(spark: SparkSession, data_dir: str, min_views: int = 50, factor: float = 3.0) -> DataFrame:
+    """Spike alerts the streaming job published once per closed slot."""
+    from viewtide.sources.records import record_table_stream
+    from viewtide.streaming.live_metrics import SpikeAlertJob, replay_job
+
+    job = SpikeAlertJob(run_folder(spark, "view_spikes"), min_views, factor)
+    out = replay_job(spark, record_table_stream(spark, data_dir), job)
+    schema = "slot_start timestamp, products string, cur long, base double"
+    return out if out is not None else spark.createDataFrame([], schema)

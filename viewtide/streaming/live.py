@@ -78,11 +78,12 @@ class TrailingHourJob:
         self.keys = list(keys or STAT_KEYS)
         self.views = views or (lambda batch: product_views(ingest(batch)))
         self.keep_quarantine = quarantine
+        # Pane folders written by this object: batch id -> (path, last pane start).
+        self._made: dict[int, tuple[str, int | None]] = {}
         self.length_s = length_s
         self.slide_s = slide_s
         self.kafka = kafka
         self.console_rows = console_rows
-        self._made: list[str] = []
 
     # -- state -----------------------------------------------------------
     def _clock_before(self, spark: SparkSession, batch_id: int):
@@ -101,10 +102,7 @@ class TrailingHourJob:
         df.coalesce(1).write.mode("overwrite").json(f"{self.root}/clock/batch_id={batch_id}")
 
     def _panes(self, spark: SparkSession, upto_batch: int, lo_s: int, hi_s: int) -> DataFrame:
-        key_ddl = ", ".join(f"{k} string" for k in self.keys)
-        stored = spark.read.schema(f"pane_start timestamp, {key_ddl}, cnt long, batch_id long").parquet(
-            f"{self.root}/panes"
-        )
+        stored = spark.read.schema(self.pane_schema()).parquet(f"{self.root}/panes")
         return (
             stored.where(
                 (F.col("batch_id") <= upto_batch)
@@ -115,6 +113,10 @@ class TrailingHourJob:
             .agg(F.sum("cnt").alias("cnt"))
         )
 
+    def pane_schema(self) -> str:
+        key_ddl = ", ".join(f"{k} string" for k in self.keys)
+        return f"pane_start timestamp, {key_ddl}, cnt long, batch_id long"
+
     # -- one batch -------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -123,16 +125,16 @@ class TrailingHourJob:
         data = batch.persist()
         if self.keep_quarantine:
             quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        panes = windows.pane_counts(self.views(data), self.keys, self.slide_s)
+        panes = self.pane_rows(self.views(data))
         pane_path = f"{self.root}/panes/batch_id={batch_id}"
         panes.write.mode("overwrite").parquet(pane_path)
-        self._made.append(pane_path)
         clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
         span = data.agg(F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx")).first()
         pane_span = spark.read.parquet(pane_path).agg(
             F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
         ).first()
         data.unpersist()
+        self._made[batch_id] = (pane_path, pane_span["hi"])
         prev_clock, last_pane = self._clock_before(spark, batch_id)
         if pane_span["hi"] is not None:
             last_pane = max(last_pane or pane_span["hi"], pane_span["hi"])
@@ -145,6 +147,26 @@ class TrailingHourJob:
         clock = max(prev_clock, span["mx"] if span["mx"] is not None else prev_clock)
         self.publish(spark, batch_id, prev_clock, clock)
         self._write_clock(spark, batch_id, clock, last_pane)
+        self._expire(spark, batch_id, clock)
+
+    def pane_rows(self, views: DataFrame) -> DataFrame:
+        """What a batch adds to the pane store: counts per pane and key."""
+        return windows.pane_counts(views, self.keys, self.slide_s)
+
+    def _expire(self, spark: SparkSession, batch_id: int, clock: int) -> None:
+        """Delete this run's pane folders whose panes all lie before every
+        window still to be published; readers skip older panes anyway."""
+        horizon = clock + self.slide_s - self.horizon_s()
+        for b, (path, hi) in list(self._made.items()):
+            if b < batch_id and (hi is None or hi < horizon):
+                jvm = spark.sparkContext._jvm
+                p = jvm.org.apache.hadoop.fs.Path(path)
+                p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+                del self._made[b]
+
+    def horizon_s(self) -> int:
+        """How far back from a tick the panes it needs reach."""
+        return self.length_s
 
     def flush(self, spark: SparkSession, batch_id: int) -> None:
         """Publish every remaining tick whose window still holds a view, as
