@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from viewtide.functions.text import looks_like_object
@@ -100,7 +101,12 @@ class ArchiveHistory:
         return self.spark.read.parquet(self._path(self.version))
 
     def merge(self, folder_lines: DataFrame) -> "ArchiveHistory":
-        """Upsert the parseable lines of one folder (or several)."""
+        """Upsert the parseable lines of one folder (or several).  Lines that
+        are not JSON objects are set aside with their folder under
+        ``root/rejects``, replacing that folder's earlier rejects."""
+        rejected_lines(folder_lines).write.mode("overwrite").partitionBy("dt").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(f"{self.root}/rejects")
         incoming = view_writes(parsed_lines(folder_lines))
         current = self.writes()
         if current is None:
@@ -119,6 +125,14 @@ class ArchiveHistory:
         merged.write.mode("errorifexists").parquet(self._path(self.version))
         return self
 
+    def rejects(self) -> DataFrame:
+        """Lines set aside so far, with their folder."""
+        schema = "line string, dt string"
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/rejects").select("dt", "line")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema).select("dt", "line")
+
     def table(self) -> DataFrame:
         writes = self.writes()
         if writes is None:

@@ -2,9 +2,9 @@
 
 A view counts when its event time is neither after its record's create time
 nor more than 4 hours before it.  The watermark trails the latest event time
-by those 4 hours plus the largest expected lateness of a record's create
-time behind the records already read, so no counted view is dropped as late;
-a window's state is released once the watermark passes it.
+by 4 hours: a window is final once the stream's clock has passed its end by
+that much, its state is released, and views that come later still are the
+"too late" ones the job tolerates no more.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from viewtide.session import run_folder
 from viewtide.sources.records import record_table_stream
 from viewtide.streaming.upserts import latest, log_writer
 
-WATERMARK = "10 hours"
+WATERMARK = "4 hours"
 
 
 def event_time_counts_stream(records: DataFrame, window_s: int = EVENT_WINDOW_S, watermark: str = WATERMARK) -> DataFrame:
