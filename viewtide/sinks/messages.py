@@ -34,4 +34,5 @@ def write_message_files(messages: DataFrame, path: str) -> None:
 
 
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MESSAGE_FILE_SCHEMA).json(path)
+    """Messages written under ``path`` (any per-batch folders below it)."""
+    return spark.read.schema(MESSAGE_FILE_SCHEMA).json(path).select("window_end", "value")
