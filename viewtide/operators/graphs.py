@@ -7,7 +7,7 @@ stays short and a lost executor recomputes one round, not all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from viewtide.session import materialize
 
@@ -80,7 +80,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     """PageRank of a weighted graph; dangling rank is spread over all pages.
 
     Power iteration until the L1 change of the rank vector drops below
-    ``tol``.  Ranks sum to 1.
+    ``tol``.  Each round is one Spark job: the new ranks are written to the
+    checkpoint folder (which keeps the plan short), and the change and the
+    dangling mass for the next round are observed during that write.  Ranks
+    sum to 1.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = materialize(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "graph")
@@ -95,29 +98,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     if n == 0:
         return pages.select(F.col("page").alias("pageName"), F.lit(0.0).alias("rank"))
     ranks = materialize(pages.select("page", "dangling", F.lit(1.0 / n).alias("rank")), "graph")
-    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    dangling_mass = pages.where("dangling").count() / n
+    for r in range(max_rounds):
         contrib = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("c")
         )
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        new = materialize(
-            pages.join(contrib, pages["page"] == contrib["dst"], "left").select(
-                "page", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
-            ),
-            "graph",
+        step = ranks.join(contrib, ranks["page"] == contrib["dst"], "left").select(
+            "page", "dangling", F.col("rank").alias("old"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
         )
-        stats = (
-            new.alias("n")
-            .join(ranks.alias("o"), "page")
-            .agg(
-                F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("diff"),
-                F.sum(F.when(F.col("n.dangling"), F.col("n.rank"))).alias("dm"),
-            )
-            .first()
+        seen = Observation(f"pagerank_round_{r}")
+        step = step.observe(
+            seen,
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("diff"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
         )
-        ranks = new
-        dangling_mass = stats["dm"] or 0.0
+        ranks = materialize(step.select("page", "dangling", "rank"), "graph")
+        stats = seen.get
+        dangling_mass = stats["dm"]
         if stats["diff"] < tol:
             break
     return ranks.select(F.col("page").alias("pageName"), "rank")
