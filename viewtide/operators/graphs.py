@@ -76,14 +76,21 @@ def page_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200,
+             steps_per_round: int = 8) -> DataFrame:
     """PageRank of a weighted graph; dangling rank is spread over all pages.
 
-    Power iteration until the L1 change of the rank vector drops below
-    ``tol``.  Each round is one Spark job: the new ranks are written to the
-    checkpoint folder (which keeps the plan short), and the change and the
-    dangling mass for the next round are observed during that write.  Ranks
-    sum to 1.
+    Power iteration, ``steps_per_round`` steps per written round, until the
+    L1 change of one step drops below ``tol``.  Ranks sum to 1.
+
+    A step needs the dangling mass of the ranks before it, which is a
+    linear functional ``L_v(r) = sum_q r(q) v(q)`` with ``v`` the dangling
+    indicator.  One step maps ``L_v`` to ``L_v(r') = base * sum(v) + d *
+    L_{Mv}(r)``, where ``(Mv)(q) = sum_p p(q->p) v(p)``.  So the vectors
+    ``v, Mv, ..., M^(k-1) v`` are computed once, their functionals are
+    observed while each round's ranks are written, and the dangling masses
+    of all ``k`` steps of the next round follow exactly, with no extra job.
+    The written round keeps the plan short and survives a lost executor.
     """
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = materialize(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "graph")
@@ -97,26 +104,41 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     n = pages.count()
     if n == 0:
         return pages.select(F.col("page").alias("pageName"), F.lit(0.0).alias("rank"))
+    k = max(1, steps_per_round)
+    vec = pages.select("page", F.when(F.col("dangling"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("v0"))
+    for j in range(1, k):
+        prev = vec.select(F.col("page").alias("dst"), F.col(f"v{j - 1}").alias("x"))
+        mv = norm.join(prev, "dst").groupBy("src").agg(F.sum(F.col("p") * F.col("x")).alias(f"v{j}"))
+        vec = materialize(
+            vec.join(mv.withColumnRenamed("src", "page"), "page", "left").fillna(0.0, subset=[f"v{j}"]), "graph"
+        )
+    totals = vec.agg(*[F.sum(f"v{j}").alias(f"v{j}") for j in range(k)]).first()
+    tot = [totals[f"v{j}"] for j in range(k)]
     ranks = materialize(pages.select("page", "dangling", F.lit(1.0 / n).alias("rank")), "graph")
-    dangling_mass = pages.where("dangling").count() / n
+    funcs = [t / n for t in tot]
     for r in range(max_rounds):
-        contrib = norm.join(ranks.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        step = ranks.join(contrib, ranks["page"] == contrib["dst"], "left").select(
-            "page", "dangling", F.col("rank").alias("old"),
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-        )
+        cur, acc = ranks, list(funcs)
+        for i in range(k):
+            base = (1.0 - damping) / n + damping * acc[0] / n
+            contrib = norm.join(cur.select(F.col("page").alias("src"), "rank"), "src").groupBy("dst").agg(
+                F.sum(F.col("rank") * F.col("p")).alias("c")
+            )
+            last = i == k - 1
+            left = cur.select("page", "dangling", F.col("rank").alias("old")) if last else pages
+            cur = left.join(contrib, left["page"] == contrib["dst"], "left").select(
+                "page", "dangling", *(["old"] if last else []),
+                (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            )
+            acc = [base * tot[j] + damping * acc[j + 1] for j in range(len(acc) - 1)]
         seen = Observation(f"pagerank_round_{r}")
-        step = step.observe(
+        observed = cur.join(vec, "page").observe(
             seen,
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("diff"),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dm"),
+            *[F.sum(F.col("rank") * F.col(f"v{j}")).alias(f"l{j}") for j in range(k)],
         )
-        ranks = materialize(step.select("page", "dangling", "rank"), "graph")
+        ranks = materialize(observed.select("page", "dangling", "rank"), "graph")
         stats = seen.get
-        dangling_mass = stats["dm"]
+        funcs = [stats[f"l{j}"] for j in range(k)]
         if stats["diff"] < tol:
             break
     return ranks.select(F.col("page").alias("pageName"), "rank")
