@@ -110,9 +110,9 @@ def context_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose views carry more than one genre pair."""
-    return profiles.genre_conflicts(inputs.views(spark, data_dir))
+    return profiles.genre_conflicts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))
 
 
 def product_catalog_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product catalogue derived from the views."""
-    return profiles.product_catalog(inputs.views(spark, data_dir))
+    return profiles.product_catalog(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))

@@ -34,6 +34,10 @@ VIEW_COLUMNS = ["arrival_ts", "userId", "visitorId", "coreProductView", "genre",
                 "category", "subCategory", "referer", "pageName"]
 
 
+# The fields the count jobs read.
+COUNT_COLUMNS = ["arrival_ts", "genreId", "genre", "products"]
+
+
 def events(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
            columns: list[str] | None = None) -> DataFrame:
     """Typed events, one per distinct record and position.  ``columns``

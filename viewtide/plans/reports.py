@@ -10,7 +10,7 @@ from viewtide.schemas import STAT_KEYS
 
 
 def _daily_joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = stats.product_view_counts(reports.with_day(inputs.views(spark, data_dir)), extra_keys=["day"])
+    counts = stats.product_view_counts(reports.with_day(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS)), extra_keys=["day"])
     return stats.join_locations(counts, inputs.locations(spark, data_dir)).select("day", *STAT_KEYS, "cnt", "location")
 
 
@@ -26,7 +26,7 @@ def daily_unlocated_product_views(spark: SparkSession, data_dir: str) -> DataFra
 
 def top_products_per_genre_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten most viewed products per genre id."""
-    return reports.top_products_per_genre(inputs.views(spark, data_dir))
+    return reports.top_products_per_genre(inputs.views(spark, data_dir, ["arrival_ts", "genreId", "products"]))
 
 
 def genre_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def genre_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and visitors per product and calendar hour."""
-    return reports.hourly_product_views(inputs.views(spark, data_dir))
+    return reports.hourly_product_views(inputs.views(spark, data_dir, ["arrival_ts", "products", "visitorId"]))
 
 
 def trending_products_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +48,12 @@ def trending_products_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_hitter_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with more than one percent of a day's views."""
-    return reports.heavy_hitters(inputs.views(spark, data_dir))
+    return reports.heavy_hitters(inputs.views(spark, data_dir, ["arrival_ts", "products"]))
 
 
 def referer_host_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views, visitors and products per referring host."""
-    return reports.referer_host_views(inputs.views(spark, data_dir))
+    return reports.referer_host_views(inputs.views(spark, data_dir, ["referer", "visitorId", "products"]))
 
 
 def visitor_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def visitor_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_visitors_per_product_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct visitors per product and hour."""
-    return sketches.approx_visitors_per_product_hourly(inputs.views(spark, data_dir))
+    return sketches.approx_visitors_per_product_hourly(inputs.views(spark, data_dir, ["arrival_ts", "products", "visitorId"]))
 
 
 def view_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of product view counts per genre id."""
-    return sketches.view_count_percentiles(stats.product_view_counts(inputs.views(spark, data_dir)))
+    return sketches.view_count_percentiles(stats.product_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS)))
 
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_genre_view_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Views per genre id estimated from a one-percent sample."""
-    return sketches.sampled_genre_views(inputs.views(spark, data_dir), fraction, seed)
+    return sketches.sampled_genre_views(inputs.views(spark, data_dir, ["genreId"]), fraction, seed)
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_viewed_product_pairs(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:
     """Product pairs viewed in the same visit."""
-    return pairs.co_viewed_pairs(inputs.views(spark, data_dir), min_visits)
+    return pairs.co_viewed_pairs(inputs.views(spark, data_dir, ["products"]), min_visits)
 
 
 def user_visitor_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +107,14 @@ def page_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top unviewed products per visitor from implicit-feedback ALS."""
-    return models.recommend_products(inputs.views(spark, data_dir), k=k)
+    return models.recommend_products(inputs.views(spark, data_dir, ["visitorId", "products"]), k=k)
 
 
 def visitor_genre_segments(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """K-means visitor segments by genre mix."""
-    return models.visitor_segments(inputs.views(spark, data_dir), k=k)
+    return models.visitor_segments(inputs.views(spark, data_dir, ["visitorId", "genreId"]), k=k)
 
 
 def product_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's hourly views per product from its hour-of-day profile."""
-    return models.hourly_forecast(inputs.views(spark, data_dir))
+    return models.hourly_forecast(inputs.views(spark, data_dir, ["arrival_ts", "products"]))

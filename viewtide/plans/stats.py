@@ -26,12 +26,12 @@ def duplicate_product_locations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per genre id, genre and product."""
-    return stats.product_view_counts(inputs.views(spark, data_dir))
+    return stats.product_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))
 
 
 def genre_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per genre id and genre."""
-    return stats.genre_view_counts(inputs.views(spark, data_dir))
+    return stats.genre_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))
 
 
 def join_locations(spark: SparkSession, data_dir: str) -> DataFrame:

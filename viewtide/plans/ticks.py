@@ -25,17 +25,17 @@ TRAILING_SNAPSHOT_TICK = "2026-06-01 20:00:00"
 
 def pane_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per 10-second pane of arrival time and (genreId, genre, products)."""
-    return windows.pane_counts(inputs.views(spark, data_dir), STAT_KEYS)
+    return windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), STAT_KEYS)
 
 
 def sliding_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per key in every trailing hour ending at a 10-second tick."""
-    return windows.sliding_view_counts(inputs.views(spark, data_dir), STAT_KEYS)
+    return windows.sliding_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), STAT_KEYS)
 
 
 def window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views in the trailing hour at every tick that has any."""
-    return windows.window_totals(inputs.views(spark, data_dir))
+    return windows.window_totals(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))
 
 
 def _tick(t) -> _dt.datetime:
@@ -89,12 +89,12 @@ def unlocated_products_per_tick(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trailing_hour_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per genre in the trailing hour at every tick."""
-    return windows.sliding_view_counts(inputs.views(spark, data_dir), GENRE_KEYS)
+    return windows.sliding_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), GENRE_KEYS)
 
 
 def genre_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of the trailing hour's views at every tick."""
-    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), GENRE_KEYS))
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), GENRE_KEYS))
     genres = windows.sliding_counts(panes, GENRE_KEYS)
     totals = windows.totals_from_panes(panes)
     return genres.join(totals, "window_end").select(
@@ -104,7 +104,7 @@ def genre_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_view_share_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each tick's trailing-hour views have a usable location."""
-    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), ["products"]))
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), ["products"]))
     placed = inputs.locations(spark, data_dir).where(stats.usable_location()).select(F.col("product").alias("products")).distinct()
     located_panes = panes.join(bounded_broadcast(placed), "products", "left_semi")
     totals = windows.totals_from_panes(panes)
@@ -127,7 +127,7 @@ def location_view_totals_per_tick(spark: SparkSession, data_dir: str) -> DataFra
 def report_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick from the first to the last with views: views, rows sent and
     rows skipped, and whether the tick had data."""
-    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir), STAT_KEYS))
+    panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), STAT_KEYS))
     totals = windows.totals_from_panes(panes)
     counts = windows.sliding_counts(panes, STAT_KEYS)
     usage = stats.location_usage(inputs.locations(spark, data_dir))
@@ -177,7 +177,7 @@ def approx_distinct_visitors_trailing_hour(spark: SparkSession, data_dir: str) -
     Computed exactly by a sweep over each visitor's panes, which is cheaper
     than merging a sketch per pane into 360 windows.
     """
-    v = inputs.views(spark, data_dir)
+    v = inputs.views(spark, data_dir, ["arrival_ts", "visitorId"])
     return windows.distinct_per_tick(v, "visitorId", out="visitors_est")
 
 
@@ -185,11 +185,11 @@ def event_time_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per 10-minute window of the events' own time."""
     from viewtide.operators.alerts import event_time_counts
 
-    return event_time_counts(inputs.views(spark, data_dir, extra=["event_ts_text"]))
+    return event_time_counts(inputs.views(spark, data_dir, ["arrival_ts", "products"], extra=["event_ts_text"]))
 
 
 def product_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products whose 10-minute views jump far above their previous hour."""
     from viewtide.operators.alerts import view_spikes
 
-    return view_spikes(inputs.views(spark, data_dir))
+    return view_spikes(inputs.views(spark, data_dir, ["arrival_ts", "products"]))
