@@ -67,25 +67,33 @@ def keyed_levels(points: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def keyless_levels(points: DataFrame, chunk_s: int = CHUNK_S) -> DataFrame:
-    """``t, level, next_t`` for change points without keys, swept in chunks."""
-    # At most two change points per pane of the span: checkpointed once,
-    # then read by both the chunk summary and the sweep.
+def keyless_levels(points: DataFrame, chunk_s: int = CHUNK_S, values: list[str] | None = None) -> DataFrame:
+    """``t, level, next_t`` for change points without keys, swept in chunks.
+
+    With ``values``, each named change column ``c`` gets its own running
+    level ``level_c`` in the same sweep.
+    """
+    cols = values or ["d"]
+    lv = {c: ("level" if values is None else f"level_{c}") for c in cols}
+    # At most two change points per pane of the span: written once, then
+    # read by both the chunk summary and the sweep.
     pts = reuse(points.withColumn("chunk", F.floor(F.col("t") / F.lit(chunk_s))))
     # One row per chunk of the time span: bounded by span / chunk, not by data.
-    summary = pts.groupBy("chunk").agg(F.sum("d").alias("chunk_d"), F.min("t").alias("first_t"))
+    summary = pts.groupBy("chunk").agg(*[F.sum(c).alias(f"_sum_{c}") for c in cols], F.min("t").alias("first_t"))
     wc = Window.orderBy("chunk")
+    before = wc.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         "chunk",
-        F.coalesce(F.sum("chunk_d").over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("base"),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_base_{c}") for c in cols],
         F.lead("first_t").over(wc).alias("next_first_t"),
     )
     w = Window.partitionBy("chunk").orderBy("t")
-    return (
-        pts.join(F.broadcast(summary), "chunk")
-        .withColumn("level", F.col("base") + F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next_t", F.coalesce(F.lead("t").over(w), F.col("next_first_t")))
-        .drop("chunk", "base", "next_first_t")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    out = pts.join(F.broadcast(summary), "chunk")
+    for c in cols:
+        out = out.withColumn(lv[c], F.col(f"_base_{c}") + F.sum(c).over(running))
+    return out.withColumn("next_t", F.coalesce(F.lead("t").over(w), F.col("next_first_t"))).select(
+        "t", *lv.values(), "next_t"
     )
 
 
@@ -165,6 +173,26 @@ def distinct_from_panes(panes: DataFrame, member: str, length_s: int = LENGTH_S,
     return expand_ticks(keyless_levels(pts), [], out, slide_s)
 
 
+def presence_flips(panes: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """``keys, t, d``: ``d = +1`` at the tick where a key enters the trailing
+    window (has a row in it again) and ``-1`` where it leaves."""
+    if keys:
+        panes = panes.repartition(*keys)
+    lv = keyed_levels(change_points(panes, keys, length_s, slide_s), keys)
+    w = Window.partitionBy(*keys).orderBy("t")
+    inside = (F.col("level") > 0).cast("int")
+    return lv.select(*keys, "t", (inside - F.coalesce(F.lag(inside).over(w), F.lit(0))).alias("d")).where(
+        F.col("d") != 0
+    )
+
+
+def weighted_presence(flips: DataFrame, weight, out: str, slide_s: int = SLIDE_S) -> DataFrame:
+    """Per tick, the sum of ``weight`` over the keys inside the window;
+    ticks where it is zero give no row."""
+    pts = flips.groupBy("t").agg(F.sum(F.col("d") * weight).alias("d"))
+    return expand_ticks(keyless_levels(pts), [], out, slide_s)
+
+
 def in_window(rows: DataFrame, end_ts, length_s: int = LENGTH_S, ts: str = "timestamp") -> DataFrame:
     """Rows whose ``ts`` lies in ``[end - length, end)``; pushed to the scan."""
     end = F.lit(end_ts).cast("timestamp")

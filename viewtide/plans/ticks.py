@@ -126,36 +126,46 @@ def location_view_totals_per_tick(spark: SparkSession, data_dir: str) -> DataFra
 
 def report_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick from the first to the last with views: views, rows sent and
-    rows skipped, and whether the tick had data."""
+    rows skipped, and whether the tick had data.
+
+    A count row of product ``p`` sends one row per usable location line of
+    ``p`` and skips one per empty one (or one row when ``p`` has no line).
+    Those weights belong to the product, so the per-tick sums follow from a
+    sweep over the ticks where each key enters or leaves the window, without
+    writing out every key at every tick.
+    """
     panes = windows.reuse(windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), STAT_KEYS))
-    totals = windows.totals_from_panes(panes)
-    counts = windows.sliding_counts(panes, STAT_KEYS)
-    usage = stats.location_usage(inputs.locations(spark, data_dir))
-    dim = bounded_broadcast(usage)
+    per_pane = panes.groupBy("pane_start").agg(F.sum("cnt").alias("cnt"))
+    view_pts = windows.change_points(per_pane, []).select("t", F.col("d").alias("dv"), F.lit(0).alias("ds"),
+                                                          F.lit(0).alias("dk"))
+    flips = windows.presence_flips(panes, STAT_KEYS)
+    usage = bounded_broadcast(stats.location_usage(inputs.locations(spark, data_dir)))
     matched = F.col("product").isNotNull()
-    per_tick = (
-        counts.join(dim, counts["products"] == dim["product"], "left")
-        .groupBy("window_end")
-        .agg(
-            F.sum(F.when(matched, F.col("sent_rows")).otherwise(F.lit(0))).cast("long").alias("sent"),
-            F.sum(F.when(matched, F.col("skipped_rows")).otherwise(F.lit(1))).cast("long").alias("skipped"),
-        )
+    flip_pts = flips.join(usage, flips["products"] == usage["product"], "left").select(
+        "t",
+        F.lit(0).alias("dv"),
+        (F.col("d") * F.when(matched, F.col("sent_rows")).otherwise(F.lit(0))).alias("ds"),
+        (F.col("d") * F.when(matched, F.col("skipped_rows")).otherwise(F.lit(1))).alias("dk"),
     )
-    span = totals.agg(F.min(F.unix_seconds("window_end")), F.max(F.unix_seconds("window_end"))).first()
+    pts = view_pts.unionByName(flip_pts).groupBy("t").agg(*[F.sum(c).alias(c) for c in ("dv", "ds", "dk")])
+    lv = windows.keyless_levels(pts, values=["dv", "ds", "dk"])
+    span = lv.agg(F.min("t"), F.max("t")).first()
     if span[0] is None:
         return spark.createDataFrame([], "window_end timestamp, views long, sent long, skipped long, has_data boolean")
-    ticks = spark.range(span[0], span[1] + windows.SLIDE_S, windows.SLIDE_S).select(
-        F.timestamp_seconds("id").alias("window_end")
+    slide = windows.SLIDE_S
+    seg = lv.where((F.col("level_dv") != 0) & F.col("next_t").isNotNull()).select(
+        F.explode(F.sequence(F.col("t"), F.col("next_t") - F.lit(slide), F.lit(slide))).alias("s"),
+        "level_dv", "level_ds", "level_dk",
     )
+    ticks = spark.range(span[0], span[1], slide).select(F.col("id").alias("s"))
     return (
-        ticks.join(totals, "window_end", "left")
-        .join(per_tick, "window_end", "left")
+        ticks.join(seg, "s", "left")
         .select(
-            "window_end",
-            F.coalesce("total_views", F.lit(0)).cast("long").alias("views"),
-            F.coalesce("sent", F.lit(0)).cast("long").alias("sent"),
-            F.coalesce("skipped", F.lit(0)).cast("long").alias("skipped"),
-            (F.coalesce("total_views", F.lit(0)) > 0).alias("has_data"),
+            F.timestamp_seconds("s").alias("window_end"),
+            F.coalesce("level_dv", F.lit(0)).cast("long").alias("views"),
+            F.coalesce("level_ds", F.lit(0)).cast("long").alias("sent"),
+            F.coalesce("level_dk", F.lit(0)).cast("long").alias("skipped"),
+            (F.coalesce("level_dv", F.lit(0)) > 0).alias("has_data"),
         )
     )
 

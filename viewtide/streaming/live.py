@@ -66,7 +66,7 @@ class TrailingHourJob:
     def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame] | None, length_s: int = windows.LENGTH_S,
                  slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0,
                  keys: list[str] | None = None, views: Callable[[DataFrame], DataFrame] | None = None,
-                 quarantine: bool = True):
+                 quarantine: bool = True, messages: bool = True, reports: bool = True):
         """``locations`` loads the location table (None: publish the counts
         without a join); ``keys`` are the count keys; ``views`` turns a
         micro-batch into view rows with ``arrival_ts`` (default: decode raw
@@ -78,6 +78,8 @@ class TrailingHourJob:
         self.keys = list(keys or STAT_KEYS)
         self.views = views or (lambda batch: product_views(ingest(batch)))
         self.keep_quarantine = quarantine
+        self.write_messages = messages
+        self.write_reports = reports
         # Pane folders written by this object: batch id -> (path, last pane start).
         self._made: dict[int, tuple[str, int | None]] = {}
         self.length_s = length_s
@@ -195,13 +197,16 @@ class TrailingHourJob:
         located = stats.located(joined)
         located.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
         stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
-        msgs = stats.messages(spark.read.parquet(f"{self.root}/published/batch_id={batch_id}"), carry=["window_end"])
-        write_message_files(msgs, f"{self.root}/messages/batch_id={batch_id}")
-        if self.kafka:
-            publish_kafka(msgs, *self.kafka)
-        if self.console_rows:
-            msgs.show(self.console_rows, truncate=False)
-        self._report(spark, joined, batch_id, after_s, upto_s)
+        if self.write_messages or self.kafka or self.console_rows:
+            msgs = stats.messages(spark.read.parquet(f"{self.root}/published/batch_id={batch_id}"), carry=["window_end"])
+            if self.write_messages:
+                write_message_files(msgs, f"{self.root}/messages/batch_id={batch_id}")
+            if self.kafka:
+                publish_kafka(msgs, *self.kafka)
+            if self.console_rows:
+                msgs.show(self.console_rows, truncate=False)
+        if self.write_reports:
+            self._report(spark, joined, batch_id, after_s, upto_s)
         joined.unpersist()
 
     def _report(self, spark: SparkSession, joined: DataFrame, batch_id: int, after_s: int, upto_s: int) -> None:
@@ -285,7 +290,8 @@ def replay_envelopes(spark: SparkSession, envelopes_path: str, locations: Callab
     def views(batch: DataFrame) -> DataFrame:
         return flatten_envelopes(batch).where(is_view(F.col("coreProductView")))
 
-    job = TrailingHourJob(root, locations, length_s, slide_s, views=views, quarantine=False)
+    job = TrailingHourJob(root, locations, length_s, slide_s, views=views, quarantine=False, messages=False,
+                          reports=False)
     stream = envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter)
     return run_replay(spark, deliver_envelopes_once(stream), job)
 
