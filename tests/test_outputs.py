@@ -94,3 +94,17 @@ def test_connector_options():
         kafka_options("b:9092", "t", "newest")
     w = kafka_writer_options("b:9092", "stats")
     assert w == {"kafka.bootstrap.servers": "b:9092", "topic": "stats", "kafka.acks": "1"}
+
+
+def test_referer_pattern_and_console_sink(spark, scratch):
+    from viewtide.operators.events import enrich_referer
+    from viewtide.sinks.messages import console_messages
+
+    df = spark.createDataFrame([("https://shop.example/genre/101/x?ref=1",), ("https://shop.example/c/7",), (None,)],
+                               "referer string")
+    got = [r.genreIdDetail for r in enrich_referer(df, "parse", r"/c/([0-9]+)").collect()]
+    assert got == [None, "7", None]
+    stream = spark.readStream.format("rate").option("rowsPerSecond", "1").load().selectExpr("CAST(value AS STRING) AS value")
+    q = console_messages(stream, 2, os.path.join(scratch, "console")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.exception() is None

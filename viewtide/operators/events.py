@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 from viewtide.functions.flags import is_view
 from viewtide.functions.messages import flat_event_json
 from viewtide.functions.times import epoch_ms, parse_epoch_ms_or_iso
-from viewtide.functions.urls import genre_detail, http_host
+from viewtide.functions.urls import GENRE_DETAIL_PATTERN, genre_detail, http_host
 from viewtide.operators.decode import decode_records
 from viewtide.schemas import CONTEXT_FIELDS, EVENT_COORDINATES as EVENT_KEYS, FLAT_EVENT_FIELDS, PROPERTY_FIELDS, SERVER_TIMESTAMP_KEY
 
@@ -113,18 +113,19 @@ def view_columns() -> list[str]:
     ]
 
 
-def enrich_referer(events: DataFrame, mode: str = "stub") -> DataFrame:
+def enrich_referer(events: DataFrame, mode: str = "stub", genre_pattern: str = GENRE_DETAIL_PATTERN) -> DataFrame:
     """Add ``host`` and ``genreIdDetail`` from the referer.
 
     Mode ``"stub"`` keeps both empty, as the original job did; mode
     ``"parse"`` takes the host of an http(s) referer (case kept) and the
-    path segment after ``/genre/``, null when absent.
+    first group of ``genre_pattern`` (by default the path segment after
+    ``/genre/``), null when absent.
     """
     if mode == "stub":
         return events.withColumn("host", F.lit("")).withColumn("genreIdDetail", F.lit(""))
     if mode == "parse":
         return events.withColumn("host", http_host(F.col("referer"))).withColumn(
-            "genreIdDetail", genre_detail(F.col("referer"))
+            "genreIdDetail", genre_detail(F.col("referer"), genre_pattern)
         )
     raise ValueError("mode must be 'stub' or 'parse'")
 

@@ -33,6 +33,15 @@ def write_message_files(messages: DataFrame, path: str) -> None:
     messages.select("window_end", "value").write.mode("overwrite").json(path)
 
 
+def console_messages(messages: DataFrame, rows: int = 20, checkpoint: str | None = None):
+    """A console sink showing outgoing messages of a streaming DataFrame,
+    up to ``rows`` per micro-batch (start it with ``.start()``)."""
+    w = messages.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w
+
+
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     """Messages written under ``path`` (any per-batch folders below it)."""
     return spark.read.schema(MESSAGE_FILE_SCHEMA).json(path).select("window_end", "value")
