@@ -15,6 +15,7 @@ def _decode(spark, folder, values):
 
 
 def test_corrupt_values(spark, scratch):
+    # Deliberately broken values, made up for the test.
     values = [None, "", "null", "{bad", '{"account":"demo","events":[', "[1, 2]", '"text"', "42",
               '{"account":"demo"} trailing']
     got = _decode(spark, scratch, values)

@@ -2,7 +2,7 @@
 
 ``ingest`` is the typed event table every statistic reads: record
 coordinates, the event's position, the arrival time and the sixteen flat
-fields of the original record type.  Context values are repeated on each
+fields of the flat event record.  Context values are repeated on each
 event of the envelope; property values are copied exactly, untrimmed and
 in the case they were sent.
 """
@@ -116,7 +116,7 @@ def view_columns() -> list[str]:
 def enrich_referer(events: DataFrame, mode: str = "stub", genre_pattern: str = GENRE_DETAIL_PATTERN) -> DataFrame:
     """Add ``host`` and ``genreIdDetail`` from the referer.
 
-    Mode ``"stub"`` keeps both empty, as the original job did; mode
+    Mode ``"stub"`` keeps both empty, as consumers of the archive expect; mode
     ``"parse"`` takes the host of an http(s) referer (case kept) and the
     first group of ``genre_pattern`` (by default the path segment after
     ``/genre/``), null when absent.

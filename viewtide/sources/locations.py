@@ -1,7 +1,7 @@
 """The product-location file: headerless ``product,location`` lines.
 
-Each line is split at every comma and empty trailing fields are dropped, as
-the original job did; the first two fields are kept.  No CSV quoting, no
+Each line is split at every comma and empty trailing fields are dropped;
+the first two fields are kept.  No CSV quoting, no
 trimming and no case change, so ``"p, Lima"`` gives ``" Lima"`` and
 ``"p,Quinvorstad, KV"`` gives ``"Quinvorstad"``.  Lines left with fewer than
 two fields are not rows; they go to a rejects output.
