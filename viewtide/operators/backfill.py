@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from viewtide.functions.times import utc_date
+from viewtide.session import materialize
 from viewtide.schemas import CONTEXT_FIELDS, PROPERTY_FIELDS
 
 _CANON = ["_events_key", "_context_key"]
@@ -63,10 +64,11 @@ def daily_product_views(views: DataFrame) -> DataFrame:
 
 def visitor_retention(envelopes: DataFrame) -> DataFrame:
     """Cohorts by first active day, with how many come back on later days."""
-    active = (
+    active = materialize(
         envelopes.select(F.col("context").getItem("visitorId").alias("visitorId"), utc_date(F.col("arrival_ts")).alias("day"))
         .where(F.col("visitorId").isNotNull())
-        .distinct()
+        .distinct(),
+        "backfill",
     )
     cohorts = active.groupBy("visitorId").agg(F.min("day").alias("cohort_date"))
     sizes = cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))

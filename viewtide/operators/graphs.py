@@ -37,6 +37,8 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_R
 def identity_clusters(events: DataFrame) -> DataFrame:
     """Connected components of userId-visitorId links: one row per node with
     its cluster (smallest userId, else smallest visitorId) and size."""
+    # Nodes and edges come from the same (userId, visitorId) pairs: written once.
+    events = materialize(events.select("userId", "visitorId").distinct(), "graph")
     users = events.where(F.col("userId").isNotNull()).select(F.col("userId").alias("id")).distinct()
     visitors = events.where(F.col("visitorId").isNotNull()).select(F.col("visitorId").alias("id")).distinct()
     # Node keys sort users before visitors, so the minimum prefers a user.

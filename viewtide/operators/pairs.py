@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from viewtide.session import materialize
+
 
 def co_viewed_pairs(views: DataFrame, min_visits: int = 2) -> DataFrame:
     """Unordered product pairs viewed in the same visit (one record), with
@@ -15,7 +17,8 @@ def co_viewed_pairs(views: DataFrame, min_visits: int = 2) -> DataFrame:
     visit are bounded too.
     """
     visit = ["topic", "partition", "offset"]
-    vp = views.where(F.col("products").isNotNull()).select(*visit, "products").distinct()
+    # Read by the support count and both sides of the pair join: written once.
+    vp = materialize(views.where(F.col("products").isNotNull()).select(*visit, "products").distinct(), "pairs")
     support = vp.groupBy("products").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_visits)
     vp = vp.join(support.select("products"), "products", "left_semi")
     a = vp.select(*visit, F.col("products").alias("product_a"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from viewtide.functions.flags import is_view
+from viewtide.session import materialize
 
 
 def view_flag_values(events: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def genre_conflicts(views: DataFrame) -> DataFrame:
 def product_catalog(views: DataFrame) -> DataFrame:
     """Each product's most frequent (genreId, genre) pair, views and first
     and last arrival."""
-    base = views.where(F.col("products").isNotNull())
+    base = materialize(views.where(F.col("products").isNotNull()).select("products", "genreId", "genre", "arrival_ts"),
+                       "profiles")
     pairs = base.groupBy("products", "genreId", "genre").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("products").orderBy(
         F.col("n").desc(), F.col("genreId").asc_nulls_last(), F.col("genre").asc_nulls_last()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from viewtide.functions.times import floor_to, utc_date
 from viewtide.functions.urls import http_host
+from viewtide.session import materialize
 
 
 def with_day(views: DataFrame, name: str = "day") -> DataFrame:
@@ -53,7 +54,8 @@ def hourly_product_views(views: DataFrame) -> DataFrame:
 
 def trending_products(hourly: DataFrame, k: int = 10) -> DataFrame:
     """Per hour, the ``k`` products whose views rose most over the hour before."""
-    h = hourly.where(F.col("products").isNotNull()).select("hour_start", "products", "views")
+    # Read as this hour, as the hour before and for the active hours: written once.
+    h = materialize(hourly.where(F.col("products").isNotNull()).select("hour_start", "products", "views"), "reports")
     shifted = h.select(
         (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
         "products",
@@ -83,8 +85,8 @@ def heavy_hitters(views: DataFrame, share: float = 0.01) -> DataFrame:
     stays bounded and a hot product never gathers in one place.
     """
     base = with_day(views.where(F.col("products").isNotNull()))
-    counts = base.groupBy("day", "products").agg(F.count(F.lit(1)).alias("views_est"))
-    totals = base.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(base.groupBy("day", "products").agg(F.count(F.lit(1)).alias("views_est")), "reports")
+    totals = counts.groupBy("day").agg(F.sum("views_est").alias("n"))
     # One row per day of the span.
     return (
         counts.join(F.broadcast(totals), "day")
@@ -109,7 +111,7 @@ def referer_host_views(views: DataFrame) -> DataFrame:
 def visitor_activity(events: DataFrame) -> DataFrame:
     """Per visitor: volume, views, envelopes, user ids, span and the peak
     number of events in one calendar minute."""
-    ev = events.where(F.col("visitorId").isNotNull())
+    ev = materialize(events.where(F.col("visitorId").isNotNull()), "reports")
     per_minute = (
         ev.groupBy("visitorId", floor_to(F.col("arrival_ts"), 60).alias("minute"))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from viewtide.session import materialize
+
 GAP_S = 1800
 BUCKET_S = 3600
 
@@ -33,6 +35,8 @@ def session_numbers(events: DataFrame, key: str = "visitorId", ts: str = "arriva
     prev = F.lag("_t").over(w)
     e = e.withColumn("_gap", (prev.isNotNull() & (F.col("_t") - prev > gap)).cast("int"))
     e = e.withColumn("_local", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    # Read by the slice summary and by the final join: written once.
+    e = materialize(e, "sessions")
     slices = e.groupBy(key, "_b").agg(
         F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_gap").alias("_gaps")
     )
