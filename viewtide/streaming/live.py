@@ -66,7 +66,7 @@ class TrailingHourJob:
     def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame] | None, length_s: int = windows.LENGTH_S,
                  slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0,
                  keys: list[str] | None = None, views: Callable[[DataFrame], DataFrame] | None = None,
-                 quarantine: bool = True, messages: bool = True, reports: bool = True):
+                 quarantine: bool = True, messages: bool = True, reports: bool = True, rejects: bool = True):
         """``locations`` loads the location table (None: publish the counts
         without a join); ``keys`` are the count keys; ``views`` turns a
         micro-batch into view rows with ``arrival_ts`` (default: decode raw
@@ -80,6 +80,7 @@ class TrailingHourJob:
         self.keep_quarantine = quarantine
         self.write_messages = messages
         self.write_reports = reports
+        self.write_rejects = rejects
         # Pane folders written by this object: batch id -> (path, last pane start).
         self._made: dict[int, tuple[str, int | None]] = {}
         self.length_s = length_s
@@ -196,7 +197,8 @@ class TrailingHourJob:
         joined = stats.join_locations(counts, self.locations(spark)).persist()
         located = stats.located(joined)
         located.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
-        stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
+        if self.write_rejects:
+            stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
         if self.write_messages or self.kafka or self.console_rows:
             msgs = stats.messages(spark.read.parquet(f"{self.root}/published/batch_id={batch_id}"), carry=["window_end"])
             if self.write_messages:
@@ -291,7 +293,7 @@ def replay_envelopes(spark: SparkSession, envelopes_path: str, locations: Callab
         return flatten_envelopes(batch).where(is_view(F.col("coreProductView")))
 
     job = TrailingHourJob(root, locations, length_s, slide_s, views=views, quarantine=False, messages=False,
-                          reports=False)
+                          reports=False, rejects=False)
     stream = envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter)
     return run_replay(spark, deliver_envelopes_once(stream), job)
 
