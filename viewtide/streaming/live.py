@@ -25,7 +25,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from viewtide.functions.times import floor_to
 from viewtide.operators import stats, windows
@@ -81,6 +81,8 @@ class TrailingHourJob:
         self.write_messages = messages
         self.write_reports = reports
         self.write_rejects = rejects
+        # The clock after the last batch this object committed: (batch id, clock, last pane).
+        self._clock: tuple[int, int, int | None] | None = None
         # Pane folders written by this object: batch id -> (path, last pane start).
         self._made: dict[int, tuple[str, int | None]] = {}
         self.length_s = length_s
@@ -90,7 +92,12 @@ class TrailingHourJob:
 
     # -- state -----------------------------------------------------------
     def _clock_before(self, spark: SparkSession, batch_id: int):
-        """Clock (epoch s) after the latest committed batch before ``batch_id``."""
+        """Clock (epoch s) after the latest committed batch before ``batch_id``.
+
+        Kept in memory while the job runs; after a restart it is read back
+        from the clock log."""
+        if self._clock is not None and self._clock[0] == batch_id - 1:
+            return self._clock[1], self._clock[2]
         try:
             log = spark.read.schema("batch_id long, clock long, last_pane long").json(f"{self.root}/clock")
         except Exception:
@@ -103,6 +110,7 @@ class TrailingHourJob:
     def _write_clock(self, spark: SparkSession, batch_id: int, clock: int, last_pane: int | None) -> None:
         df = spark.createDataFrame([(batch_id, clock, last_pane)], "batch_id long, clock long, last_pane long")
         df.coalesce(1).write.mode("overwrite").json(f"{self.root}/clock/batch_id={batch_id}")
+        self._clock = (batch_id, clock, last_pane)
 
     def _panes(self, spark: SparkSession, upto_batch: int, lo_s: int, hi_s: int) -> DataFrame:
         stored = spark.read.schema(self.pane_schema()).parquet(f"{self.root}/panes")
@@ -128,14 +136,17 @@ class TrailingHourJob:
         data = batch.persist()
         if self.keep_quarantine:
             quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        panes = self.pane_rows(self.views(data))
+        clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
+        seen_batch = Observation(f"batch_{batch_id}_clock")
+        seen_panes = Observation(f"batch_{batch_id}_panes")
+        observed = data.observe(seen_batch, F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx"))
+        panes = self.pane_rows(self.views(observed)).observe(
+            seen_panes, F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
+        )
         pane_path = f"{self.root}/panes/batch_id={batch_id}"
+        # One job writes the panes and observes the batch's clock and pane span.
         panes.write.mode("overwrite").parquet(pane_path)
-        clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
-        span = data.agg(F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx")).first()
-        pane_span = spark.read.parquet(pane_path).agg(
-            F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
-        ).first()
+        span, pane_span = seen_batch.get, seen_panes.get
         data.unpersist()
         self._made[batch_id] = (pane_path, pane_span["hi"])
         prev_clock, last_pane = self._clock_before(spark, batch_id)
