@@ -161,3 +161,21 @@ def test_spike_job_alerts_once_per_closed_slot(spark, scratch):
     cols = ["slot_start", "products", "cur", "base"]
     want = view_spikes(inputs.views(spark, data_dir("odd")), min_views=3)
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_retried_batch_rewrites_instead_of_adding(spark, scratch):
+    from viewtide.sources.records import RECORD_COLUMNS
+    from viewtide.streaming.live import TrailingHourJob
+
+    locs = lambda s: locations_from_lines(read_location_lines(s, SMALL))
+    root = os.path.join(scratch, "retry")
+    batch = spark.read.parquet(f"{SMALL}/tracking_records.parquet").select(*RECORD_COLUMNS).distinct()
+    TrailingHourJob(root, locs).process(batch, 0)
+    once = (TrailingHourJob(root, locs).published(spark).count(), TrailingHourJob(root, locs).messages(spark).count())
+    # A restarted job retries batch 0 with the same records.
+    again = TrailingHourJob(root, locs)
+    again.process(batch, 0)
+    assert (again.published(spark).count(), again.messages(spark).count()) == once
+    panes = spark.read.parquet(f"{root}/panes")
+    assert panes.agg({"cnt": "sum"}).first()[0] == inputs.views(spark, SMALL).count()
+    assert again.last_batch(spark) == 0
