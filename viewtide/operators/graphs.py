@@ -11,27 +11,59 @@ from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from viewtide.session import materialize
 
-MAX_ROUNDS = 100
 
+def _edge_state(edges: DataFrame) -> tuple[int, int]:
+    """Count and order-free checksum of distinct edges."""
+    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+    return row[0], int(row[1] or 0)
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest ``label`` in each node's connected component.
 
-    ``nodes``: ``node, label``; ``edges``: ``src, dst`` (either direction).
-    Every round a node takes the smallest label among itself and its
-    neighbours; the loop stops when no label changes.
+def _star(edges: DataFrame, large: bool) -> DataFrame:
+    """One contraction: every node passes its smallest neighbour on to its
+    larger neighbours (``large``) or to its smaller ones and itself.
+
+    ``src`` is always larger than ``dst``.  The smallest neighbour comes from
+    a pre-aggregated group, never from a list, so hubs stay cheap.
+    """
+    if large:
+        edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = edges.groupBy("src").agg(F.min("dst").alias("least")).select(
+        "src", F.least("src", "least").alias("least")
+    )
+    joined = edges.join(least, "src")
+    if large:
+        moved = joined.where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+    else:
+        moved = joined.where(F.col("dst") > F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        moved = moved.unionByName(least.select("src", F.col("least").alias("dst")))
+    return moved.distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node of each connected component.
+
+    ``edges``: ``src, dst`` in either direction, of any orderable type; self
+    links, nulls and repeated links are allowed.  Nodes without a link to
+    another node give no row.  Alternating large and small stars turn every
+    component into one star around its smallest node in a number of rounds
+    that grows with the logarithm of the longest path; it runs until the links
+    no longer change.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), "graph")
-    labels = materialize(nodes.select("node", "label"), "graph")
-    for _ in range(max_rounds):
-        offered = both.join(labels, both["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")), "graph")
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
+    edges = materialize(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(),
+        "graph",
+    )
+    state = _edge_state(edges)
+    while state[0]:
+        edges = materialize(_star(_star(edges, large=True), large=False), "graph")
+        before, state = state, _edge_state(edges)
+        if state == before:
             break
-    return labels
+    hubs = edges.select(F.col("dst").alias("node")).distinct()
+    return edges.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(
+        hubs.select("node", F.col("node").alias("component"))
+    )
 
 
 def identity_clusters(events: DataFrame) -> DataFrame:
@@ -44,13 +76,14 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     # Node keys sort users before visitors, so the minimum prefers a user.
     nodes = users.select(F.concat(F.lit("0"), "id").alias("node")).unionByName(
         visitors.select(F.concat(F.lit("1"), "id").alias("node"))
-    ).withColumn("label", F.col("node"))
+    )
     edges = (
         events.where(F.col("userId").isNotNull() & F.col("visitorId").isNotNull())
         .select(F.concat(F.lit("0"), "userId").alias("src"), F.concat(F.lit("1"), "visitorId").alias("dst"))
         .distinct()
     )
-    labels = connected_labels(edges, nodes)
+    linked = connected_components(edges).select("node", F.col("component").alias("label"))
+    labels = nodes.join(linked, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.when(F.substring("node", 1, 1) == "0", F.lit("user")).otherwise(F.lit("visitor")).alias("kind"),
