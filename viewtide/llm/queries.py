@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.llm.sequence_packing import pack_documents
+from viewtide.llm.simhash import simhash_groups
 from viewtide.llm.token_files import read_token_files, write_token_files
 from viewtide.llm.token_lengths import length_histogram
 from viewtide.llm.word_encoding import default_tokenizer
@@ -35,3 +36,8 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "token-files")
     write_token_files(read_table(spark, data_dir, "documents"), path, default_tokenizer(), VOCABULARY_SIZE, END_ID)
     return read_token_files(spark, path)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash groups of all documents: shingles of 3 words, at most 3 differing bits."""
+    return simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
