@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewtide.llm.chunk_recipes import duplicate_groups
 from viewtide.llm.sequence_packing import pack_documents
 from viewtide.llm.simhash import simhash_groups
+from viewtide.llm.source_mixing import mix_sources, temperature_weights
 from viewtide.llm.token_files import read_token_files, write_token_files
 from viewtide.llm.token_lengths import length_histogram
 from viewtide.llm.word_encoding import default_tokenizer
@@ -19,6 +21,8 @@ from viewtide.sources.tables import read_table
 VOCABULARY_SIZE = 49_408
 END_ID = 1
 SEQUENCE_LENGTH = 4096
+#: Weight of a source: its documents to this power.
+WEIGHT_EXPONENT = 0.9
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +45,14 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash groups of all documents: shingles of 3 words, at most 3 differing bits."""
     return simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, distance=3)
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with the one that stays of those equal but for white space."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def mixed_document_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order in which documents of all sources are read, small sources favoured."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mix_sources(documents, temperature_weights(documents, WEIGHT_EXPONENT))
