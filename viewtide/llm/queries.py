@@ -6,14 +6,21 @@ Each takes a session and the folder that holds ``documents``, ``pages``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtide.llm.char_grams import in_training
 from viewtide.llm.chunk_recipes import duplicate_groups
+from viewtide.llm.language_id import identify, learn_filters
 from viewtide.llm.sequence_packing import pack_documents
 from viewtide.llm.simhash import simhash_groups
 from viewtide.llm.source_mixing import mix_sources, temperature_weights
 from viewtide.llm.token_files import read_token_files, write_token_files
 from viewtide.llm.token_lengths import length_histogram
+from viewtide.llm.toxicity import learn_toxicity, score_toxicity
+from viewtide.llm.web_archives import read_archives, write_archives
 from viewtide.llm.word_encoding import default_tokenizer
 from viewtide.session import run_folder
 from viewtide.sources.tables import read_table
@@ -56,3 +63,28 @@ def mixed_document_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order in which documents of all sources are read, small sources favoured."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "source")
     return mix_sources(documents, temperature_weights(documents, WEIGHT_EXPONENT))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; held_out ones took no part in learning."""
+    documents = read_table(spark, data_dir, "documents")
+    found = identify(documents.select("doc_id", "text"), learn_filters(documents))
+    return found.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document; held_out ones took no part in learning."""
+    documents = read_table(spark, data_dir, "documents")
+    model = learn_toxicity(documents, read_table(spark, data_dir, "labels"))
+    return score_toxicity(documents, model).select("doc_id", held_out(), "score", "predicted")
+
+
+def held_out() -> Column:
+    return (~in_training(F.coalesce("doc_id", F.lit(0)))).alias("held_out")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and read the records back."""
+    path = run_folder(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, "pages"), path, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    return read_archives(spark, path)
