@@ -20,6 +20,7 @@ from viewtide.llm.source_mixing import mix_sources, temperature_weights
 from viewtide.llm.token_files import read_token_files, write_token_files
 from viewtide.llm.token_lengths import length_histogram
 from viewtide.llm.toxicity import learn_toxicity, score_toxicity
+from viewtide.llm.vector_neighbours import vector_groups
 from viewtide.llm.web_archives import read_archives, write_archives
 from viewtide.llm.word_encoding import default_tokenizer
 from viewtide.session import run_folder
@@ -88,3 +89,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "web-archives")
     write_archives(read_table(spark, data_dir, "pages"), path, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
     return read_archives(spark, path)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all embeddings that links of cosine 0.9 or more hold together."""
+    return vector_groups(read_table(spark, data_dir, "embeddings"), cosine=0.9)
