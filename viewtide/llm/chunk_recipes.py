@@ -82,6 +82,7 @@ def duplicate_groups(documents: DataFrame, identifier: Callable[[Column], Column
         F.max_by("first", F.when(F.col("first").isNotNull(), F.col("points"))).alias("keep_id"),
         F.sum("n").alias("group_size"),
     )
-    return rows.join(keepers, "recipe").select(
+    # Written first: Spark can then split the rows of a very common text in the join.
+    return rows.join(materialize(keepers, "recipes"), "recipe").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
