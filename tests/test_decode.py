@@ -3,6 +3,7 @@
 import json
 
 from records_util import record, ts, write_records
+from viewtide.operators.decode import decode_records, quarantine
 from viewtide.plans import ingest
 
 GOOD_EVENT = {"name": "a", "properties": {"core:productView": "1", "products": "P1", "genreId": "7", "genre": "Folk"}}
@@ -84,3 +85,21 @@ def test_events_json_and_stamps(spark, scratch):
     ref = {r.offset: r for r in ingest.enrich_referer(spark, scratch).collect()}
     assert ref[0].host == "" and ref[0].parsed_host == "WWW.Shop.Example" and ref[0].parsed_genre_detail == "101"
     assert ref[1].parsed_host is None and ref[1].parsed_genre_detail is None
+
+
+def test_only_one_whole_json_object_is_an_envelope(spark):
+    # Made-up values: (text, is corrupt, account, context).
+    cases = [
+        ('{"account":"a","events":"x"}', False, "a", None),
+        ("{'account':'a'}", True, None, None),
+        ('{"account":"a"} {"b":2}', True, None, None),
+        ('{"account":"a"},{"b":2}', True, None, None),
+        ('{"account":"a"} junk }', True, None, None),
+        ("null", True, None, None),
+        ('{"context":{"a":1.10,"b":1e5,"c":"x, 1.50, \\" 2.0"}}', False, None, {"a": "1.10", "b": "1e5", "c": 'x, 1.50, " 2.0'}),
+    ]
+    rows = [(None, text.encode(), "t", 0, i, None) for i, (text, *_) in enumerate(cases)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    got = {r.offset: (r.is_corrupt, r.account, r.context) for r in decode_records(df).collect()}
+    assert got == {i: tuple(want) for i, (_, *want) in enumerate(cases)}
+    assert {r.offset for r in quarantine(df).collect()} == {i for i, c in enumerate(cases) if c[1]}

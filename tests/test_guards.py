@@ -1,8 +1,6 @@
-"""The size check behind broadcasts and the guard that spreads one-split scans."""
+"""The size check behind broadcasts."""
 
-from conftest import data_dir
 from viewtide.operators.joins import bounded_broadcast
-from viewtide.sources.tables import read_table, spread
 
 
 def _hinted(df) -> bool:
@@ -13,11 +11,3 @@ def test_broadcast_only_under_the_bound(spark):
     dim = spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p3", "c")], "product string, location string")
     assert _hinted(bounded_broadcast(dim, max_rows=10))
     assert not _hinted(bounded_broadcast(dim, max_rows=2))
-
-
-def test_spread_only_when_the_scan_is_narrow(spark):
-    one_split = read_table(spark, data_dir("sf0.001"), "tracking_records")
-    assert one_split.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism
-    assert spread(one_split).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide

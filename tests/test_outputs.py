@@ -17,7 +17,7 @@ from viewtide.sinks.messages import kafka_writer_options
 from viewtide.sources.locations import locations_from_lines, read_location_lines
 from viewtide.sources.records import kafka_options, read_record_files_stream
 from viewtide.streaming.ingest import run_ingest
-from viewtide.streaming.live import replay
+from viewtide.streaming import live
 
 SMALL = data_dir("sf0.001")
 
@@ -76,11 +76,14 @@ def test_location_edits_apply_to_later_ticks(spark, scratch):
     locs = lambda s: locations_from_lines(read_location_lines(s, locdir))
     root = os.path.join(scratch, "live")
     _arrive(paths[:1], incoming, 0)
-    replay(spark, incoming, locs, root, max_files_per_trigger=1)
+    run = lambda job: live.start(spark, read_record_files_stream(spark, incoming, 1), job, f"{root}/checkpoint",
+                                 available_now=True).awaitTermination()
+    run(live.TrailingHourJob(root, locs))
     os.remove(os.path.join(locdir, "location_lines.parquet"))
     write_lines([line.replace(",", ",moved-", 1) if "," in line else line for line in lines], locdir)
     _arrive(paths[1:], incoming, 1)
-    job = replay(spark, incoming, locs, root, max_files_per_trigger=1)
+    job = live.TrailingHourJob(root, locs)
+    run(job)
     pub = job.published(spark)
     moved = pub.where(F.col("location").startswith("moved-"))
     assert moved.count() > 0 and pub.count() > moved.count()

@@ -21,6 +21,13 @@ def canonical_columns() -> dict:
     return {"_events_key": events_key, "_context_key": F.array_sort(F.map_entries("context"))}
 
 
+def envelope_digest():
+    """A digest that is equal for envelopes equal in every column."""
+    columns = {"record_key": F.col("record_key"), "arrival_ts": F.unix_micros("arrival_ts"),
+               "source_file": F.col("source_file"), "account": F.col("account"), **canonical_columns()}
+    return F.sha2(F.to_json(F.struct(*[c.alias(name) for name, c in columns.items()])), 256)
+
+
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     """Rows equal in every column count once (a dump loaded twice)."""
     keyed = envelopes.withColumns(canonical_columns())
@@ -28,15 +35,18 @@ def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(cols).drop(*_CANON)
 
 
-def flatten_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per event with the visit context and the event properties."""
+def flatten_envelopes(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per event with the visit context and the event properties; ``keep`` names further columns."""
+    keep = keep or []
     ev = envelopes.select(
+        *keep,
         "source_file", "arrival_ts", "record_key", "account", "context",
         F.posexplode("events").alias("event_index", "event"),
     )
     ctx = {name: F.col("context").getItem(key) for name, key in CONTEXT_FIELDS}
     props = {name: F.col("event.properties").getItem(key) for name, key in PROPERTY_FIELDS}
     return ev.select(
+        *keep,
         "source_file", "arrival_ts", "record_key", "account",
         F.col("event_index").cast("int").alias("event_index"),
         F.col("event.name").alias("name"),

@@ -9,14 +9,26 @@ gives no events and goes to a quarantine table, and never fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from viewtide.functions.text import looks_like_object, utf8_text
-from viewtide.schemas import CORRUPT_FIELD, ENVELOPE_WITH_CORRUPT
+from viewtide.functions.text import numbers_as_text, utf8_text
+from viewtide.schemas import ENVELOPE
 
 
 def _parsed(text: Column) -> Column:
-    return F.from_json(text, ENVELOPE_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """The values of ``text`` as a list of envelopes; null if it isn't JSON.
+
+    Read as the content of a JSON list, text behind an object is either an
+    error or a second value.  A field of another type than declared is null and
+    doesn't spoil the rest.
+    """
+    listed = F.concat(F.lit("["), numbers_as_text(text), F.lit("]"))
+    return F.from_json(listed, T.ArrayType(ENVELOPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def _is_object(parsed: str) -> Column:
+    """Whether ``_parsed`` found exactly one JSON object."""
+    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -32,14 +44,8 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival_ts"),
         utf8_text(F.col("key")).alias("record_key"),
         text.alias("_text"),
-    ).withColumn("_env", _parsed(F.col("_text")))
-    bad = (
-        F.col("_text").isNull()
-        | F.col("_env").isNull()
-        | F.col(f"_env.{CORRUPT_FIELD}").isNotNull()
-        | ~looks_like_object(F.col("_text"))
-    )
-    staged = staged.withColumn("is_corrupt", F.coalesce(bad, F.lit(True)))
+    ).withColumn("_envs", _parsed(F.col("_text")))
+    staged = staged.withColumn("is_corrupt", ~_is_object("_envs")).withColumn("_env", F.get("_envs", F.lit(0)))
     ok = ~F.col("is_corrupt")
     return staged.select(
         "topic",
@@ -66,15 +72,8 @@ def corrupt_reason(value: Column) -> Column:
 def quarantine(records: DataFrame) -> DataFrame:
     """Records whose value is not a decodable envelope, with coordinates,
     raw key and value bytes and a reason."""
-    text = utf8_text(F.col("value"))
-    env = _parsed(text)
-    bad = (
-        F.col("value").isNull()
-        | env.isNull()
-        | env.getField(CORRUPT_FIELD).isNotNull()
-        | ~looks_like_object(text)
-    )
-    return records.where(F.coalesce(bad, F.lit(True))).select(
+    parsed = records.withColumn("_envs", _parsed(utf8_text(F.col("value"))))
+    return parsed.where(~_is_object("_envs")).select(
         "topic",
         "partition",
         "offset",

@@ -26,7 +26,7 @@ def _locations(data_dir: str):
 
 
 def live_replay(spark: SparkSession, data_dir: str, keys=None, with_locations: bool = True) -> live.TrailingHourJob:
-    folder, file_filter = table_stream_source(data_dir, "tracking_records")
+    folder, file_filter = table_stream_source(spark, data_dir, "tracking_records")
     return live.replay(spark, folder, _locations(data_dir) if with_locations else None,
                        run_folder(spark, "trailing_hour"), file_filter=file_filter, keys=keys)
 
@@ -48,7 +48,7 @@ def trailing_hour_genre_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_trailing_hour_product_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing-hour located counts from a file stream of the replay dumps."""
-    folder, file_filter = table_stream_source(data_dir, "tracking_envelopes")
+    folder, file_filter = table_stream_source(spark, data_dir, "tracking_envelopes")
     job = live.replay_envelopes(spark, folder, _locations(data_dir), run_folder(spark, "replay_trailing_hour"),
                                 file_filter=file_filter)
     return job.published(spark)
@@ -75,8 +75,7 @@ def approx_distinct_visitors_trailing_hour(spark: SparkSession, data_dir: str) -
     from viewtide.streaming.live_metrics import DistinctVisitorsJob, replay_job
 
     job = DistinctVisitorsJob(run_folder(spark, "distinct_visitors"))
-    out = replay_job(spark, record_table_stream(spark, data_dir), job)
-    return out if out is not None else spark.createDataFrame([], "window_end timestamp, visitors_est long")
+    return replay_job(record_table_stream(spark, data_dir), job)
 
 
 def product_view_spikes(spark: SparkSession, data_dir: str, min_views: int = 50, factor: float = 3.0) -> DataFrame:
@@ -85,6 +84,4 @@ def product_view_spikes(spark: SparkSession, data_dir: str, min_views: int = 50,
     from viewtide.streaming.live_metrics import SpikeAlertJob, replay_job
 
     job = SpikeAlertJob(run_folder(spark, "view_spikes"), min_views, factor)
-    out = replay_job(spark, record_table_stream(spark, data_dir), job)
-    schema = "slot_start timestamp, products string, cur long, base double"
-    return out if out is not None else spark.createDataFrame([], schema)
+    return replay_job(record_table_stream(spark, data_dir), job)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.schemas import TYPED_ENVELOPE
+from viewtide.sources.records import REPLAY_FILES
 from viewtide.sources.tables import read_table, table_stream_source
 
 
@@ -24,6 +25,6 @@ def envelope_files_stream(spark: SparkSession, path: str, max_files_per_trigger:
 
 
 def envelope_table_stream(spark: SparkSession, data_dir: str, table: str = "tracking_envelopes",
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, file_filter = table_stream_source(data_dir, table)
+                          max_files_per_trigger: int | None = REPLAY_FILES) -> DataFrame:
+    folder, file_filter = table_stream_source(spark, data_dir, table)
     return envelope_files_stream(spark, folder, max_files_per_trigger, file_filter)

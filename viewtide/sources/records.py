@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.schemas import RECORD
-from viewtide.sources.tables import read_table, spread, table_stream_source
+from viewtide.sources.tables import read_table, table_stream_source
 
+#: Files that a replay reads in one micro-batch.
+REPLAY_FILES = 32
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
 def read_records(spark: SparkSession, data_dir: str, table: str = "tracking_records") -> DataFrame:
     """Batch read of a record table; only the columns the jobs use."""
-    return spread(read_table(spark, data_dir, table).select(*RECORD_COLUMNS))
+    return read_table(spark, data_dir, table).select(*RECORD_COLUMNS)
 
 
 def read_record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
@@ -31,8 +33,8 @@ def read_record_files_stream(spark: SparkSession, path: str, max_files_per_trigg
 
 
 def record_table_stream(spark: SparkSession, data_dir: str, table: str = "tracking_records",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    folder, file_filter = table_stream_source(data_dir, table)
+                        max_files_per_trigger: int | None = REPLAY_FILES) -> DataFrame:
+    folder, file_filter = table_stream_source(spark, data_dir, table)
     return read_record_files_stream(spark, folder, max_files_per_trigger, file_filter)
 
 

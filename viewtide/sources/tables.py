@@ -9,33 +9,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when its scan
-    yields fewer partitions than that (a table written as one row group).
-
-    A large input is read in many splits and passes through unchanged, so
-    the extra shuffle only ever happens to small tables.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table stored as ``<data_dir>/<name>.parquet`` (file or folder)."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def table_stream_source(data_dir: str, name: str) -> tuple[str, str]:
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of ``path`` in whatever store holds it; None if there is nothing."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getFileStatus(target) if store.exists(target) else None
+
+
+def table_stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Folder and file filter that a file stream reads a named table from.
 
     A table may be one file or a folder of part files; the stream watches
     the folder that holds it and picks the table's files by name.
     """
-    import os
-
     path = table_path(data_dir, name)
-    if os.path.isdir(path):
+    status = file_status(spark, path)
+    if status is not None and status.isDirectory():
         return path, "*.parquet"
-    return os.path.dirname(path) or ".", os.path.basename(path)
+    folder, _, file = path.rpartition("/")
+    return folder or ".", file

@@ -1,32 +1,29 @@
 """Product views per 10-minute window of the events' own time, as a stream.
 
 A view counts when its event time is neither after its record's create time
-nor more than 4 hours before it.  The watermark trails the latest event time
-by 4 hours: a window is final once the stream's clock has passed its end by
-that much, its state is released, and views that come later still are the
-"too late" ones the job tolerates no more.
+nor more than 4 hours before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from viewtide.operators.alerts import EVENT_WINDOW_S, with_event_time
-from viewtide.operators.events import ingest, product_views
+from viewtide.operators.alerts import EVENT_WINDOW_S, event_time_counts, with_event_time
+from viewtide.operators.events import distinct_events, ingest, product_views
 from viewtide.session import run_folder
-from viewtide.sources.records import record_table_stream
-from viewtide.streaming.upserts import latest, log_writer
+from viewtide.sources.records import REPLAY_FILES, record_table_stream
+from viewtide.streaming.replay import stored_rows
 
-WATERMARK = "4 hours"
+#: Records are appended up to 3 hours after they were created, and their events
+#: may be 4 hours older still: a window stays open until both have passed.
+WATERMARK = "7 hours"
 
 
 def event_time_counts_stream(records: DataFrame, window_s: int = EVENT_WINDOW_S, watermark: str = WATERMARK) -> DataFrame:
-    """Copies of a record give equal event rows with equal event times, so
-    they are dropped under the same event-time watermark as the windows."""
+    """The live form over a topic subscription, which delivers each record once."""
     views = with_event_time(product_views(ingest(records, extra=["event_ts_text"])))
     return (
         views.withWatermark("event_ts", watermark)
-        .dropDuplicatesWithinWatermark(["topic", "partition", "offset", "event_index"])
         .groupBy(F.window("event_ts", f"{window_s} seconds").alias("w"), "products")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.col("w.start").alias("window_start"), "products", "cnt")
@@ -34,18 +31,10 @@ def event_time_counts_stream(records: DataFrame, window_s: int = EVENT_WINDOW_S,
 
 
 def replay_event_time_counts(spark: SparkSession, data_dir: str, root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the record table through the stream; the final counts."""
-    root = root or run_folder(spark, "event_time_counts")
-    stream = event_time_counts_stream(record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    q = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(log_writer(root))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return latest(spark, root, ["window_start", "products"])
+                             max_files_per_trigger: int | None = REPLAY_FILES) -> DataFrame:
+    """Replay the record table as a stream; the final counts."""
+    def views(batch: DataFrame) -> DataFrame:
+        return distinct_events(product_views(ingest(batch, ["event_ts_text"])), ["arrival_ts", "products", "event_ts_text"])
+
+    stream = record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    return event_time_counts(stored_rows(stream, root or run_folder(spark, "event_time_counts"), views))

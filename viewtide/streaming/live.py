@@ -18,25 +18,31 @@ The clock is the record create time, floored to the slide; in live mode a
 published, is not revised by records that arrive later.  Every output is
 written per batch id with overwrite, and the per-batch clock is stored, so a
 restart resumes from the last committed batch without loss or double counts.
+The topic's offsets in the checkpoint deliver each record once.
+
+A replay of files has all its input: it stores the views of every batch and
+publishes all ticks once at the end, so file order and batch size don't matter.
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.functions.times import floor_to
 from viewtide.operators import stats, windows
 from viewtide.operators.decode import quarantine
 from viewtide.operators.events import ingest, product_views
-from viewtide.schemas import STAT_KEYS
-from viewtide.session import build_session
+from viewtide.schemas import EVENT_COORDINATES, STAT_KEYS
+from viewtide.session import build_session, materialize
 from viewtide.sinks.messages import publish_kafka, write_message_files
 from viewtide.sources.locations import locations_from_lines, read_location_text
-from viewtide.sources.records import read_kafka_stream, read_record_files_stream
-from viewtide.streaming.records import deliver_once
+from viewtide.sources.records import REPLAY_FILES, read_kafka_stream, read_record_files_stream
+from viewtide.sources.tables import file_status
+from viewtide.streaming.replay import stored_rows
 
 HEARTBEAT_TOPIC = "__heartbeat__"
 
@@ -63,6 +69,9 @@ class TrailingHourJob:
     ``reports`` and ``quarantine``, each per batch id.
     """
 
+    #: Columns that tell one view from another; equal rows are copies.
+    identity = EVENT_COORDINATES
+
     def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame] | None, length_s: int = windows.LENGTH_S,
                  slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0,
                  keys: list[str] | None = None, views: Callable[[DataFrame], DataFrame] | None = None,
@@ -74,6 +83,8 @@ class TrailingHourJob:
         if length_s % slide_s:
             raise ValueError("window length must be a multiple of the slide")
         self.root = root.rstrip("/")
+        # Where published rows, messages, rejects and reports go.
+        self.out = self.root
         self.locations = locations
         self.keys = list(keys or STAT_KEYS)
         self.views = views or (lambda batch: product_views(ingest(batch)))
@@ -98,10 +109,9 @@ class TrailingHourJob:
         from the clock log."""
         if self._clock is not None and self._clock[0] == batch_id - 1:
             return self._clock[1], self._clock[2]
-        try:
-            log = spark.read.schema("batch_id long, clock long, last_pane long").json(f"{self.root}/clock")
-        except Exception:
+        if file_status(spark, f"{self.root}/clock") is None:
             return None, None
+        log = spark.read.schema("batch_id long, clock long, last_pane long").json(f"{self.root}/clock")
         row = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not row:
             return None, None
@@ -131,23 +141,19 @@ class TrailingHourJob:
     # -- one batch -------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if "topic" in batch.columns:
-            batch = batch.where(F.col("topic") != F.lit(HEARTBEAT_TOPIC))
-        data = batch.persist()
+        batch = batch.persist()
+        data = batch.where(F.col("topic") != HEARTBEAT_TOPIC) if "topic" in batch.columns else batch
         if self.keep_quarantine:
             quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
         clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
-        seen_batch = Observation(f"batch_{batch_id}_clock")
-        seen_panes = Observation(f"batch_{batch_id}_panes")
-        observed = data.observe(seen_batch, F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx"))
-        panes = self.pane_rows(self.views(observed)).observe(
-            seen_panes, F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
-        )
+        # Heartbeats move the clock too, so it is read before they are dropped.
+        span = batch.agg(F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx")).first()
         pane_path = f"{self.root}/panes/batch_id={batch_id}"
-        # One job writes the panes and observes the batch's clock and pane span.
-        panes.write.mode("overwrite").parquet(pane_path)
-        span, pane_span = seen_batch.get, seen_panes.get
-        data.unpersist()
+        self.pane_rows(self.views(data)).write.mode("overwrite").parquet(pane_path)
+        batch.unpersist()
+        pane_span = spark.read.parquet(pane_path).agg(
+            F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
+        ).first()
         self._made[batch_id] = (pane_path, pane_span["hi"])
         prev_clock, last_pane = self._clock_before(spark, batch_id)
         if pane_span["hi"] is not None:
@@ -182,38 +188,40 @@ class TrailingHourJob:
         """How far back from a tick the panes it needs reach."""
         return self.length_s
 
-    def flush(self, spark: SparkSession, batch_id: int) -> None:
-        """Publish every remaining tick whose window still holds a view, as
-        batch ``batch_id``; used when a replay has read all its input."""
-        prev_clock, last_pane = self._clock_before(spark, batch_id)
-        if prev_clock is None or last_pane is None:
-            return
-        end = last_pane + self.length_s
-        if end > prev_clock:
-            self.publish(spark, batch_id, prev_clock, end)
-            self._write_clock(spark, batch_id, end, last_pane)
-
-    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int) -> None:
-        """Publish the ticks ``after_s < T <= upto_s``."""
-        if upto_s <= after_s:
+    def view_rows(self, batch: DataFrame) -> DataFrame:
+        """The views of a batch with what tells them apart and what is counted."""
+        views = self.views(batch)
+        return views.select(*[c for c in self.identity if c in views.columns], "arrival_ts", *self.keys)
+
+    def publish_all(self, spark: SparkSession, views: DataFrame) -> None:
+        """Publish every tick whose window holds one of ``views``, in a new folder."""
+        panes = materialize(self.pane_rows(views), "replayed-panes")
+        span = panes.agg(F.min(F.unix_seconds("pane_start")), F.max(F.unix_seconds("pane_start"))).first()
+        self.out = f"{self.root}/replayed/{uuid.uuid4().hex}"
+        first, last = (0, -self.length_s) if span[0] is None else span
+        self.publish(spark, 0, first, last + self.length_s, panes)
+
+    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int, panes: DataFrame | None = None) -> None:
+        """Publish the ticks ``after_s < T <= upto_s`` from ``panes`` or, if None, the pane store."""
+        if upto_s <= after_s and panes is None:
             return
-        panes = self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
+        panes = panes if panes is not None else self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
         counts = windows.sliding_counts(panes, self.keys, self.length_s, self.slide_s).where(
             (F.col("window_end") > F.timestamp_seconds(F.lit(after_s)))
             & (F.col("window_end") <= F.timestamp_seconds(F.lit(upto_s)))
         )
         if self.locations is None:
-            counts.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
+            counts.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
             return
         joined = stats.join_locations(counts, self.locations(spark)).persist()
         located = stats.located(joined)
-        located.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
+        located.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
         if self.write_rejects:
-            stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.root}/rejects/batch_id={batch_id}")
+            stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.out}/rejects/batch_id={batch_id}")
         if self.write_messages or self.kafka or self.console_rows:
-            msgs = stats.messages(spark.read.parquet(f"{self.root}/published/batch_id={batch_id}"), carry=["window_end"])
+            msgs = stats.messages(spark.read.parquet(f"{self.out}/published/batch_id={batch_id}"), carry=["window_end"])
             if self.write_messages:
-                write_message_files(msgs, f"{self.root}/messages/batch_id={batch_id}")
+                write_message_files(msgs, f"{self.out}/messages/batch_id={batch_id}")
             if self.kafka:
                 publish_kafka(msgs, *self.kafka)
             if self.console_rows:
@@ -239,39 +247,34 @@ class TrailingHourJob:
             "window_end",
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("views", "sent", "skipped")],
         ).withColumn("has_data", F.col("views") > 0)
-        report.write.mode("overwrite").parquet(f"{self.root}/reports/batch_id={batch_id}")
+        report.write.mode("overwrite").parquet(f"{self.out}/reports/batch_id={batch_id}")
 
     # -- outputs ---------------------------------------------------------
     def published(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/published").drop("batch_id")
+        return spark.read.parquet(f"{self.out}/published").drop("batch_id")
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/rejects").drop("batch_id")
+        return spark.read.parquet(f"{self.out}/rejects").drop("batch_id")
 
     def reports(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/reports").drop("batch_id")
+        return spark.read.parquet(f"{self.out}/reports").drop("batch_id")
 
     def messages(self, spark: SparkSession) -> DataFrame:
         from viewtide.sinks.messages import read_message_files
 
-        return read_message_files(spark, f"{self.root}/messages")
+        return read_message_files(spark, f"{self.out}/messages")
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.root}/quarantine").drop("batch_id")
-
-    def last_batch(self, spark: SparkSession) -> int:
-        try:
-            log = spark.read.schema("batch_id long").json(f"{self.root}/clock")
-            v = log.agg(F.max("batch_id")).first()[0]
-        except Exception:
-            return -1
-        return -1 if v is None else v
+        return spark.read.parquet(f"{self.root}/quarantine").drop("batch_id").distinct()
 
 
 def start(spark: SparkSession, records: DataFrame, job: TrailingHourJob, checkpoint: str,
           trigger_seconds: int | None = 10, available_now: bool = False):
-    """Start the streaming query that feeds ``job`` one micro-batch at a time."""
-    w = deliver_once(records).writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    """Start the streaming query that feeds ``job`` one micro-batch at a time.
+
+    ``records`` must deliver each record once, as a topic subscription does.
+    """
+    w = records.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     elif trigger_seconds:
@@ -280,43 +283,45 @@ def start(spark: SparkSession, records: DataFrame, job: TrailingHourJob, checkpo
 
 
 def replay(spark: SparkSession, records_path: str, locations: Callable[[SparkSession], DataFrame] | None, root: str,
-           file_filter: str | None = None, max_files_per_trigger: int | None = None,
+           file_filter: str | None = None, max_files_per_trigger: int | None = REPLAY_FILES,
            length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S,
            keys: list[str] | None = None) -> TrailingHourJob:
-    """Run the job over record files until all are read, then publish the
-    remaining ticks.  Rerunning with the same ``root`` skips committed files."""
+    """Read record files until all are read, then publish every tick.
+
+    Rerunning with the same ``root`` reads only new files and publishes the
+    ticks of all files so far anew."""
     job = TrailingHourJob(root, locations, length_s, slide_s, keys=keys)
-    stream = read_record_files_stream(spark, records_path, max_files_per_trigger, file_filter)
-    return run_replay(spark, deliver_once(stream), job)
+    return run_replay(read_record_files_stream(spark, records_path, max_files_per_trigger, file_filter), job)
 
 
 def replay_envelopes(spark: SparkSession, envelopes_path: str, locations: Callable[[SparkSession], DataFrame] | None,
-                     root: str, file_filter: str | None = None, max_files_per_trigger: int | None = None,
+                     root: str, file_filter: str | None = None, max_files_per_trigger: int | None = REPLAY_FILES,
                      length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S) -> TrailingHourJob:
-    """The same job over replay dumps of decoded envelopes, clocked by
+    """The same over replay dumps of decoded envelopes, clocked by
     ``arrival_ts``; an envelope loaded twice counts once."""
     from viewtide.functions.flags import is_view
-    from viewtide.operators.backfill import flatten_envelopes
+    from viewtide.operators.backfill import envelope_digest, flatten_envelopes
     from viewtide.sources.envelopes import envelope_files_stream
-    from viewtide.streaming.envelopes import deliver_envelopes_once
 
     def views(batch: DataFrame) -> DataFrame:
-        return flatten_envelopes(batch).where(is_view(F.col("coreProductView")))
+        digested = batch.withColumn("envelope", envelope_digest())
+        return flatten_envelopes(digested, ["envelope"]).where(is_view(F.col("coreProductView")))
 
     job = TrailingHourJob(root, locations, length_s, slide_s, views=views, quarantine=False, messages=False,
                           reports=False, rejects=False)
-    stream = envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter)
-    return run_replay(spark, deliver_envelopes_once(stream), job)
-
-
-def run_replay(spark: SparkSession, stream: DataFrame, job: TrailingHourJob) -> TrailingHourJob:
-    """Drain ``stream`` through ``job`` and publish the remaining ticks."""
-    w = stream.writeStream.foreachBatch(job.process).option("checkpointLocation", f"{job.root}/checkpoint")
-    q = w.trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    job.flush(spark, job.last_batch(spark) + 1)
+    job.identity = ["envelope", "event_index"]
+    return run_replay(envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter), job)
+
+
+def run_replay(stream: DataFrame, job: TrailingHourJob) -> TrailingHourJob:
+    """Store the views of all of ``stream``, then publish their ticks."""
+    if job.keep_quarantine:
+        def rows(batch: DataFrame) -> DataFrame:
+            quarantine(batch).write.mode("append").parquet(f"{job.root}/quarantine")
+            return job.view_rows(batch)
+    else:
+        rows = job.view_rows
+    job.publish_all(stream.sparkSession, stored_rows(stream, job.root, rows))
     return job
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from viewtide.operators import windows
 from viewtide.operators.alerts import spikes_from_slots
 from viewtide.streaming.live import TrailingHourJob, run_replay
-from viewtide.streaming.records import deliver_once
 
 
 class DistinctVisitorsJob(TrailingHourJob):
@@ -24,15 +23,15 @@ class DistinctVisitorsJob(TrailingHourJob):
     def pane_rows(self, views: DataFrame) -> DataFrame:
         return windows.member_panes(views, "visitorId", self.slide_s)
 
-    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int) -> None:
-        if upto_s <= after_s:
+    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int, panes: DataFrame | None = None) -> None:
+        if upto_s <= after_s and panes is None:
             return
-        panes = self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
+        panes = panes if panes is not None else self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
         ticks = windows.distinct_from_panes(panes, "visitorId", self.length_s, self.slide_s, out="visitors_est").where(
             (F.col("window_end") > F.timestamp_seconds(F.lit(after_s)))
             & (F.col("window_end") <= F.timestamp_seconds(F.lit(upto_s)))
         )
-        ticks.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
+        ticks.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
 
 
 class SpikeAlertJob(TrailingHourJob):
@@ -49,24 +48,20 @@ class SpikeAlertJob(TrailingHourJob):
     def horizon_s(self) -> int:
         return (self.history_slots + 1) * self.slide_s
 
-    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int) -> None:
-        if upto_s <= after_s:
+    def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int, panes: DataFrame | None = None) -> None:
+        if upto_s <= after_s and panes is None:
             return
         slot = self.slide_s
         # Slots closing now: after - slot < S <= upto - slot, plus their history.
-        panes = self._panes(spark, batch_id, after_s - self.history_slots * slot, upto_s - slot)
+        panes = panes if panes is not None else self._panes(spark, batch_id, after_s - self.history_slots * slot, upto_s - slot)
         slots = panes.select(F.col("pane_start").alias("slot_start"), "products", F.col("cnt").alias("cur"))
         alerts = spikes_from_slots(slots, self.min_views, self.factor, slot, self.history_slots).where(
             (F.col("slot_start") > F.timestamp_seconds(F.lit(after_s - slot)))
             & (F.col("slot_start") <= F.timestamp_seconds(F.lit(upto_s - slot)))
         )
-        alerts.write.mode("overwrite").parquet(f"{self.root}/published/batch_id={batch_id}")
+        alerts.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
 
 
-def replay_job(spark: SparkSession, records: DataFrame, job: TrailingHourJob) -> DataFrame:
-    """Drain a record stream through ``job``; returns what it published."""
-    run_replay(spark, deliver_once(records), job)
-    try:
-        return job.published(spark)
-    except Exception:
-        return None
+def replay_job(records: DataFrame, job: TrailingHourJob) -> DataFrame:
+    """Run a finite record stream through ``job``; returns what it published."""
+    return run_replay(records, job).published(records.sparkSession)

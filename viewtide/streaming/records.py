@@ -4,31 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.schemas import RECORD
 from viewtide.session import run_folder
-from viewtide.sources.records import RECORD_COLUMNS, record_table_stream
-from viewtide.streaming.runner import append_to_parquet, drain, read_sink
-
-# Copies of a record are re-reads, so they share its create time.  State for
-# a coordinate triple is kept until the watermark passes its create time by
-# this much; it must exceed how late records are appended.
-DEDUP_HORIZON = "6 hours"
-
-
-def deliver_once(records: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """A record stream with each (topic, partition, offset) delivered once."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+from viewtide.sources.records import REPLAY_FILES, record_table_stream
+from viewtide.streaming.replay import stored_rows
 
 
 def replay_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the record table as a stream from its earliest file into a
-    Parquet table and return that table.  Rerunning with the same
-    ``out_dir`` resumes after the last committed batch."""
-    out_dir = out_dir or run_folder(spark, "tracking_stream")
-    stream = deliver_once(record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    drain(append_to_parquet(stream.select(*RECORD_COLUMNS), f"{out_dir}/data", f"{out_dir}/checkpoint"))
-    fields = [f for f in RECORD.fields if f.name in RECORD_COLUMNS]
-    from pyspark.sql import types as T
-
-    return read_sink(spark, f"{out_dir}/data", T.StructType(fields))
+                   max_files_per_trigger: int | None = REPLAY_FILES, starting: str = "earliest") -> DataFrame:
+    """Replay the record table as a stream; each record once.
+
+    ``starting="latest"`` delivers only records added after the first run.
+    Rerunning with the same ``out_dir`` resumes after the last committed batch.
+    """
+    stream = record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    return stored_rows(stream, out_dir or run_folder(spark, "tracking_stream"), starting=starting)

@@ -12,18 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from viewtide.operators.events import ingest
+from viewtide.operators.events import distinct_events, ingest
+from viewtide.operators.sessions import visitor_sessions
 from viewtide.session import run_folder
-from viewtide.sources.records import record_table_stream
-from viewtide.streaming.records import deliver_once
-from viewtide.streaming.upserts import latest, log_writer
+from viewtide.sources.records import REPLAY_FILES, record_table_stream
+from viewtide.streaming.replay import stored_rows
+from viewtide.streaming.runner import append_to_parquet
 
 GAP = "1800000001 microseconds"
 
 
 def session_stream(events: DataFrame, gap: str = GAP) -> DataFrame:
-    """Sessions of an event stream whose ``arrival_ts`` carries the record
-    watermark (see ``streaming.records.deliver_once``)."""
+    """Sessions of an event stream with a watermark on ``arrival_ts``."""
     view = F.col("coreProductView") == F.lit("1")
     return (
         events.where(F.col("visitorId").isNotNull())
@@ -40,24 +40,21 @@ def session_stream(events: DataFrame, gap: str = GAP) -> DataFrame:
     )
 
 
-def replay_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the record table through the session stream.
+def start_sessions(records: DataFrame, path: str, checkpoint: str, lateness: str = "0 seconds"):
+    """The live job: append each session to ``path`` once it has closed.
 
-    A live query runs in ``append`` mode, emitting each session once it
-    closes.  A replay of a finite table runs in ``complete`` mode, so that
-    sessions still open when the input ends are part of the result.
+    A session closes 30 minutes after its last event.  Records that come later
+    than that, measured by create time, need a longer ``lateness``.
     """
-    root = root or run_folder(spark, "visitor_sessions")
-    events = ingest(deliver_once(record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)))
-    q = (
-        session_stream(events).writeStream.outputMode("complete")
-        .foreachBatch(log_writer(root))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return latest(spark, root, ["visitorId", "session_start"])
+    events = ingest(records).withWatermark("arrival_ts", lateness)
+    return append_to_parquet(session_stream(events), path, checkpoint).start()
+
+
+def replay_sessions(spark: SparkSession, data_dir: str, root: str | None = None,
+                    max_files_per_trigger: int | None = REPLAY_FILES) -> DataFrame:
+    """Replay the record table as a stream; all its sessions, open ones included."""
+    def events(batch: DataFrame) -> DataFrame:
+        return distinct_events(ingest(batch), ["arrival_ts", "visitorId", "coreProductView", "products"])
+
+    stream = record_table_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    return visitor_sessions(stored_rows(stream, root or run_folder(spark, "visitor_sessions"), events))
