@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute as B
 from conftest import data_dir
-from viewtide.plans import ingest, reports, stats, ticks
+from viewtide.plans import ingest, inputs, reports, stats, ticks
 
 ODD = data_dir("odd")
 UTC = dt.timezone.utc
@@ -219,3 +220,42 @@ def test_event_time_counts(spark, model):
             c[(e // 600000 * 600, v["products"])] += 1
     got = {(int(r.window_start.timestamp()), r.products): r.cnt for r in ticks.event_time_view_counts(spark, ODD).collect()}
     assert got == dict(c)
+
+
+def test_long_path_is_one_component(spark):
+    from viewtide.operators.graphs import connected_components
+
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(500, 501), (7, 7), (900, 900)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {**{i: 0 for i in range(301)}, 500: 500, 501: 500}
+
+
+def test_recommendations_leave_out_viewed_products(spark):
+    from viewtide.operators.models import recommend_products
+
+    views = inputs.views(spark, data_dir("sf0.001"), ["visitorId", "products"])
+    recs = recommend_products(views, k=5, rank=4, max_iter=2)
+    assert recs.join(views, ["visitorId", "products"], "left_semi").count() == 0
+    assert {r["count"] for r in recs.groupBy("visitorId").count().collect()} == {5}
+
+
+def test_segments_and_forecast(spark):
+    from viewtide.operators.models import hourly_forecast, visitor_segments
+
+    views = inputs.views(spark, data_dir("sf0.01"))
+    assert visitor_segments(views, k=6).select("segment").distinct().count() == 6
+    # Made-up views: 3 and 1 at hour 10 of two days, 2 at hour 11 of the first; the second day ends at 10.
+    hours = ["2026-06-01 10"] * 3 + ["2026-06-02 10"] + ["2026-06-01 11"] * 2
+    made = spark.createDataFrame([(h + ":30:00", "p") for h in hours], "t string, products string")
+    rows = hourly_forecast(made.select(F.to_timestamp("t").alias("arrival_ts"), "products")).collect()
+    assert {r.hour_start.hour: r.forecast_views for r in rows if r.forecast_views} == {10: 2.0, 11: 2.0}
+
+
+def test_payloads_stay_out_of_shuffles(spark):
+    from viewtide.plans import ingest
+
+    for job in (ingest.project_context, ingest.project_properties, ingest.late_record_report, ingest.context_key_coverage):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert aggregates and not any(" value#" in line or "[value#" in line for line in aggregates), job.__name__
+    assert plan.count("Relation [") == 1

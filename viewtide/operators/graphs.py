@@ -7,6 +7,8 @@ stays short and a lost executor recomputes one round, not all.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Observation, Window, functions as F
 
 from viewtide.session import materialize
@@ -111,7 +113,7 @@ def page_steps(events: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 200,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
              steps_per_round: int = 8) -> DataFrame:
     """PageRank of a weighted graph; dangling rank is spread over all pages.
 
@@ -151,7 +153,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_ro
     tot = [totals[f"v{j}"] for j in range(k)]
     ranks = materialize(pages.select("page", "dangling", F.lit(1.0 / n).alias("rank")), "graph")
     funcs = [t / n for t in tot]
-    for r in range(max_rounds):
+    for r in count():
         cur, acc = ranks, list(funcs)
         for i in range(k):
             base = (1.0 - damping) / n + damping * acc[0] / n

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from viewtide.functions.flags import is_view
 from viewtide.session import materialize
@@ -15,32 +15,33 @@ def view_flag_values(events: DataFrame) -> DataFrame:
     )
 
 
-def key_coverage(decoded: DataFrame, exploded: DataFrame) -> DataFrame:
+def key_coverage(decoded: DataFrame) -> DataFrame:
     """Which context keys (per record) and property keys (per event) occur,
     with their share of records or events.
 
-    ``decoded`` holds one row per record; map keys are unique within a map,
-    so counting key occurrences counts holders.
+    ``decoded`` may hold copies of a record.  Each record gives its key names
+    and, under a null name, itself and its events, so one pass counts both the
+    holders of each key and the totals.
     """
-    good = decoded.where(~F.col("is_corrupt"))
-    # Two scalar totals: the only values brought to the driver.
-    ctx_total = good.count()
-    ev_total = exploded.count()
-    ctx = (
-        good.select(F.explode(F.map_keys("context")).alias("name"))
-        .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("holders"))
-        .select(F.lit("context").alias("scope"), "name", "holders",
-                (F.col("holders") / F.lit(max(ctx_total, 1))).alias("share"))
-    )
-    props = (
-        exploded.select(F.explode(F.map_keys("properties")).alias("name"))
-        .groupBy("name")
-        .agg(F.count(F.lit(1)).alias("holders"))
-        .select(F.lit("properties").alias("scope"), "name", "holders",
-                (F.col("holders") / F.lit(max(ev_total, 1))).alias("share"))
+    records = decoded.where(~F.col("is_corrupt")).select(
+        "topic", "partition", "offset", F.map_keys("context").alias("context"),
+        F.transform("events", lambda e: F.map_keys(e["properties"])).alias("events"),
+    ).distinct()
+
+    def named(scope: str, keys) -> Column:
+        """A row for the holder itself and one for each of its keys."""
+        names = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(keys, F.array().cast("array<string>")))
+        return F.transform(names, lambda name: F.struct(F.lit(scope).alias("scope"), name.alias("name")))
+
+    events = F.coalesce(F.flatten(F.transform("events", lambda keys: named("properties", keys))),
+                        F.slice(named("properties", F.lit(None).cast("array<string>")), 1, 0))
+    counts = (
+        records.select(F.explode(F.concat(named("context", F.col("context")), events)).alias("key"))
+        .groupBy("key.scope", "key.name").agg(F.count(F.lit(1)).alias("holders"))
     )
-    return ctx.unionByName(props)
+    # As many rows as there are different keys.
+    total = F.max(F.when(F.col("name").isNull(), F.col("holders"))).over(Window.partitionBy("scope"))
+    return counts.withColumn("share", F.col("holders") / total).where(F.col("name").isNotNull())
 
 
 def genre_conflicts(views: DataFrame) -> DataFrame:

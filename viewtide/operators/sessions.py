@@ -1,11 +1,9 @@
 """Sessions: a visitor's events cut at silences longer than a gap.
 
-A plain window over each visitor would put a crawler's whole history in one
-task.  Instead events are cut into (visitor, time bucket) slices.  Inside a
-slice a window finds the gaps; a small per-slice summary carries the last
-event time and the number of new sessions from slice to slice, so each
-event gets its global session number without any task seeing more than one
-slice.
+A crawler can send a large share of all events, so raw events are never sorted
+by visitor.  They are first summed up in 10-second panes, within which no
+session can end; gaps are then found between the panes of a visitor and hour,
+and between the hours of a visitor.
 """
 
 from __future__ import annotations
@@ -15,57 +13,54 @@ from pyspark.sql import DataFrame, Window, functions as F
 from viewtide.session import materialize
 
 GAP_S = 1800
-BUCKET_S = 3600
+PANE_S = 10
+SLICE_S = 3600
 
 
-def session_numbers(events: DataFrame, key: str = "visitorId", ts: str = "arrival_ts",
-                    gap_s: int = GAP_S, bucket_s: int = BUCKET_S) -> DataFrame:
-    """``events`` with ``session_no``: 1 for a key's first session, counting up.
+def pane_sessions(panes: DataFrame, gap_s: int = GAP_S) -> DataFrame:
+    """``panes`` (visitorId, pane, first, last in microseconds) with
+    ``session_no``: 1 for a visitor's first session, counting up.
 
-    A new session starts when an event comes more than ``gap_s`` after the
-    key's previous event; events at the same instant share a session.
+    A new session starts when a pane's first event comes more than ``gap_s``
+    after the visitor's last event before it.
     """
     gap = gap_s * 1_000_000
-    e = (
-        events.where(F.col(key).isNotNull())
-        .withColumn("_t", F.unix_micros(F.col(ts)))
-        .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_s * 1_000_000)))
-    )
-    w = Window.partitionBy(key, "_b").orderBy("_t")
-    prev = F.lag("_t").over(w)
-    e = e.withColumn("_gap", (prev.isNotNull() & (F.col("_t") - prev > gap)).cast("int"))
-    e = e.withColumn("_local", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    # Read by the slice summary and by the final join: written once.
-    e = materialize(e, "sessions")
-    slices = e.groupBy(key, "_b").agg(
-        F.min("_t").alias("_first"), F.max("_t").alias("_last"), F.sum("_gap").alias("_gaps")
-    )
-    wb = Window.partitionBy(key).orderBy("_b")
-    prev_last = F.lag("_last").over(wb)
-    slices = slices.withColumn(
-        "_opens", (prev_last.isNull() | (F.col("_first") - prev_last > gap)).cast("int")
-    ).withColumn("_new", F.col("_opens") + F.col("_gaps"))
-    slices = slices.select(
-        key,
-        "_b",
-        "_opens",
-        F.coalesce(F.sum("_new").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_base"),
-    )
-    return (
-        e.join(slices, [key, "_b"])
-        .withColumn("session_no", F.col("_base") + F.col("_opens") + F.col("_local"))
-        .drop("_t", "_b", "_gap", "_local", "_opens", "_base")
+    rows = panes.withColumn("slice", F.floor(F.col("pane") * PANE_S / SLICE_S))
+    in_slice = Window.partitionBy("visitorId", "slice").orderBy("pane")
+    silence = F.col("first") - F.lag("last").over(in_slice)
+    rows = rows.withColumn("breaks", F.coalesce((silence > gap).cast("int"), F.lit(0)))
+    rows = rows.withColumn("within", F.sum("breaks").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    # Read by the slice summary and by the join: written once.
+    rows = materialize(rows, "sessions")
+    by_slice = Window.partitionBy("visitorId").orderBy("slice")
+    slices = rows.groupBy("visitorId", "slice").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("breaks").alias("breaks")
     )
+    opens = F.coalesce((F.col("first") - F.lag("last").over(by_slice) > gap).cast("int"), F.lit(1))
+    slices = slices.withColumn("opens", opens)
+    # Sessions up to and including the one that the slice starts in.
+    before = F.sum("breaks").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.select("visitorId", "slice", (F.coalesce(before, F.lit(0)) + F.sum("opens").over(by_slice)).alias("base"))
+    return rows.join(slices, ["visitorId", "slice"]).withColumn("session_no", F.col("base") + F.col("within")).drop(
+        "slice", "breaks", "within", "base")
 
 
-def visitor_sessions(events: DataFrame, gap_s: int = GAP_S, bucket_s: int = BUCKET_S) -> DataFrame:
+def visitor_sessions(events: DataFrame, gap_s: int = GAP_S) -> DataFrame:
     """One row per session: start, end, events, views and distinct viewed products."""
-    numbered = session_numbers(events, gap_s=gap_s, bucket_s=bucket_s)
-    view = F.col("coreProductView") == F.lit("1")
-    return numbered.groupBy("visitorId", "session_no").agg(
-        F.min("arrival_ts").alias("session_start"),
-        F.max("arrival_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(view, F.lit(1))).alias("views"),
-        F.count_distinct(F.when(view, F.col("products"))).alias("products"),
+    if gap_s < PANE_S:
+        raise ValueError(f"the gap must be at least {PANE_S} seconds")
+    time, view = F.unix_micros("arrival_ts"), F.col("coreProductView") == "1"
+    events = materialize(
+        events.where(F.col("visitorId").isNotNull())
+        .groupBy("visitorId", F.floor(time / (PANE_S * 1_000_000)).alias("pane"), F.when(view, F.col("products")).alias("product"))
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"), F.count(F.lit(1)).alias("events"), F.count_if(view).alias("views")),
+        "sessions",
+    )
+    panes = events.groupBy("visitorId", "pane").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    numbered = pane_sessions(panes, gap_s).select("visitorId", "pane", "session_no")
+    per_product = events.join(numbered, ["visitorId", "pane"]).groupBy("visitorId", "session_no", "product").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"), F.sum("views").alias("views"))
+    return per_product.groupBy("visitorId", "session_no").agg(
+        F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
+        F.sum("events").alias("events"), F.sum("views").alias("views"), F.count("product").alias("products"),
     ).select("visitorId", "session_start", "session_end", "events", "views", "products")

@@ -34,13 +34,13 @@ def view_count_percentiles(product_counts: DataFrame, accuracy: int = PERCENTILE
     )
 
 
-def arrival_lag_quantiles(decoded: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
-    """Per hour of the record timestamp: records whose sender time is epoch
+def arrival_lag_quantiles(records: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per hour of ``arrival_ts``: records whose ``sent_ms`` is epoch
     ms text, and approximate quantiles of the create-time lag behind it."""
-    sender = F.col("context").getItem("serverTimestamp")
+    sender = F.col("sent_ms")
     lag = F.unix_millis("arrival_ts") - sender.try_cast("long")
     rows = (
-        decoded.where(~F.col("is_corrupt") & sender.rlike(r"^[0-9]+$"))
+        records.where(sender.rlike(r"^[0-9]+$"))
         .select(floor_to(F.col("arrival_ts"), 3600).alias("hour_start"), lag.alias("lag_ms"))
         .where(F.col("lag_ms").isNotNull())
     )

@@ -31,16 +31,12 @@ def explode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit context repeated on every event."""
-    return inputs.exploded(spark, data_dir).select(
-        "topic", "partition", "offset", "event_index", *ev.context_columns()
-    )
+    return inputs.exploded_fields(spark, data_dir, ev.context_columns())
 
 
 def project_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight per-event properties the statistics read."""
-    return inputs.exploded(spark, data_dir).select(
-        "topic", "partition", "offset", "event_index", *ev.property_columns()
-    )
+    return inputs.exploded_fields(spark, data_dir, ev.property_columns())
 
 
 def tracking_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +90,8 @@ def partition_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_record_report(spark: SparkSession, data_dir: str, min_lateness_ms: int = 60_000) -> DataFrame:
     """Records created well before records appended ahead of them."""
-    return monitoring.late_records(inputs.records(spark, data_dir), min_lateness_ms)
+    appended = inputs.raw_records(spark, data_dir).select("topic", "partition", "offset", "timestamp").distinct()
+    return monitoring.late_records(appended, min_lateness_ms)
 
 
 def view_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +101,7 @@ def view_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which context and property keys senders use."""
-    d = inputs.decoded(spark, data_dir)
-    return profiles.key_coverage(d, ev.explode_events(d))
+    return profiles.key_coverage(decode.decode_records(inputs.raw_records(spark, data_dir)))
 
 
 def genre_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,13 @@ def exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_events(decoded(spark, data_dir))
 
 
+def exploded_fields(spark: SparkSession, data_dir: str, fields: list) -> DataFrame:
+    """``fields`` (text columns) of every event of a distinct record.  Copies
+    are dropped behind the projection, so payloads aren't shuffled."""
+    events = explode_events(decode_records(read_records(spark, data_dir)))
+    return events.select("topic", "partition", "offset", "event_index", *fields).distinct()
+
+
 # Columns the view-based jobs read; the long user agent is left out.
 VIEW_COLUMNS = ["arrival_ts", "userId", "visitorId", "coreProductView", "genre", "genreId", "products",
                 "category", "subCategory", "referer", "pageName"]

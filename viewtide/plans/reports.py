@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.operators import graphs, models, pairs, reports, sessions, sketches, stats
+from viewtide.operators.decode import decode_records
 from viewtide.plans import inputs
 from viewtide.schemas import STAT_KEYS
 
@@ -75,7 +76,9 @@ def view_count_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles per hour of the record create-time lag."""
-    return sketches.arrival_lag_quantiles(inputs.decoded(spark, data_dir))
+    decoded = decode_records(inputs.raw_records(spark, data_dir)).where(~F.col("is_corrupt"))
+    sent = decoded.select("topic", "partition", "offset", "arrival_ts", F.col("context")["serverTimestamp"].alias("sent_ms"))
+    return sketches.arrival_lag_quantiles(sent.distinct())
 
 
 def sampled_genre_view_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
