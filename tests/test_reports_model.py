@@ -1,6 +1,7 @@
 """More jobs compared with plain-Python definitions on the odd tables."""
 
 import datetime as dt
+import json
 import math
 from collections import Counter, defaultdict
 from urllib.parse import urlsplit
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 import brute as B
 from conftest import data_dir
-from viewtide.plans import ingest, inputs, reports, stats, ticks
+from viewtide.plans import history, ingest, inputs, reports, stats, ticks
+from viewtide.schemas import ARCHIVE_IDENTITY
 
 ODD = data_dir("odd")
 UTC = dt.timezone.utc
@@ -259,3 +261,57 @@ def test_payloads_stay_out_of_shuffles(spark):
         aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
         assert aggregates and not any(" value#" in line or "[value#" in line for line in aggregates), job.__name__
     assert plan.count("Relation [") == 1
+
+
+def test_trending_products(spark, model):
+    views = Counter((B.floor_s(v["arrival_ts"], 3600), v["products"]) for v in model["views"] if v["products"] is not None)
+    exp = []
+    for hour in {h for h, _ in views}:
+        rise = [(views[hour, p] - views[hour - 3600, p], p) for p in {p for h, p in views if h in (hour, hour - 3600)}]
+        rise.sort(key=lambda x: (-x[0], x[1].encode()))
+        exp.extend((hour, i + 1, p, views[hour, p], views[hour - 3600, p], d) for i, (d, p) in enumerate(rise[:10]))
+    got = [(int(r.hour_start.timestamp()), *r[1:]) for r in reports.trending_products_hourly(spark, ODD).collect()]
+    assert B.bag(got) == B.bag(exp)
+
+
+def test_sampled_estimate_is_near_the_count(spark, model):
+    part = 0.3
+    true = Counter(v["genreId"] for v in model["views"])
+    got = {r.genreId: r.views_est for r in reports.sampled_genre_view_estimate(spark, ODD, part, seed=5).collect()}
+    assert set(got) <= set(true)
+    true["all"], got["all"] = sum(true.values()), sum(got.values())
+    for genre, n in true.items():
+        assert abs(got.get(genre, 0) - n) <= 5 * math.sqrt(n * (1 - part) / part) + 1 / part
+
+
+def test_archived_views_per_day(spark):
+    writes, rejects = defaultdict(list), []
+    for r in B.rows(ODD, "event_archive"):
+        try:
+            line = json.loads(r["line"] or "")
+        except ValueError:
+            line = None
+        if isinstance(line, dict):
+            writes[tuple(line.get(c) for c in ARCHIVE_IDENTITY)].append((line.get("serverTimestamp"), r["dt"]))
+        else:
+            rejects.append((r["dt"], r["line"]))
+    visitors = defaultdict(list)
+    for view, times in writes.items():
+        view = dict(zip(ARCHIVE_IDENTITY, view))
+        first = min((t for t in times if t[0] is not None), default=(None, None))[1]
+        visitors[first, view["products"]].append(view["visitorId"])
+    exp = [(day, p, len(v), len(set(v) - {None})) for (day, p), v in visitors.items()]
+    assert B.bag(history.archive_daily_product_views(spark, ODD).collect()) == B.bag(exp)
+    assert B.bag(history.archive_rejected_lines(spark, ODD).collect()) == B.bag(rejects)
+
+
+def test_visitor_retention(spark):
+    days = defaultdict(set)
+    for r in B.rows(ODD, "tracking_envelopes"):
+        visitor = dict(r["context"] or {}).get("visitorId")
+        if visitor is not None and r["arrival_ts"] is not None:
+            days[visitor].add(_day(r["arrival_ts"]))
+    size = Counter(min(d) for d in days.values())
+    back = Counter((min(d), (day - min(d)).days) for d in days.values() for day in d)
+    exp = [(first, offset, n, size[first]) for (first, offset), n in back.items()]
+    assert B.bag(history.visitor_retention_daily(spark, ODD).collect()) == B.bag(exp)

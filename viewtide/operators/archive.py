@@ -7,10 +7,8 @@ write, so one view appears in many lines that differ only in
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.functions.text import looks_like_object
 from viewtide.schemas import ARCHIVE_IDENTITY, ARCHIVED_EVENT, CORRUPT_FIELD
@@ -38,23 +36,6 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines).where(~F.col("ok")).select("dt", "line")
 
 
-def _summary(writes: Column) -> list[Column]:
-    ts = F.transform(writes, lambda x: x["ts"])
-    first = F.array_min(writes)
-    return [
-        F.size(F.array_distinct(ts)).cast("long").alias("copies"),
-        F.timestamp_millis(first["ts"]).alias("first_write"),
-        F.timestamp_millis(F.array_max(ts)).alias("last_write"),
-        first["dt"].alias("first_dt"),
-    ]
-
-
-def view_writes(parsed: DataFrame) -> DataFrame:
-    """Per identity, the distinct (write time, folder) pairs of its lines."""
-    entry = F.when(F.col("serverTimestamp").isNotNull(), F.struct(F.col("serverTimestamp").alias("ts"), "dt"))
-    return parsed.groupBy(*ARCHIVE_IDENTITY).agg(F.array_sort(F.collect_set(entry)).alias("writes"))
-
-
 def distinct_views(parsed: DataFrame) -> DataFrame:
     """One row per archived view with copies, first and last write and the
     folder of its first write.  Aggregates combine map-side."""
@@ -74,31 +55,18 @@ def daily_views(views: DataFrame) -> DataFrame:
     )
 
 
-def _same_identity(a: DataFrame, b: DataFrame) -> Column:
-    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in ARCHIVE_IDENTITY])
-
-
 class ArchiveHistory:
     """A history table of distinct archived views, merged folder by folder.
 
-    Each identity keeps the set of its distinct (write time, folder) pairs,
-    so merging is a set union: re-merging a folder, or merging folders in
-    another order, gives the same table.  Every merge writes a new version
-    under ``root``; ``table()`` reads the latest one.
+    A merge adds the folder's distinct lines under ``root``, so it costs as
+    much as the folder, however long the history is.  ``table()`` brings the
+    lines of each view together.  Lines form sets, so merging a folder again, or
+    merging folders in another order, gives the same table.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or run_folder(spark, "archive_history")
-        self.version = 0
-
-    def _path(self, version: int) -> str:
-        return f"{self.root}/v={version:06d}"
-
-    def writes(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(self._path(self.version))
 
     def merge(self, folder_lines: DataFrame) -> "ArchiveHistory":
         """Upsert the parseable lines of one folder (or several).  Lines that
@@ -107,22 +75,7 @@ class ArchiveHistory:
         rejected_lines(folder_lines).write.mode("overwrite").partitionBy("dt").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(f"{self.root}/rejects")
-        incoming = view_writes(parsed_lines(folder_lines))
-        current = self.writes()
-        if current is None:
-            merged = incoming
-        else:
-            cur = current.alias("h")
-            inc = incoming.alias("i")
-            joined = cur.join(inc, _same_identity(cur, inc), "full_outer")
-            merged = joined.select(
-                *[F.coalesce(F.col(f"h.{c}"), F.col(f"i.{c}")).alias(c) for c in ARCHIVE_IDENTITY],
-                F.array_sort(
-                    F.array_union(F.coalesce(F.col("h.writes"), F.array()), F.coalesce(F.col("i.writes"), F.array()))
-                ).alias("writes"),
-            )
-        self.version += 1
-        merged.write.mode("errorifexists").parquet(self._path(self.version))
+        parsed_lines(folder_lines).distinct().write.mode("append").parquet(f"{self.root}/writes")
         return self
 
     def rejects(self) -> DataFrame:
@@ -134,7 +87,5 @@ class ArchiveHistory:
             return self.spark.createDataFrame([], schema).select("dt", "line")
 
     def table(self) -> DataFrame:
-        writes = self.writes()
-        if writes is None:
-            raise ValueError("nothing merged yet")
-        return writes.select(*ARCHIVE_IDENTITY, *_summary(F.col("writes")))
+        """One row per view merged so far, as ``distinct_views`` gives it."""
+        return distinct_views(self.spark.read.parquet(f"{self.root}/writes"))

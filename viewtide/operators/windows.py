@@ -101,28 +101,42 @@ def levels(points: DataFrame, keys: list[str]) -> DataFrame:
     return keyed_levels(points, keys) if keys else keyless_levels(points)
 
 
-def expand_ticks(levels_df: DataFrame, keys: list[str], out: str = "cnt", slide_s: int = SLIDE_S) -> DataFrame:
-    """One row per tick of every segment with a non-zero level."""
+def expand_ticks(levels_df: DataFrame, keys: list[str], out: str = "cnt", slide_s: int = SLIDE_S,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per tick of every segment with a non-zero level; ``carry``
+    names further columns to keep."""
     ticks = F.sequence(F.col("t"), F.col("next_t") - F.lit(slide_s), F.lit(slide_s))
     return (
         levels_df.where(F.col("level") > 0)
-        .select(F.explode(ticks).alias("_tick"), *keys, F.col("level").cast("long").alias(out))
-        .select(F.timestamp_seconds("_tick").alias("window_end"), *keys, out)
+        .select(F.explode(ticks).alias("_tick"), *keys, F.col("level").cast("long").alias(out), *carry)
+        .select(F.timestamp_seconds("_tick").alias("window_end"), *keys, out, *carry)
     )
 
 
-def sliding_counts(panes: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
-                   out: str = "cnt") -> DataFrame:
-    """``window_end, *keys, cnt`` for every tick whose window holds a row of the key.
+def sliding_levels(panes: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """``*keys, t, next_t, level``: the segments in which a key's window count is constant and not zero.
 
     The panes (already combined map-side) are hash-partitioned by the keys
     once; the change-point aggregation and the per-key sweep both reuse that
-    partitioning, so no further shuffle runs.
+    partitioning, so no further shuffle runs.  Join other tables to these
+    segments, before ``expand_ticks`` turns each into up to 360 rows.
     """
     if keys:
         panes = panes.repartition(*keys)
     pts = change_points(panes, keys, length_s, slide_s)
-    return expand_ticks(levels(pts, keys), keys, out, slide_s)
+    return levels(pts, keys).where(F.col("level") > 0).select(*keys, "t", "next_t", "level")
+
+
+def between_ticks(levels_df: DataFrame, after_s: int, upto_s: int, slide_s: int = SLIDE_S) -> DataFrame:
+    """The parts of segments whose ticks ``T`` have ``after_s < T <= upto_s``."""
+    start, end = F.greatest("t", F.lit(after_s + slide_s)), F.least("next_t", F.lit(upto_s + slide_s))
+    return levels_df.withColumns({"t": start, "next_t": end}).where(F.col("t") < F.col("next_t"))
+
+
+def sliding_counts(panes: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
+                   out: str = "cnt") -> DataFrame:
+    """``window_end, *keys, cnt`` for every tick whose window holds a row of the key."""
+    return expand_ticks(sliding_levels(panes, keys, length_s, slide_s), keys, out, slide_s)
 
 
 def sliding_view_counts(views: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S) -> DataFrame:

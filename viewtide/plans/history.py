@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from viewtide.functions.flags import is_view
 from viewtide.operators import archive, backfill, stats, windows
 from viewtide.plans import inputs
+from viewtide.plans.ticks import joined_levels
 from viewtide.schemas import STAT_KEYS
 
 
@@ -65,5 +66,5 @@ def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_trailing_hour_product_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing-hour located counts rebuilt from the replay dumps."""
-    counts = windows.sliding_view_counts(_backfill_views(spark, data_dir), STAT_KEYS)
-    return stats.located(stats.join_locations(counts, inputs.locations(spark, data_dir)))
+    joined = joined_levels(_backfill_views(spark, data_dir), inputs.locations(spark, data_dir))
+    return windows.expand_ticks(stats.located(joined), STAT_KEYS, carry=("location",))

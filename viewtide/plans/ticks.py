@@ -72,19 +72,22 @@ def trailing_hour_snapshot(spark: SparkSession, data_dir: str, tick=SNAPSHOT_TIC
     return stats.located(stats.join_locations(counts, inputs.locations(spark, data_dir)))
 
 
-def _joined_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = sliding_view_counts(spark, data_dir)
-    return stats.join_locations(counts, inputs.locations(spark, data_dir))
+def joined_levels(views: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each product's segments of constant count with its locations, joined before they become ticks."""
+    panes = windows.pane_counts(views, STAT_KEYS)
+    return stats.join_locations(windows.sliding_levels(panes, STAT_KEYS), locations)
 
 
 def trailing_hour_product_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's located product counts of the trailing hour."""
-    return stats.located(_joined_per_tick(spark, data_dir))
+    joined = joined_levels(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), inputs.locations(spark, data_dir))
+    return windows.expand_ticks(stats.located(joined), STAT_KEYS, carry=("location",))
 
 
 def unlocated_products_per_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick's count rows skipped for lack of a location."""
-    return stats.unlocated(_joined_per_tick(spark, data_dir))
+    joined = joined_levels(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), inputs.locations(spark, data_dir))
+    return windows.expand_ticks(stats.unlocated(joined), STAT_KEYS, carry=("location",))
 
 
 def trailing_hour_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:

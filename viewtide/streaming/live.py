@@ -206,18 +206,17 @@ class TrailingHourJob:
         if upto_s <= after_s and panes is None:
             return
         panes = panes if panes is not None else self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
-        counts = windows.sliding_counts(panes, self.keys, self.length_s, self.slide_s).where(
-            (F.col("window_end") > F.timestamp_seconds(F.lit(after_s)))
-            & (F.col("window_end") <= F.timestamp_seconds(F.lit(upto_s)))
-        )
+        levels = windows.between_ticks(windows.sliding_levels(panes, self.keys, self.length_s, self.slide_s), after_s, upto_s, self.slide_s)
         if self.locations is None:
+            counts = windows.expand_ticks(levels, self.keys, slide_s=self.slide_s)
             counts.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
             return
-        joined = stats.join_locations(counts, self.locations(spark)).persist()
-        located = stats.located(joined)
+        joined = stats.join_locations(levels, self.locations(spark)).persist()
+        located = windows.expand_ticks(stats.located(joined), self.keys, slide_s=self.slide_s, carry=("location",))
         located.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
         if self.write_rejects:
-            stats.unlocated(joined).write.mode("overwrite").parquet(f"{self.out}/rejects/batch_id={batch_id}")
+            rejects = windows.expand_ticks(stats.unlocated(joined), self.keys, slide_s=self.slide_s, carry=("location",))
+            rejects.write.mode("overwrite").parquet(f"{self.out}/rejects/batch_id={batch_id}")
         if self.write_messages or self.kafka or self.console_rows:
             msgs = stats.messages(spark.read.parquet(f"{self.out}/published/batch_id={batch_id}"), carry=["window_end"])
             if self.write_messages:
@@ -232,13 +231,13 @@ class TrailingHourJob:
 
     def _report(self, spark: SparkSession, joined: DataFrame, batch_id: int, after_s: int, upto_s: int) -> None:
         """Per tick: views in the window, rows sent and rows skipped."""
-        per_key = joined.groupBy("window_end", *self.keys).agg(
-            F.first("cnt").alias("cnt"),
+        per_key = joined.groupBy(*self.keys, "t", "next_t").agg(
+            F.first("level").alias("level"),
             F.count(F.when(stats.usable_location(), F.lit(1))).alias("sent"),
             F.count(F.when(~F.coalesce(stats.usable_location(), F.lit(False)), F.lit(1))).alias("skipped"),
         )
-        per_tick = per_key.groupBy("window_end").agg(
-            F.sum("cnt").alias("views"), F.sum("sent").alias("sent"), F.sum("skipped").alias("skipped")
+        per_tick = windows.expand_ticks(per_key, [], "views", self.slide_s, ("sent", "skipped")).groupBy("window_end").agg(
+            *[F.sum(c).alias(c) for c in ("views", "sent", "skipped")]
         )
         ticks = spark.range(after_s + self.slide_s, upto_s + self.slide_s, self.slide_s).select(
             F.timestamp_seconds("id").alias("window_end")
