@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtide.llm.word_encoding import WordEncoder
+from viewtide.session import materialize
 
 #: Lengths per block of the two-level running sums.
-BLOCK = 4096
+BLOCK = 256
 
 
 def length_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -47,7 +48,8 @@ def length_histogram(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     An empty table gives no rows.  Running sums are taken within blocks of
     lengths and over the blocks' totals, so no task sees every length.
     """
-    rows = length_counts(documents, tokenizer_file).select(
+    # Written once: both levels of the running sums read the counts.
+    rows = materialize(length_counts(documents, tokenizer_file), "token-lengths").select(
         "length", "documents", (F.col("length") * F.col("documents")).alias("tokens"),
         F.floor(F.col("length") / BLOCK).alias("block"),
     )
