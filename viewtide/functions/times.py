@@ -2,8 +2,7 @@
 
 from pyspark.sql import Column, functions as F
 
-ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
-ISO_INSTANT_NO_FRACTION = "yyyy-MM-dd'T'HH:mm:ssX"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z\z"
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -32,14 +31,10 @@ def utc_day_folder(ts: Column) -> Column:
 
 def parse_epoch_ms_or_iso(text: Column) -> Column:
     """Epoch milliseconds from all-digit text or from an ISO-8601 UTC instant
-    ending in ``Z`` (with or without milliseconds).
+    ending in ``Z``; digits finer than a millisecond are cut off.
 
     Anything else (empty, null, junk) gives null.
     """
-    iso = F.coalesce(
-        F.try_to_timestamp(text, F.lit(ISO_INSTANT)),
-        F.try_to_timestamp(text, F.lit(ISO_INSTANT_NO_FRACTION)),
-    )
-    return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("long")).when(
-        text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9:.]+Z$"), F.unix_millis(iso)
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("long")).when(
+        text.rlike(ISO_INSTANT), F.unix_millis(text.try_cast("timestamp"))
     )

@@ -57,9 +57,9 @@ def partition_offset_ranges(raw_records: DataFrame) -> DataFrame:
     )
 
 
-def late_records(records: DataFrame, min_lateness_ms: int = 60_000, chunk: int = OFFSET_CHUNK) -> DataFrame:
-    """Records created at least ``min_lateness_ms`` before the latest record
-    appended ahead of them in their partition.
+def with_latest_ahead(records: DataFrame, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """``topic, partition, offset, timestamp, ahead_ts``: the latest create time
+    among the records appended before each record of its partition.
 
     The running maximum runs in offset chunks: a small prefix maximum over
     chunk maxima gives each chunk its starting value, so a partition that
@@ -74,11 +74,12 @@ def late_records(records: DataFrame, min_lateness_ms: int = 60_000, chunk: int =
     )
     w = Window.partitionBy(*part, "chunk").orderBy("offset")
     ahead_in_chunk = F.max("timestamp").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    out = (
-        rows.join(chunks, part + ["chunk"])
-        .withColumn("ahead_ts", F.greatest(ahead_in_chunk, F.col("before_chunk")))
-        .withColumn("lateness_ms", F.unix_millis("ahead_ts") - F.unix_millis("timestamp"))
-    )
-    return out.where(F.col("lateness_ms") >= min_lateness_ms).select(
-        *part, "offset", "timestamp", "ahead_ts", "lateness_ms"
-    )
+    ahead = F.greatest(ahead_in_chunk, F.col("before_chunk"))
+    return rows.join(chunks, part + ["chunk"]).select(*part, "offset", "timestamp", ahead.alias("ahead_ts"))
+
+
+def late_records(records: DataFrame, min_lateness_ms: int = 60_000, chunk: int = OFFSET_CHUNK) -> DataFrame:
+    """Records created at least ``min_lateness_ms`` before the latest record
+    appended ahead of them in their partition."""
+    lateness = F.unix_millis("ahead_ts") - F.unix_millis("timestamp")
+    return with_latest_ahead(records, chunk).withColumn("lateness_ms", lateness).where(F.col("lateness_ms") >= min_lateness_ms)

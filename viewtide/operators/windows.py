@@ -211,3 +211,30 @@ def in_window(rows: DataFrame, end_ts, length_s: int = LENGTH_S, ts: str = "time
     """Rows whose ``ts`` lies in ``[end - length, end)``; pushed to the scan."""
     end = F.lit(end_ts).cast("timestamp")
     return rows.where((F.col(ts) >= end - F.expr(f"INTERVAL {length_s} SECONDS")) & (F.col(ts) < end))
+
+
+def late_tick_corrections(views: DataFrame, keys: list[str], length_s: int = LENGTH_S, slide_s: int = SLIDE_S) -> DataFrame:
+    """Ticks whose count was too low when sent: ``window_end, *keys, cnt_sent, cnt_final``.
+
+    ``known_ts`` says when a view could first be counted.  A view is missing
+    from the ticks of its hour that are not after that time, so it adds a second
+    pair of change points, which the same sweep turns into the missing count.
+    """
+    panes = views.groupBy(
+        epoch_s(floor_to(F.col("arrival_ts"), slide_s)).alias("pane"), epoch_s(floor_to(F.col("known_ts"), slide_s)).alias("known"), *keys
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+    enters, leaves = F.col("pane") + slide_s, F.col("pane") + slide_s + length_s
+    point = lambda t, views, missing: F.struct(t.alias("t"), views.alias("d"), missing.alias("m"))
+    none = F.lit(0).cast("long")
+    # A view known in time enters and leaves the missing count at one tick: no change.
+    points = F.array(point(enters, F.col("cnt"), F.col("cnt")), point(F.least(F.col("known") + slide_s, leaves), none, -F.col("cnt")),
+                     point(leaves, -F.col("cnt"), none))
+    changes = (
+        panes.repartition(*keys).select(*keys, F.explode(points).alias("x")).groupBy(*keys, F.col("x.t").alias("t"))
+        .agg(F.sum("x.d").alias("d"), F.sum("x.m").alias("m"))
+    )
+    missing = F.sum("m").over(Window.partitionBy(*keys).orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+    segments = keyed_levels(changes, keys).withColumn("missing", missing).where(F.col("missing") > 0)
+    return expand_ticks(segments, keys, "cnt_final", slide_s, ("missing",)).select(
+        "window_end", *keys, (F.col("cnt_final") - F.col("missing")).alias("cnt_sent"), "cnt_final"
+    )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from viewtide.operators import graphs, models, pairs, reports, sessions, sketches, stats
+from viewtide.operators import graphs, models, pairs, reports, sessions, sketches, stats, visits
 from viewtide.operators.decode import decode_records
+from viewtide.operators.events import ingest, product_views
 from viewtide.plans import inputs
-from viewtide.schemas import STAT_KEYS
+from viewtide.schemas import GENRE_KEYS, STAT_KEYS
 
 
 def _daily_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +122,19 @@ def visitor_genre_segments(spark: SparkSession, data_dir: str, k: int = 6) -> Da
 def product_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next day's hourly views per product from its hour-of-day profile."""
     return models.hourly_forecast(inputs.views(spark, data_dir, ["arrival_ts", "products"]))
+
+
+def genre_view_counts_daily_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's views per genre and sending account (web, app, kiosk, partner)."""
+    views = inputs.views(spark, data_dir, ["arrival_ts", *GENRE_KEYS], extra=["account"])
+    return stats.genre_view_counts(reports.with_day(views), extra_keys=["day", "account"])
+
+
+def product_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the visits that viewed a product then put it into the cart."""
+    return visits.cart_conversion(ingest(inputs.raw_records(spark, data_dir), ["name"]))
+
+
+def product_view_repeat_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time between repeated views of a product inside a visit, per visitor and product."""
+    return visits.view_repeat_gaps(product_views(ingest(inputs.raw_records(spark, data_dir), ["event_ts_text"])))

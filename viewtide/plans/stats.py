@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtide.operators import stats
+from viewtide.operators import placements, stats
 from viewtide.plans import inputs
 from viewtide.sources import locations as loc
 
@@ -24,6 +24,11 @@ def duplicate_product_locations(spark: SparkSession, data_dir: str) -> DataFrame
     return loc.duplicate_locations(inputs.locations(spark, data_dir))
 
 
+def product_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each product was stocked, from when until when, from all loads of the location file."""
+    return placements.location_history(loc.read_location_loads(spark, data_dir))
+
+
 def product_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per genre id, genre and product."""
     return stats.product_view_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))

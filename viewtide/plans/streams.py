@@ -6,10 +6,13 @@ under the shared checkpoint root and returns what the sink holds.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtide.plans import inputs
 from viewtide.session import run_folder
+from viewtide.sources.records import from_time, read_records, record_table_stream
 from viewtide.sources.tables import table_stream_source
 from viewtide.streaming import archive, event_time, live, sessions
 from viewtide.streaming.records import replay_records
@@ -41,6 +44,23 @@ def trailing_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_replay(spark, data_dir).published(spark)
 
 
+#: When the new consumer of ``trailing_hour_new_consumer`` starts.
+CONSUMER_START = datetime(2026, 6, 2, tzinfo=timezone.utc)
+
+
+def trailing_hour_new_consumer(spark: SparkSession, data_dir: str, start: datetime = CONSUMER_START,
+                               root: str | None = None) -> DataFrame:
+    """The located rows of a live job that starts as a new consumer at ``start``.
+
+    Its trailing hour fills from empty, and ticks go on until the last views
+    leave the window.
+    """
+    stream = from_time(record_table_stream(spark, data_dir), read_records(spark, data_dir), start)
+    job = live.TrailingHourJob(root or run_folder(spark, "new_consumer"), _locations(data_dir), messages=False, reports=False,
+                               rejects=False)
+    return live.run_replay(stream, job, start).published(spark)
+
+
 def trailing_hour_genre_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tick genre counts published by the live job without a location join."""
     return live_replay(spark, data_dir, keys=["genreId", "genre"], with_locations=False).published(spark)
@@ -71,7 +91,6 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_visitors_trailing_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct product viewers per tick, published by the streaming job."""
-    from viewtide.sources.records import record_table_stream
     from viewtide.streaming.live_metrics import DistinctVisitorsJob, replay_job
 
     job = DistinctVisitorsJob(run_folder(spark, "distinct_visitors"))
@@ -80,7 +99,6 @@ def approx_distinct_visitors_trailing_hour(spark: SparkSession, data_dir: str) -
 
 def product_view_spikes(spark: SparkSession, data_dir: str, min_views: int = 50, factor: float = 3.0) -> DataFrame:
     """Spike alerts the streaming job published once per closed slot."""
-    from viewtide.sources.records import record_table_stream
     from viewtide.streaming.live_metrics import SpikeAlertJob, replay_job
 
     job = SpikeAlertJob(run_folder(spark, "view_spikes"), min_views, factor)

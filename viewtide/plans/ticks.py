@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.functions.messages import flat_event_json
 from viewtide.functions.times import utc_day_folder
-from viewtide.operators import stats, windows
+from viewtide.operators import monitoring, placements, stats, windows
 from viewtide.operators.events import distinct_events, ingest, product_views
 from viewtide.operators.joins import bounded_broadcast
 from viewtide.plans import inputs
 from viewtide.schemas import GENRE_KEYS, STAT_KEYS
+from viewtide.sources.locations import read_location_loads
 from viewtide.sources.records import read_records
 
 SNAPSHOT_TICK = "2026-06-02 12:00:00"
@@ -206,3 +207,17 @@ def product_view_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     from viewtide.operators.alerts import view_spikes
 
     return view_spikes(inputs.views(spark, data_dir, ["arrival_ts", "products"]))
+
+
+def late_view_tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing-hour counts that were too low when sent, because records were appended late."""
+    appended = inputs.raw_records(spark, data_dir).select("topic", "partition", "offset", "timestamp").distinct()
+    late = monitoring.with_latest_ahead(appended).where(F.col("ahead_ts") > F.col("timestamp")).drop("timestamp")
+    views = inputs.views(spark, data_dir, inputs.COUNT_COLUMNS).join(late, ["topic", "partition", "offset"], "left")
+    return windows.late_tick_corrections(views.withColumn("known_ts", F.coalesce("ahead_ts", "arrival_ts")), STAT_KEYS)
+
+
+def trailing_hour_past_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tick's located product counts, by the location file in force at that tick."""
+    panes = windows.pane_counts(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS), STAT_KEYS)
+    return placements.located_at_the_time(windows.sliding_levels(panes, STAT_KEYS), read_location_loads(spark, data_dir))

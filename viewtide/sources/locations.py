@@ -25,17 +25,23 @@ def read_location_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("line", fields_without_trailing_empties(F.col("line")).alias("fields"))
+def read_location_loads(spark: SparkSession, data_dir: str, table: str = "location_file_loads") -> DataFrame:
+    """Every load of the location file: its lines with ``loaded_at``."""
+    return read_table(spark, data_dir, table).select("loaded_at", "line")
 
 
-def locations_from_lines(lines: DataFrame) -> DataFrame:
+def _split(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    return lines.select(*(keep or []), "line", fields_without_trailing_empties(F.col("line")).alias("fields"))
+
+
+def locations_from_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``product, location`` rows from location lines; repeated lines give
-    repeated rows and a product may have several rows."""
+    repeated rows and a product may have several rows.  ``keep`` names further
+    columns to carry."""
     return (
-        _split(lines)
+        _split(lines, keep)
         .where(F.size("fields") >= 2)
-        .select(F.get("fields", 0).alias("product"), F.get("fields", 1).alias("location"))
+        .select(*(keep or []), F.get("fields", 0).alias("product"), F.get("fields", 1).alias("location"))
     )
 
 

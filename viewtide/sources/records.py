@@ -6,6 +6,8 @@ read from Parquet files, in batch or as a file stream.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.schemas import RECORD
@@ -38,20 +40,39 @@ def record_table_stream(spark: SparkSession, data_dir: str, table: str = "tracki
     return read_record_files_stream(spark, folder, max_files_per_trigger, file_filter)
 
 
-def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
+def from_time(records: DataFrame, appended: DataFrame, start: datetime) -> DataFrame:
+    """``records`` (batch or stream) from the first one created at ``start`` or later in each partition.
+
+    All records behind that offset are read, whatever their create time; a
+    partition without such a record isn't.  ``appended`` holds the topic so far,
+    in batch form; it gives one offset per partition.
+    """
+    first = appended.where(F.col("timestamp") >= F.lit(start)).groupBy("topic", "partition").agg(F.min("offset").alias("first_offset"))
+    return records.join(F.broadcast(first), ["topic", "partition"]).where("offset >= first_offset").select(*records.columns)
+
+
+def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str | datetime = "latest",
                   consumer_group: str | None = None, max_offsets_per_trigger: int | None = None) -> dict:
     """Options of a Kafka subscription to the tracking topic.
 
     ``starting_offsets`` is ``"latest"`` for a new live consumer and
-    ``"earliest"`` for a replay.  Offsets are tracked in the query's
-    checkpoint, so a restart resumes after the last committed batch.
+    ``"earliest"`` for a replay; a time (with its zone) starts each partition
+    at its first record created then or later.  Offsets are tracked in the
+    query's checkpoint, so a restart resumes after the last committed batch,
+    whatever the starting position.
     """
-    if starting_offsets not in ("earliest", "latest"):
-        raise ValueError("starting_offsets must be 'earliest' or 'latest'")
+    if isinstance(starting_offsets, datetime):
+        if starting_offsets.tzinfo is None:
+            raise ValueError("a starting time needs a time zone")
+        start = {"startingTimestamp": str(int(starting_offsets.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"}
+    elif starting_offsets in ("earliest", "latest"):
+        start = {"startingOffsets": starting_offsets}
+    else:
+        raise ValueError("starting_offsets must be 'earliest', 'latest' or a time")
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": starting_offsets,
+        **start,
         "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
@@ -62,7 +83,7 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "l
     return opts
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest",
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str | datetime = "latest",
                       consumer_group: str | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the tracking topic.  Needs the spark-sql-kafka package."""
     opts = kafka_options(bootstrap_servers, topic, starting_offsets, consumer_group, max_offsets_per_trigger)

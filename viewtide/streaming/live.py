@@ -29,6 +29,7 @@ from __future__ import annotations
 import argparse
 import uuid
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -193,12 +194,14 @@ class TrailingHourJob:
         views = self.views(batch)
         return views.select(*[c for c in self.identity if c in views.columns], "arrival_ts", *self.keys)
 
-    def publish_all(self, spark: SparkSession, views: DataFrame) -> None:
-        """Publish every tick whose window holds one of ``views``, in a new folder."""
+    def publish_all(self, spark: SparkSession, views: DataFrame, after: datetime | None = None) -> None:
+        """Publish every tick (later than ``after``) whose window holds one of ``views``, in a new folder."""
         panes = materialize(self.pane_rows(views), "replayed-panes")
         span = panes.agg(F.min(F.unix_seconds("pane_start")), F.max(F.unix_seconds("pane_start"))).first()
         self.out = f"{self.root}/replayed/{uuid.uuid4().hex}"
         first, last = (0, -self.length_s) if span[0] is None else span
+        if after is not None:
+            first = max(first, int(after.timestamp()) // self.slide_s * self.slide_s)
         self.publish(spark, 0, first, last + self.length_s, panes)
 
     def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int, panes: DataFrame | None = None) -> None:
@@ -312,24 +315,29 @@ def replay_envelopes(spark: SparkSession, envelopes_path: str, locations: Callab
     return run_replay(envelope_files_stream(spark, envelopes_path, max_files_per_trigger, file_filter), job)
 
 
-def run_replay(stream: DataFrame, job: TrailingHourJob) -> TrailingHourJob:
-    """Store the views of all of ``stream``, then publish their ticks."""
+def run_replay(stream: DataFrame, job: TrailingHourJob, after: datetime | None = None) -> TrailingHourJob:
+    """Store the views of all of ``stream``, then publish their ticks (those later than ``after``)."""
     if job.keep_quarantine:
         def rows(batch: DataFrame) -> DataFrame:
             quarantine(batch).write.mode("append").parquet(f"{job.root}/quarantine")
             return job.view_rows(batch)
     else:
         rows = job.view_rows
-    job.publish_all(stream.sparkSession, stored_rows(stream, job.root, rows))
+    job.publish_all(stream.sparkSession, stored_rows(stream, job.root, rows), after)
     return job
 
 
+def starting_position(text: str) -> str | datetime:
+    return text if text in ("earliest", "latest") else datetime.fromisoformat(text)
+
+
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(description="Trailing-hour product view counts, every tick, joined to locations.")
     p.add_argument("--bootstrap-servers", required=True)
     p.add_argument("--topic", required=True)
     p.add_argument("--consumer-group")
-    p.add_argument("--starting-offsets", default="latest", choices=["earliest", "latest"])
+    p.add_argument("--starting-offsets", default="latest", type=starting_position,
+                   help="where a new consumer starts: earliest, latest or an ISO time with its zone")
     p.add_argument("--output-topic", required=True)
     p.add_argument("--locations", required=True, help="product,location text file")
     p.add_argument("--root", required=True, help="shared folder for state and outputs")
