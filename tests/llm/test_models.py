@@ -8,7 +8,7 @@ import pytest
 
 from viewtide.llm import queries
 from viewtide.llm.language_id import identify, learn_filters
-from viewtide.llm.vector_neighbours import vector_groups
+from viewtide.llm.vector_neighbours import neighbour_pairs, vector_groups
 from viewtide.llm.web_archives import frames, read_archives, read_record, record_bytes, write_archives
 from viewtide.sources.tables import read_table
 
@@ -55,6 +55,20 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(got[len(rows) + i].n_links == 0 and got[len(rows) + i].kept for i in range(len(odd)))
 
 
+def test_rare_pairs_are_found_with_the_bits_of_large_tables(spark):
+    random = np.random.default_rng(3)
+    a, b = random.standard_normal((2, 1500, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    # Only the first 60 have a partner, at cosine 0.901.
+    rows = np.concatenate([a, 0.901 * a[:60] + np.sqrt(1 - 0.901**2) * b[:60]])
+    angle = float(np.arccos(0.9))
+    vectors = spark.createDataFrame([(i, v.tolist(), angle / 2) for i, v in enumerate(rows)], "id long, vector array<double>, reach double")
+    found = {(r.src, r.dst) for r in neighbour_pairs(vectors, 17, angle).collect()}
+    assert len(found & {(i, 1500 + i) for i in range(60)}) >= 57
+
+
 def test_vector_groups_of_no_rows(spark):
     assert vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 

@@ -2,7 +2,9 @@
 
 Vectors start with neighbours from random projections.  Then neighbours of
 neighbours are compared again and again, since they tend to be neighbours too,
-until no new link turns up and a recall audit is passed.
+until no new link turns up.  Two audits decide whether that is enough: a sample
+is compared with all vectors, and a search with new projections, which meets
+links wherever they are and however rare, must find hardly any unknown one.
 
 Dense groups are first reduced to classes.  All members of a class lie within
 half the linking angle of its leader, so any two of them are linked, however
@@ -25,7 +27,9 @@ from viewtide.session import materialize
 NEIGHBOURS = 6
 #: Vectors compared with each other at once.
 GROUP = 64
+#: Projection tables of a search at least, and the chance that two vectors at the linking angle meet in one.
 TABLES = 12
+MEETING = 0.95
 AUDITED = 200
 RECALL = 0.95
 #: Against rounding where angles are added.
@@ -48,16 +52,23 @@ def by_length(batches: Batches, column: str) -> Batches:
             yield batch.filter(pa.array(lengths == length))
 
 
-def projections(vectors: DataFrame, bits: int, seed: int) -> DataFrame:
-    """(bucket, id): TABLES buckets per vector, each from the signs of ``bits`` random projections."""
+def tables_for(bits: int, angle: float) -> int:
+    """Tables in which vectors at ``angle`` share a bucket of ``bits`` signs with chance MEETING, at least TABLES."""
+    together = (1 - angle / np.pi) ** bits
+    return max(TABLES, int(np.ceil(np.log(1 - MEETING) / np.log1p(-together))))
+
+
+def projections(vectors: DataFrame, bits: int, seed: int, angle: float) -> DataFrame:
+    """(bucket, id): a bucket per vector and table, each from the signs of ``bits`` random projections."""
+    tables = tables_for(bits, angle)
 
     def project(batches: Batches) -> Batches:
         for batch in by_length(batches, "vector"):
             rows = matrix(batch.column("vector"))
-            planes = np.random.default_rng([seed, rows.shape[1]]).standard_normal((rows.shape[1], TABLES * bits))
-            signs = (rows @ planes > 0).reshape(len(rows), TABLES, bits)
-            bucket = signs @ (1 << np.arange(bits)) + (np.arange(TABLES) << bits) + (rows.shape[1] << 40)
-            yield pa.record_batch([pa.array(bucket.ravel()), pa.array(np.repeat(batch.column("id").to_numpy(), TABLES))],
+            planes = np.random.default_rng([seed, rows.shape[1]]).standard_normal((rows.shape[1], tables * bits))
+            signs = (rows @ planes > 0).reshape(len(rows), tables, bits)
+            bucket = signs @ (1 << np.arange(bits)) + (np.arange(tables) << bits) + (rows.shape[1] << 40)
+            yield pa.record_batch([pa.array(bucket.ravel()), pa.array(np.repeat(batch.column("id").to_numpy(), tables))],
                                   ["bucket", "id"])
 
     return vectors.mapInArrow(project, "bucket long, id long")
@@ -112,7 +123,7 @@ def compare_groups(members: DataFrame, vectors: DataFrame) -> DataFrame:
             src, dst, turn = (np.concatenate(x) for x in zip(*found, strict=True))
             yield pa.record_batch([pa.array(src.astype(np.int64)), pa.array(dst.astype(np.int64)), pa.array(turn)], ["src", "dst", "turn"])
 
-    rows = members.join(vectors, "id").repartition("center").sortWithinPartitions("center", F.xxhash64("id"))
+    rows = members.join(vectors, "id").repartition("center").sortWithinPartitions("center", F.xxhash64("center", "id"))
     return rows.select("center", "id", "vector", "reach").mapInArrow(compare, "src long, dst long, turn double")
 
 
@@ -141,17 +152,33 @@ def audit(vectors: DataFrame, pairs: DataFrame) -> float:
                     a, b = np.nonzero(turn <= query.column("reach").to_numpy()[:, None] + reach)
                     yield pa.record_batch([query.column("id").take(pa.array(a)), pa.array(ids[b])], ["src", "dst"])
 
-    true = vectors.mapInArrow(search, "src long, dst long").where("src != dst")
-    found = true.join(pairs.select("src", "dst", F.lit(1).alias("hit")), ["src", "dst"], "left").agg(
+    return known_share(vectors.mapInArrow(search, "src long, dst long").where("src != dst"), pairs)
+
+
+def known_share(links: DataFrame, pairs: DataFrame) -> float:
+    """Share of ``links`` (src, dst) that ``pairs`` has; 1 if there are none."""
+    found = links.join(pairs.select("src", "dst", F.lit(1).alias("hit")), ["src", "dst"], "left").agg(
         F.count(F.lit(1)).alias("all"), F.count("hit").alias("hits")).first()
     return found["hits"] / found["all"] if found["all"] else 1.0
 
 
-def neighbour_pairs(vectors: DataFrame, bits: int) -> DataFrame:
+def within_reach(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """(src, dst, turn), both ways and once each: the ``pairs`` whose angle is within their added reach."""
+    reach = vectors.select("id", "reach")
+    near = pairs.join(reach.toDF("src", "r1"), "src").join(reach.toDF("dst", "r2"), "dst").where("turn <= r1 + r2")
+    near = near.select("src", "dst", "turn")
+    return materialize(near.unionByName(near.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "turn"))
+                       .groupBy("src", "dst").agg(F.min("turn").alias("turn")), "neighbours")
+
+
+def neighbour_pairs(vectors: DataFrame, bits: int, angle: float) -> DataFrame:
     """(src, dst, turn), both ways: pairs of ``vectors`` (id, vector, reach) whose angle is within their added reach."""
-    graph, links, seed, recall = None, -1, 1, 0.0
-    while recall < RECALL:
-        start = compare_groups(projections(vectors.select("id", "vector"), bits, seed).withColumnRenamed("bucket", "center"), vectors)
+    def search(seed: int) -> DataFrame:
+        buckets = projections(vectors.select("id", "vector"), bits, seed, angle).withColumnRenamed("bucket", "center")
+        return materialize(compare_groups(buckets, vectors), "neighbours")
+
+    graph, links, seed, start = None, -1, 1, search(1)
+    while True:
         while True:
             pairs = start if graph is None else start.unionByName(graph)
             graph = materialize(shortlist(pairs, vectors), "neighbours")
@@ -161,13 +188,11 @@ def neighbour_pairs(vectors: DataFrame, bits: int) -> DataFrame:
             if links == before:
                 break
             start = compare_groups(both.select(F.col("src").alias("center"), F.col("dst").alias("id")).unionByName(own).distinct(), vectors)
-        reach = vectors.select("id", "reach")
-        within = graph.join(reach.toDF("src", "r1"), "src").join(reach.toDF("dst", "r2"), "dst").where("turn <= r1 + r2")
-        within = within.select("src", "dst", "turn")
-        within = materialize(within.unionByName(within.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "turn"))
-                             .groupBy("src", "dst").agg(F.min("turn").alias("turn")), "neighbours")
-        recall, seed = audit(vectors, within), seed + 1
-    return within
+        within, seed = within_reach(graph, vectors), seed + 1
+        start = search(seed)
+        fresh = within_reach(start, vectors)
+        if known_share(fresh, within) >= RECALL and audit(vectors, within) >= RECALL:
+            return materialize(within.unionByName(fresh).groupBy("src", "dst").agg(F.min("turn").alias("turn")), "neighbours")
 
 
 def linked_members(pairs: DataFrame, members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
@@ -209,12 +234,12 @@ def vector_groups(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     ).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")), "vectors")
     # About eight unrelated vectors share a bucket.
     bits = max(2, vectors.count().bit_length() - 3)
-    members = materialize(classes(vectors, materialize(projections(vectors, bits, 0), "vectors"), angle), "vector-classes")
+    members = materialize(classes(vectors, materialize(projections(vectors, bits, 0, angle / 2), "vectors"), angle), "vector-classes")
     sizes = members.groupBy("leader").agg(F.count(F.lit(1)).alias("size"), F.max("turn").alias("radius"))
     sizes = materialize(sizes, "vector-classes")
     leaders = vectors.join(sizes, F.col("id") == F.col("leader"))
     pairs = neighbour_pairs(
-        materialize(leaders.select("id", "vector", (F.col("radius") + angle / 2).alias("reach")), "vectors"), bits)
+        materialize(leaders.select("id", "vector", (F.col("radius") + angle / 2).alias("reach")), "vectors"), bits, angle)
 
     pairs = pairs.join(sizes.toDF("src", "src_size", "r1"), "src").join(sizes.toDF("dst", "dst_size", "r2"), "dst")
     single = (F.col("r1") == 0) & (F.col("r2") == 0)
