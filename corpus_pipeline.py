@@ -26,7 +26,12 @@ PLACES_TOGETHER = 64
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter."""
-    return identify(docs, learn_filters(docs)).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    filters = learn_filters(docs)
+    if filters.languages:
+        known = identify(docs, filters).where(F.col("lang_pred") != UNDETERMINED)
+    else:  # nothing tells languages apart, but texts can still lack a letter
+        known = docs.where(F.col("text").rlike(r"\p{L}"))
+    return known.select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,22 @@ def test_language_of_odd_texts(spark):
     assert [r.lang_pred == "und" for r in sorted(found)] == [True, True, True, False]
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    # Made-up languages: each uses letters in its own order.
+    random = np.random.default_rng(1)
+    words = [["".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(12)] for _ in range(70)]
+    rows = [(i, " ".join(random.permutation(words[i % 70])), f"l{i % 70}") for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify(docs, learn_filters(docs)).collect()
+    assert sum(r.lang == r.lang_pred for r in found) > 1380
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None)]], ids=["no rows", "no lang"])
+def test_nothing_to_learn_languages_from(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [(r.lang_pred, r.score) for r in identify(docs, learn_filters(docs)).collect()] == [("und", 0.0)] * len(rows)
+
+
 def test_held_out_toxicity(spark):
     rows = queries.document_toxicity(spark, DATA).join(read_table(spark, DATA, "labels"), "doc_id").where("held_out")
     found, true, predicted = rows.selectExpr("count_if(predicted = 1 and toxic = 1)", "count_if(toxic = 1)", "sum(predicted)").first()

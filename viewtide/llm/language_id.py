@@ -35,33 +35,36 @@ def _cells(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """``cells``: per cell a bit for every language (at most 64) in ``languages``."""
+    """``cells``: per 64 of the ``languages`` a row of words, with a bit for each of them in every cell."""
 
     languages: list[str]
     cells: np.ndarray
 
     @classmethod
     def build(cls, languages: list[str], codes: np.ndarray, language: np.ndarray) -> LanguageFilters:
-        cells = np.zeros(1 << CELL_BITS, np.uint64)
+        cells = np.zeros((-(-len(languages) // 64), 1 << CELL_BITS), np.uint64)
         for at in _cells(codes.astype(np.uint64)):
-            np.bitwise_or.at(cells, at, np.uint64(1) << language.astype(np.uint64))
+            np.bitwise_or.at(cells, (language // 64, at), np.uint64(1) << (language % 64).astype(np.uint64))
         return cls(languages, cells)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and score (share of n-grams the language covers) of binary ``texts``."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         found = np.zeros((len(self.languages), len(texts)))
         total = np.zeros(len(texts))
         for data, first, owner in runs(texts, letters_only=True):
             codes = grams(data, GRAM)
             a, b = _cells(codes)
-            known = self.cells[a] & self.cells[b]
             letters = codes != blank(GRAM)
             np.add.at(total, owner, np.add.reduceat(letters, first, dtype=np.int64))
             for i in range(len(self.languages)):
-                bits = (known >> np.uint64(i)).astype(np.uint8) & letters
+                if i % 64 == 0:
+                    known = self.cells[i // 64][a] & self.cells[i // 64][b]
+                bits = (known >> np.uint64(i % 64)).astype(np.uint8) & letters
                 np.add.at(found[i], owner, np.add.reduceat(bits, first, dtype=np.int64))
         # A gram that a language lacks still matches when both its cells are taken.
-        taken = np.array([np.mean(self.cells >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))])
+        taken = np.array([np.mean(self.cells[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(self.languages))])
         chance = (taken**2)[:, None]
         share = np.clip((found / np.maximum(total, 1) - chance) / (1 - np.minimum(chance, 0.999)), 0, 1)
         best = share.argmax(0)
@@ -79,16 +82,17 @@ def learn_filters(documents: DataFrame, sample_per_language: int = 5000) -> Lang
 
     N-grams are counted over about ``sample_per_language`` documents of each
     language, chosen by a hash of doc_id.  At most 1 / LEAST_RATE n-grams of a
-    language reach the filters.  Rows without lang are left out.
+    language reach the filters.  Rows without lang are left out; if no
+    others are there, the filters know no language.
     """
     known = documents.where(in_training(F.col("doc_id")) & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    if not 0 < len(languages) <= 64:
-        raise ValueError(f"the filters hold 1 to 64 languages, not {len(languages)}")
-    parts = F.create_map(*[F.lit(x) for name in languages for x in (name, sample_per_language / sizes[name])])
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.element_at(parts, F.col("lang")) * 1_000_003
-    index = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
+    if not languages:
+        return LanguageFilters.build([], np.empty(0, np.int64), np.empty(0, np.int64))
+    table = [(name, i, sample_per_language / sizes[name]) for i, name in enumerate(languages)]
+    parts = documents.sparkSession.createDataFrame(table, "lang string, language int, part double")
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < F.col("part") * 1_000_003
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,12 +101,13 @@ def learn_filters(documents: DataFrame, sample_per_language: int = 5000) -> Lang
                 codes = grams(data, GRAM)
                 language = np.repeat(labels[owner], np.diff(np.r_[first, len(codes)]))
                 keep = codes != blank(GRAM)
-                both, n = np.unique(codes[keep] << np.uint64(8) | language[keep].astype(np.uint64), return_counts=True)
+                both, n = np.unique(codes[keep] << np.uint64(32) | language[keep].astype(np.uint64), return_counts=True)
                 yield pa.record_batch(
-                    [pa.array((both >> np.uint64(8)).astype(np.int64)), pa.array((both & np.uint64(255)).astype(np.int32)),
+                    [pa.array((both >> np.uint64(32)).astype(np.int64)), pa.array((both & np.uint64(0xFFFFFFFF)).astype(np.int32)),
                      pa.array(n)], ["gram", "language", "n"])
 
-    counted = known.where(chosen).select(F.col("text").cast("binary"), index.alias("language")).mapInArrow(
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(parts), "lang").where(chosen)
+    counted = sample.select(F.col("text").cast("binary"), "language").mapInArrow(
         count, "gram long, language int, n long").groupBy("gram", "language").agg(F.sum("n").alias("n"))
     totals = np.zeros(len(languages))
     table = counted.groupBy("language").agg(F.sum("n").alias("n")).collect()
