@@ -2,12 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and gets all that the stage before it
 kept, as Parquet; ``run`` applies them to the ``documents`` table of a folder.
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``.  Up to the mix they
+also have ROW, a number that no two rows share, since doc_id may be null or
+repeat.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtide.llm.chunk_recipes import duplicate_groups
@@ -20,6 +22,7 @@ from viewtide.llm.word_encoding import default_tokenizer
 from viewtide.session import materialize
 from viewtide.sources.tables import read_table
 
+ROW = "corpus_row"
 #: Places of the mix that stand together in one file, in order.
 PLACES_TOGETHER = 64
 
@@ -31,19 +34,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         known = identify(docs, filters).where(F.col("lang_pred") != UNDETERMINED)
     else:  # nothing tells languages apart, but texts can still lack a letter
         known = docs.where(F.col("text").rlike(r"\p{L}"))
-    return known.select(docs.columns)
+    return known.select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
+
+
+def keep_one(docs: DataFrame, copies: DataFrame, *order: Column) -> DataFrame:
+    """``docs`` with one row of each group: the first by ``order``, then by doc_id (null last) and ROW.
+
+    ``copies``: (ROW, head), every row of a group but its head, which is a ROW too.
+    """
+    copies = materialize(copies, "corpus-copies")
+    groups = copies.unionByName(copies.select(F.col("head").alias(ROW), "head").distinct())
+    ranks = docs.select(ROW, F.struct(*order, F.col("doc_id").isNull(), "doc_id", ROW).alias("rank"))
+    kept = groups.join(ranks, ROW).groupBy("head").agg(F.min("rank").alias("rank")).select(F.col("rank")[ROW].alias(ROW))
+    return docs.join(groups.select(ROW).join(kept, ROW, "left_anti"), ROW, "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest of texts that are equal but for white space."""
-    dropped = duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    copies = duplicate_groups(docs.select(F.col(ROW).alias("doc_id"), "text")).where("not kept")
+    return keep_one(docs, copies.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("head")), -F.length("text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
-    dropped = simhash_groups(docs, shingle_words=3, distance=3).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = simhash_groups(docs.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=3, distance=3)
+    copies = groups.where("doc_id != component_id")
+    return keep_one(docs, copies.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("head")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
