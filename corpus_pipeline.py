@@ -4,7 +4,7 @@ Each stage takes (spark, docs, sf_dir) and gets all that the stage before it
 kept, as Parquet; ``run`` applies them to the ``documents`` table of a folder.
 All stages but the last return the columns of ``documents``.  Up to the mix they
 also have ROW, a number that no two rows share, since doc_id may be null or
-repeat.
+repeat; the mix has mix_place instead, by which its rows are ordered.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from viewtide.session import materialize
 from viewtide.sources.tables import read_table
 
 ROW = "corpus_row"
-#: Places of the mix that stand together in one file, in order.
-PLACES_TOGETHER = 64
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,14 +65,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Small sources are gone through more than once, so their documents repeat.
     """
-    mixed = mix_sources(docs, temperature_weights(docs, WEIGHT_EXPONENT))
-    together = F.floor(F.col("mix_place") / PLACES_TOGETHER)
-    return mixed.repartition(together).sortWithinPartitions("mix_place").select(docs.columns)
+    mixed = mix_sources(docs.drop(ROW), temperature_weights(docs, WEIGHT_EXPONENT)).drop("mix_pass")
+    return mixed.repartitionByRange("mix_place").sortWithinPartitions("mix_place")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fill training sequences: one row per document piece."""
-    return pack_documents(docs, default_tokenizer(), END_ID, SEQUENCE_LENGTH)
+    """Fill training sequences, numbered in the order of the mix: one row per document piece."""
+    return pack_documents(docs, default_tokenizer(), END_ID, SEQUENCE_LENGTH, place="mix_place")
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Stages from documents to sequences on small made-up rows."""
 
 import corpus_pipeline
+from viewtide.llm import sequence_packing
 from viewtide.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, lang string"
@@ -15,3 +16,12 @@ def test_one_row_of_equal_texts_stays(spark):
         docs = materialize(stage(spark, docs, ""))
         if stage is not corpus_pipeline.keep_known_languages:
             assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted([(texts["a"], 1), (texts["b"], None), (texts["c"], 2)], key=str)
+
+
+def test_sequences_follow_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(sequence_packing, "GROUP_PIECES", 10)
+    # No two of these texts fit into one sequence.
+    rows = [(i, "word " * (2100 + i * 37 % 50), 39 - i) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, mix_place long")
+    packed = sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda r: r.sequence_id)
+    assert [r.doc_id for r in packed] == list(range(39, -1, -1))

@@ -26,9 +26,12 @@ GROUP_PIECES = 1 << 16
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int, place: str | None = None
+) -> DataFrame:
     """Every document's ids with ``end_id`` behind them, cut into pieces of at
-    most ``sequence_length``: (doc_id, piece, start, length, ids_crc32).
+    most ``sequence_length``: (doc_id, piece, start, length, ids_crc32, place).
+    The last is the document's column ``place``, or null.
 
     Null text counts as empty and gives one piece, the end id.  Repeated rows
     each give their own pieces.
@@ -37,7 +40,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, sequenc
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         for batch in batches:
-            doc_ids = batch.column("doc_id")
+            doc_ids, places = batch.column("doc_id"), batch.column("place")
             for first, _, ids, counts in encoder.encode(batch.column("text")):
                 data = memoryview(np.insert(ids, np.cumsum(counts), end_id).astype("<u4")).cast("B")
                 lengths = counts + 1
@@ -50,12 +53,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, sequenc
                 sums = [zlib.crc32(data[4 * a:4 * (a + n)]) for a, n in zip(at.tolist(), size.tolist(), strict=True)]
                 yield pa.record_batch(
                     [doc_ids.take(pa.array(owner + first)), pa.array(piece, pa.int32()), pa.array(start),
-                     pa.array(size), pa.array(sums, pa.int64())],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"],
+                     pa.array(size), pa.array(sums, pa.int64()), places.take(pa.array(owner + first))],
+                    ["doc_id", "piece", "start", "length", "ids_crc32", "place"],
                 )
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(cut, PIECES)
+    at = (F.col(place) if place else F.lit(None)).cast("long").alias("place")
+    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), at)
+    return rows.mapInArrow(cut, f"{PIECES}, place long")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,24 +93,36 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def pack_sequences(pieces: DataFrame, sequence_length: int) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``sequence_length``.
 
-    Pieces are dealt at random into groups of about GROUP_PIECES, which are
-    packed independently.  A sequence is gapless from offset 0; its id is any
-    number.  No rows give no rows.
+    Groups of about GROUP_PIECES are packed independently.  Pieces with a place
+    (evenly used numbers from 0) are grouped with those next to them, and
+    sequences are numbered by their first piece in that order.  Pieces without
+    one are dealt at random.  A sequence is gapless from offset 0.  No rows
+    give no rows.
     """
-    groups = -(-pieces.count() // GROUP_PIECES) or 1
+    count, last = pieces.agg(F.count(F.lit(1)), F.max("place")).first()
+    groups = -(-count // GROUP_PIECES) or 1
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece"], kind="stable")
+        rows = rows.sort_values(["place", "doc_id", "piece"], kind="stable")
         sequence, offset = sum_of_squares(rows["length"].to_numpy(), sequence_length)
-        return rows.drop(columns="group").assign(
+        _, first, sequence = np.unique(sequence, return_index=True, return_inverse=True)
+        sequence = first.argsort().argsort()[sequence]
+        return rows.drop(columns=["group", "place"]).assign(
             sequence_id=(rows["group"].to_numpy(np.int64) << 32) + sequence, offset=offset
         )
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int"))
+    at_random = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
+    in_order = F.floor(F.col("place") * groups / ((last or 0) + 1))
+    dealt = pieces.withColumn("group", F.coalesce(in_order, at_random).cast("int"))
     return dealt.groupBy("group").applyInPandas(pack, f"{PIECES}, sequence_id long, offset long")
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int) -> DataFrame:
-    """Tokenise and pack all ``documents`` (doc_id, text): one row per piece."""
-    pieces = materialize(token_pieces(documents, tokenizer_file, end_id, sequence_length), "token-pieces")
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str, end_id: int, sequence_length: int, place: str | None = None
+) -> DataFrame:
+    """Tokenise and pack all ``documents`` (doc_id, text): one row per piece.
+
+    With ``place``, a column of evenly used numbers from 0, sequences follow that order.
+    """
+    pieces = materialize(token_pieces(documents, tokenizer_file, end_id, sequence_length, place), "token-pieces")
     return pack_sequences(pieces, sequence_length)
