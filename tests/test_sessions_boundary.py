@@ -1,13 +1,14 @@
 """Session cuts at exactly the gap, across hour slices, batch and stream."""
 
 import datetime as dt
+import inspect
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from viewtide.operators.sessions import visitor_sessions
-from viewtide.streaming.sessions import session_stream
+from viewtide.streaming.sessions import session_stream, start_sessions
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 6, 1, 0, 50, tzinfo=UTC)
@@ -50,3 +51,7 @@ def test_stream_sessions_at_the_gap(spark, scratch):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert _norm(spark.table("session_boundary").collect()) == _norm(EXPECTED)
+
+
+def test_live_sessions_wait_for_records_three_hours_late():
+    assert inspect.signature(start_sessions).parameters["lateness"].default == "3 hours"

@@ -40,11 +40,12 @@ def session_stream(events: DataFrame, gap: str = GAP) -> DataFrame:
     )
 
 
-def start_sessions(records: DataFrame, path: str, checkpoint: str, lateness: str = "0 seconds"):
+def start_sessions(records: DataFrame, path: str, checkpoint: str, lateness: str = "3 hours"):
     """The live job: append each session to ``path`` once it has closed.
 
-    A session closes 30 minutes after its last event.  Records that come later
-    than that, measured by create time, need a longer ``lateness``.
+    A session closes 30 minutes and ``lateness`` after its last event.  Records
+    of the topic come up to 3 hours late, measured by create time; with a
+    shorter ``lateness`` some of them are dropped.
     """
     events = ingest(records).withWatermark("arrival_ts", lateness)
     return append_to_parquet(session_stream(events), path, checkpoint).start()
