@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from viewtide.llm.char_grams import in_training
 from viewtide.llm.chunk_recipes import duplicate_groups
 from viewtide.llm.language_id import identify, learn_filters
+from viewtide.llm.licence_scan import licence_report
 from viewtide.llm.sequence_packing import pack_documents
 from viewtide.llm.simhash import simhash_groups
 from viewtide.llm.source_mixing import mix_sources, temperature_weights
@@ -94,3 +95,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all embeddings that links of cosine 0.9 or more hold together."""
     return vector_groups(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licence_report(read_table(spark, data_dir, "documents"))
