@@ -23,6 +23,8 @@ from viewtide.session import materialize
 SEED = 42
 #: Shingle hashes whose bits are counted together.
 HASH_BLOCK = 1 << 15
+#: Keeps the bits of a negative number, of which Python counts only those of its size.
+ALL_BITS = (1 << 64) - 1
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -94,7 +96,7 @@ def near_links(codes: DataFrame, distance: int) -> DataFrame:
             for start, size in zip(first[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
                 part = slice(start, start + size)
                 if size == 2:
-                    if (int(code[start]) ^ int(code[start + 1])).bit_count() <= distance:
+                    if ((int(code[start]) ^ int(code[start + 1])) & ALL_BITS).bit_count() <= distance:
                         found.append(node[part, None].T)
                     continue
                 roots = near_components(code[part].view(np.uint64), distance)
