@@ -103,3 +103,38 @@ def test_only_one_whole_json_object_is_an_envelope(spark):
     got = {r.offset: (r.is_corrupt, r.account, r.context) for r in decode_records(df).collect()}
     assert got == {i: tuple(want) for i, (_, *want) in enumerate(cases)}
     assert {r.offset for r in quarantine(df).collect()} == {i for i, c in enumerate(cases) if c[1]}
+
+
+# Deliberately broken JSON, made up for the test.
+BROKEN = ['{"account":"a"}]', '{"account":"a"}] junk', '{"account":"a"}],[{}', '{"account":"a"}, {"account":"b"}', "{'account':'a'}",
+          '{"account":"a"} {"b":2}', '{"account":"a"} junk }', '{"context":{"n":1.2.3}}', '{"context":{"n":01.5}}', '{"context":{"n":1.}}',
+          '{"context":{"n":NaN}}', '{"context":{"n":+1.5}}', '{"context":{"n":1.5e}}', '{"account":"a"},{"end of the text":"1"}]}']
+SOUND = ['{"account":"a"}', ' {"account":"a"}\n', '{"account":{"x":[1.50]},"context":{"n":-0.10,"m":1E+5,"k":"1.2.3"}}', '{"context":{"n":[1.5 , 2]}}']
+
+
+def test_only_whole_json_objects_are_records(spark, scratch):
+    got = _decode(spark, scratch, BROKEN + SOUND)
+    assert [got[i].is_corrupt for i in range(len(got))] == [True] * len(BROKEN) + [False] * len(SOUND)
+    assert got[len(BROKEN) + 2].context == {"n": "-0.10", "m": "1E+5", "k": "1.2.3"}
+    assert ingest.corrupt_record_quarantine(spark, scratch).count() == len(BROKEN)
+
+
+def test_only_whole_json_objects_are_archive_lines(spark):
+    from viewtide.operators.archive import ArchiveHistory, parsed_lines, rejected_lines
+
+    sound = ['{"products":"p","serverTimestamp":"soon"}', '{"products":"p","serverTimestamp":17}']
+    lines = spark.createDataFrame([("20260501", x) for x in [*BROKEN, "", "[]", *sound]], "dt string, line string")
+    assert rejected_lines(lines).count() == len(BROKEN) + 2
+    assert sorted(((r.products, r.serverTimestamp) for r in parsed_lines(lines).collect()), key=str) == [("p", 17), ("p", None)]
+    history = ArchiveHistory(spark).merge(lines).merge(lines)
+    assert spark.read.parquet(f"{history.root}/writes").count() == 2  # merging again stores nothing more
+    assert history.table().first().copies == 1
+
+
+def test_repeated_keys_and_line_breaks_in_numbers(spark, scratch):
+    from viewtide.plans import reports
+
+    twice = '{"context":{"a":"1","a":"2","serverTimestamp":"1780000000000\\n"},"events":[{"properties":{"p":"1","p":"2"}}]}'
+    write_records([record(twice, ts(1, 0, 0), 0)], scratch)
+    assert {(r.name, r.holders, r.share) for r in ingest.context_key_coverage(spark, scratch).collect()} == {(n, 1, 1.0) for n in ("a", "serverTimestamp", "p")}
+    assert reports.arrival_lag_quantiles(spark, scratch).count() == 0

@@ -2,30 +2,12 @@
 
 from pyspark.sql import Column, functions as F
 
+
 def utf8_text(binary: Column) -> Column:
     """Bytes read as UTF-8, each invalid sequence replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(binary.cast("string"))
 
 
-def looks_like_object(text: Column) -> Column:
-    """True when the text, without JSON whitespace around it, starts with
-    ``{`` and ends with ``}``."""
-    core = F.btrim(text, F.lit(" \t\n\r"))
-    return core.startswith("{") & core.endswith("}")
-
-
-# A fraction or exponent that a JSON parser would write in another way.
-_REWRITTEN_NUMBER = r"[:\[,]\s*-?[0-9]+[.eE]"
-# Everything before a number, strings as a whole, and then the number.
-_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*)'
-
-
-def numbers_as_text(json: Column) -> Column:
-    """JSON whose numbers are put in quotes where parsing would change their
-    text, such as 1.10 or 1e5."""
-    return F.when(json.rlike(_REWRITTEN_NUMBER), F.regexp_replace(json, _NUMBER, '$1"$2"')).otherwise(json)
-
-
 def fields_without_trailing_empties(line: Column, sep: str = ",") -> Column:
     """Split at every separator, then drop empty fields at the end of the list.
 

@@ -8,22 +8,16 @@ write, so one view appears in many lines that differ only in
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from viewtide.functions.text import looks_like_object
-from viewtide.schemas import ARCHIVE_IDENTITY, ARCHIVED_EVENT, CORRUPT_FIELD
+from viewtide.functions.json_text import is_object, json_values, object_of
+from viewtide.schemas import ARCHIVE_IDENTITY, ARCHIVED_EVENT
 from viewtide.session import run_folder
 
-from pyspark.sql import types as T
-
-_SCHEMA = T.StructType(ARCHIVED_EVENT.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
 
 def _parse(lines: DataFrame) -> DataFrame:
-    j = F.from_json(F.col("line"), _SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-    staged = lines.select("dt", "line", j.alias("j"))
-    ok = F.col("j").isNotNull() & F.col(f"j.{CORRUPT_FIELD}").isNull() & looks_like_object(F.col("line"))
-    return staged.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    staged = lines.select("dt", "line", json_values(F.col("line"), ARCHIVED_EVENT).alias("values"))
+    return staged.select("dt", "line", object_of(F.col("values")).alias("j"), is_object(F.col("values"), F.col("line")).alias("ok"))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -58,10 +52,10 @@ def daily_views(views: DataFrame) -> DataFrame:
 class ArchiveHistory:
     """A history table of distinct archived views, merged folder by folder.
 
-    A merge adds the folder's distinct lines under ``root``, so it costs as
-    much as the folder, however long the history is.  ``table()`` brings the
-    lines of each view together.  Lines form sets, so merging a folder again, or
-    merging folders in another order, gives the same table.
+    A merge writes the distinct lines of each folder to a place of its own under
+    ``root``, so it costs as much as the folder, however long the history is,
+    and merging a folder again replaces what it gave before.  ``table()`` brings
+    the lines of each view together, whatever the order of the merges.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -75,7 +69,9 @@ class ArchiveHistory:
         rejected_lines(folder_lines).write.mode("overwrite").partitionBy("dt").option(
             "partitionOverwriteMode", "dynamic"
         ).parquet(f"{self.root}/rejects")
-        parsed_lines(folder_lines).distinct().write.mode("append").parquet(f"{self.root}/writes")
+        parsed_lines(folder_lines).distinct().write.mode("overwrite").partitionBy("dt").option(
+            "partitionOverwriteMode", "dynamic"
+        ).parquet(f"{self.root}/writes")
         return self
 
     def rejects(self) -> DataFrame:
@@ -88,4 +84,5 @@ class ArchiveHistory:
 
     def table(self) -> DataFrame:
         """One row per view merged so far, as ``distinct_views`` gives it."""
-        return distinct_views(self.spark.read.parquet(f"{self.root}/writes"))
+        schema = T.StructType([*ARCHIVED_EVENT.fields, T.StructField("dt", T.StringType())])
+        return distinct_views(self.spark.read.schema(schema).parquet(f"{self.root}/writes"))

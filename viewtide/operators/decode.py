@@ -9,26 +9,15 @@ gives no events and goes to a quarantine table, and never fails the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
-from viewtide.functions.text import numbers_as_text, utf8_text
+from viewtide.functions.json_text import is_object, json_values, object_of
+from viewtide.functions.text import utf8_text
 from viewtide.schemas import ENVELOPE
 
 
 def _parsed(text: Column) -> Column:
-    """The values of ``text`` as a list of envelopes; null if it isn't JSON.
-
-    Read as the content of a JSON list, text behind an object is either an
-    error or a second value.  A field of another type than declared is null and
-    doesn't spoil the rest.
-    """
-    listed = F.concat(F.lit("["), numbers_as_text(text), F.lit("]"))
-    return F.from_json(listed, T.ArrayType(ENVELOPE), {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-
-
-def _is_object(parsed: str) -> Column:
-    """Whether ``_parsed`` found exactly one JSON object."""
-    return F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False))
+    return json_values(text, ENVELOPE, all_text=True)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -45,7 +34,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         utf8_text(F.col("key")).alias("record_key"),
         text.alias("_text"),
     ).withColumn("_envs", _parsed(F.col("_text")))
-    staged = staged.withColumn("is_corrupt", ~_is_object("_envs")).withColumn("_env", F.get("_envs", F.lit(0)))
+    staged = staged.withColumn("is_corrupt", ~is_object(F.col("_envs"), F.col("_text"))).withColumn("_env", object_of(F.col("_envs")))
     ok = ~F.col("is_corrupt")
     return staged.select(
         "topic",
@@ -72,8 +61,8 @@ def corrupt_reason(value: Column) -> Column:
 def quarantine(records: DataFrame) -> DataFrame:
     """Records whose value is not a decodable envelope, with coordinates,
     raw key and value bytes and a reason."""
-    parsed = records.withColumn("_envs", _parsed(utf8_text(F.col("value"))))
-    return parsed.where(~_is_object("_envs")).select(
+    text = utf8_text(F.col("value"))
+    return records.withColumn("_envs", _parsed(text)).where(~is_object(F.col("_envs"), text)).select(
         "topic",
         "partition",
         "offset",

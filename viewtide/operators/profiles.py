@@ -24,8 +24,8 @@ def key_coverage(decoded: DataFrame) -> DataFrame:
     holders of each key and the totals.
     """
     records = decoded.where(~F.col("is_corrupt")).select(
-        "topic", "partition", "offset", F.map_keys("context").alias("context"),
-        F.transform("events", lambda e: F.map_keys(e["properties"])).alias("events"),
+        "topic", "partition", "offset", F.array_distinct(F.map_keys("context")).alias("context"),
+        F.transform("events", lambda e: F.array_distinct(F.map_keys(e["properties"]))).alias("events"),
     ).distinct()
 
     def named(scope: str, keys) -> Column:

@@ -40,7 +40,7 @@ def arrival_lag_quantiles(records: DataFrame, accuracy: int = PERCENTILE_ACCURAC
     sender = F.col("sent_ms")
     lag = F.unix_millis("arrival_ts") - sender.try_cast("long")
     rows = (
-        records.where(sender.rlike(r"^[0-9]+$"))
+        records.where(sender.rlike(r"\A[0-9]+\z"))
         .select(floor_to(F.col("arrival_ts"), 3600).alias("hour_start"), lag.alias("lag_ms"))
         .where(F.col("lag_ms").isNotNull())
     )

@@ -39,8 +39,6 @@ RECORD_COORDINATES = ["topic", "partition", "offset"]
 EVENT_COORDINATES = RECORD_COORDINATES + ["event_index"]
 
 # Replay dumps of envelopes that a collector already decoded.
-CORRUPT_FIELD = "_corrupt_record"
-
 TYPED_ENVELOPE = T.StructType(
     [
         T.StructField("record_key", STR),
