@@ -1,6 +1,7 @@
 """The size check behind broadcasts."""
 
 from viewtide.operators.joins import bounded_broadcast
+from viewtide.session import materialize
 
 
 def _hinted(df) -> bool:
@@ -8,6 +9,6 @@ def _hinted(df) -> bool:
 
 
 def test_broadcast_only_under_the_bound(spark):
-    dim = spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p3", "c")], "product string, location string")
-    assert _hinted(bounded_broadcast(dim, max_rows=10))
-    assert not _hinted(bounded_broadcast(dim, max_rows=2))
+    dim = materialize(spark.createDataFrame([("p1", "a"), ("p2", "b"), ("p3", "c")], "product string, location string"))
+    assert _hinted(bounded_broadcast(dim, max_bytes=1 << 20))
+    assert not _hinted(bounded_broadcast(dim, max_bytes=1))

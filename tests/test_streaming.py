@@ -215,11 +215,15 @@ def test_retried_batch_rewrites_instead_of_adding(spark, scratch):
     locs = lambda s: locations_from_lines(read_location_lines(s, SMALL))
     root = os.path.join(scratch, "retry")
     batch = spark.read.parquet(f"{SMALL}/tracking_records.parquet").select(*RECORD_COLUMNS).distinct()
-    TrailingHourJob(root, locs).process(batch, 0)
+    def run(job):
+        job.process(batch, 0)
+        job.publish_rest(spark)
+
+    run(TrailingHourJob(root, locs))
     once = (TrailingHourJob(root, locs).published(spark).count(), TrailingHourJob(root, locs).messages(spark).count())
     # A restarted job retries batch 0 with the same records.
     again = TrailingHourJob(root, locs)
-    again.process(batch, 0)
+    run(again)
     assert (again.published(spark).count(), again.messages(spark).count()) == once
     panes = spark.read.parquet(f"{root}/panes")
     assert panes.agg({"cnt": "sum"}).first()[0] == inputs.views(spark, SMALL).count()

@@ -154,6 +154,19 @@ def totals_from_panes(panes: DataFrame, length_s: int = LENGTH_S, slide_s: int =
     return sliding_counts(per_pane, [], length_s, slide_s, out="total_views")
 
 
+def totals_per_tick(segments: DataFrame, values: list[str], slide_s: int = SLIDE_S) -> DataFrame:
+    """``window_end, *values``: the ``values`` of all segments (t, next_t) added up per tick.
+
+    Only the ends of segments are summed, not every segment at every tick.  The
+    first of ``values`` must be over zero in every segment.
+    """
+    ends = F.array(F.struct(F.col("t"), F.lit(1).alias("sign")), F.struct(F.col("next_t").alias("t"), F.lit(-1).alias("sign")))
+    changes = segments.select(F.explode(ends).alias("end"), *values).groupBy(F.col("end.t").alias("t")).agg(
+        *[F.sum(F.col(v) * F.col("end.sign")).alias(v) for v in values])
+    running = keyless_levels(changes, values=values).withColumnsRenamed({f"level_{v}": v for v in values[1:]})
+    return expand_ticks(running.withColumnRenamed(f"level_{values[0]}", "level"), [], values[0], slide_s, tuple(values[1:]))
+
+
 def distinct_per_tick(rows: DataFrame, member: str, length_s: int = LENGTH_S, slide_s: int = SLIDE_S,
                       out: str = "members") -> DataFrame:
     """Exact number of distinct ``member`` values in each tick's window.

@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +55,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders of the innermost ``intermediate_tables`` block.
+_INTERMEDIATE: ContextVar[list[str] | None] = ContextVar("intermediate", default=None)
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` writes inside the block when it ends.
+
+    Store results before the end: DataFrames built inside can't be read afterwards.
+    """
+    written: list[str] = []
+    outer = _INTERMEDIATE.set(written)
+    try:
+        yield
+    finally:
+        _INTERMEDIATE.reset(outer)
+        for path in written:
+            delete_folder(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint
     root and read it back.
@@ -61,6 +84,9 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
     ``checkpoint()`` of an uncached Dataset, the input is evaluated once.
     """
     path = run_folder(df.sparkSession, purpose)
+    written = _INTERMEDIATE.get()
+    if written is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -68,3 +94,9 @@ def materialize(df: DataFrame, purpose: str = "materialized") -> DataFrame:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/viewtide/{purpose}/{uuid.uuid4().hex}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder of a store that Spark reaches.  Only for folders that the caller wrote itself in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -2,9 +2,13 @@
 
 Each message is the five-field JSON payload, unkeyed.  The Kafka sink sends
 it with leader acknowledgement; the file sink writes the same payload, with
-``window_end`` beside it, as JSON lines for replay and tests.  Both are
-written per tick batch under a fixed name, so a retried batch rewrites the
-same messages instead of adding new ones.
+``window_end`` beside it, as JSON lines for replay and tests, under a name per
+batch, so a retried batch rewrites its messages.
+
+A topic can't be rewritten: a batch that is retried sends its messages again.
+Kafka messages therefore carry two headers, ``window_end`` (ISO 8601, UTC) and
+``message_id``, which is the same whenever a row of a tick is sent again, and
+different for all others.
 """
 
 from __future__ import annotations
@@ -18,10 +22,26 @@ def kafka_writer_options(bootstrap_servers: str, topic: str, acks: str = "1") ->
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic, "kafka.acks": acks}
 
 
+def kafka_messages(messages: DataFrame) -> DataFrame:
+    """``key, value, headers`` of messages (window_end, value).
+
+    A product on two equal location lines gives two equal messages of one tick;
+    they are numbered, so both count.
+    """
+    tick = F.date_format(F.to_utc_timestamp("window_end", F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    copies = messages.groupBy("window_end", "value").count()
+    numbered = copies.select("window_end", "value", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    message_id = F.md5(F.concat_ws("|", tick, "copy", "value"))
+    headers = F.array(*[
+        F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value")) for name, text in (("window_end", tick), ("message_id", message_id))
+    ])
+    return numbered.select(F.lit(None).cast("string").alias("key"), "value", headers.alias("headers"))
+
+
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, acks: str = "1") -> None:
-    """Send ``value`` as unkeyed messages (needs the spark-sql-kafka package)."""
+    """Send messages (window_end, value); needs the spark-sql-kafka package."""
     (
-        messages.select(F.lit(None).cast("string").alias("key"), F.col("value"))
+        kafka_messages(messages)
         .write.format("kafka")
         .options(**kafka_writer_options(bootstrap_servers, topic, acks))
         .save()

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.functions.text import fields_without_trailing_empties
-from viewtide.sources.tables import read_table
+from viewtide.session import delete_folder, run_folder
+from viewtide.sources.tables import file_versions, read_table
 
 
 def read_location_lines(spark: SparkSession, data_dir: str, table: str = "location_lines") -> DataFrame:
@@ -25,6 +26,28 @@ def read_location_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+class LocationFile:
+    """The location table of a text file or folder, parsed again only after it changed.
+
+    Call it with a session.  The parsed table replaces that of the version before.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+        self._version: list[tuple[str, int, int]] | None = None
+        self._table: tuple[str, DataFrame] | None = None
+
+    def __call__(self, spark: SparkSession) -> DataFrame:
+        version = file_versions(spark, self.path)
+        if self._table is None or version != self._version:
+            folder = run_folder(spark, "locations")
+            locations_from_lines(read_location_text(spark, self.path)).write.parquet(folder)
+            if self._table is not None:
+                delete_folder(spark, self._table[0])
+            self._version, self._table = version, (folder, spark.read.parquet(folder))
+        return self._table[1]
+
+
 def read_location_loads(spark: SparkSession, data_dir: str, table: str = "location_file_loads") -> DataFrame:
     """Every load of the location file: its lines with ``loaded_at``."""
     return read_table(spark, data_dir, table).select("loaded_at", "line")

@@ -15,6 +15,8 @@ from viewtide.sources.tables import read_table, table_stream_source
 
 #: Files that a replay reads in one micro-batch.
 REPLAY_FILES = 32
+#: The path of the file that a row was read from, as an expression.
+SOURCE_FILE = "_metadata.file_path as file"
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
@@ -24,20 +26,20 @@ def read_records(spark: SparkSession, data_dir: str, table: str = "tracking_reco
 
 
 def read_record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                             file_filter: str | None = None) -> DataFrame:
-    """A file stream of Parquet record files, oldest files first."""
+                             file_filter: str | None = None, with_file: bool = False) -> DataFrame:
+    """A file stream of Parquet record files, oldest files first; ``with_file`` adds their paths as ``file``."""
     reader = spark.readStream.schema(RECORD).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(path).select(*RECORD_COLUMNS)
+    return reader.parquet(path).selectExpr(*RECORD_COLUMNS, *([SOURCE_FILE] if with_file else []))
 
 
 def record_table_stream(spark: SparkSession, data_dir: str, table: str = "tracking_records",
-                        max_files_per_trigger: int | None = REPLAY_FILES) -> DataFrame:
+                        max_files_per_trigger: int | None = REPLAY_FILES, with_file: bool = False) -> DataFrame:
     folder, file_filter = table_stream_source(spark, data_dir, table)
-    return read_record_files_stream(spark, folder, max_files_per_trigger, file_filter)
+    return read_record_files_stream(spark, folder, max_files_per_trigger, file_filter, with_file)
 
 
 def from_time(records: DataFrame, appended: DataFrame, start: datetime) -> DataFrame:

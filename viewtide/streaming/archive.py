@@ -2,7 +2,8 @@
 
 Every micro-batch adds files of its own to the folders of the days it touches
 and never changes those of other batches.  The coordinates of archived views
-are kept beside them, so a copy of a record in a later batch adds nothing.
+are kept beside them, by day, so a copy of a record in a later batch adds
+nothing.  A batch looks up only its own days, however old the archive is.
 """
 
 from __future__ import annotations
@@ -22,10 +23,14 @@ from viewtide.streaming.runner import drain
 def archive_batch(records: DataFrame, batch_id: int, root: str) -> None:
     """Add the views of one micro-batch; a retried batch replaces its own files."""
     spark = records.sparkSession
-    views = distinct_events(product_views(ingest(records))).withColumn("dt", utc_day_folder(F.col("arrival_ts")))
+    views = distinct_events(product_views(ingest(records))).withColumn("dt", utc_day_folder(F.col("arrival_ts"))).persist()
+    found = views
+    # As many rows as the batch has days.
+    days = [r.dt for r in views.select("dt").distinct().collect()]
     if file_status(spark, f"{root}/archived") is not None:
         schema = spark.createDataFrame([], views.schema).select(*EVENT_COORDINATES, "dt").schema.add("batch", "long")
-        archived = spark.read.schema(schema).parquet(f"{root}/archived").where(F.col("batch") < batch_id)
+        archived = spark.read.schema(schema).parquet(f"{root}/archived").where(
+            F.col("dt").isin(days) & (F.col("batch") < batch_id))
         views = views.join(archived, [*EVENT_COORDINATES, "dt"], "left_anti")
     views = views.withColumn("batch", F.lit(batch_id).cast("long")).persist()
     lines = archive_rows(views).select("dt", F.lit(batch_id).alias("batch"), F.col("line").alias("value"))
@@ -33,6 +38,7 @@ def archive_batch(records: DataFrame, batch_id: int, root: str) -> None:
         (rows.write.format(kind).mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("dt", "batch").save(f"{root}/{name}"))
     views.unpersist()
+    found.unpersist()
 
 
 def run_archive(spark: SparkSession, data_dir: str, root: str | None = None,

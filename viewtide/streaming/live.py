@@ -4,21 +4,21 @@ Records stream in (Kafka live, Parquet files for replay).  Each micro-batch
 goes through ``foreachBatch``:
 
 1. undecodable records are written to the quarantine table;
-2. the batch's views are counted in 10-second panes and the panes are
-   written to a durable store under the batch id, so a retried batch
-   overwrites its own panes rather than adding to them;
-3. the clock advances to the latest tick the batch reached, and every tick
-   between the previous clock and the new one is published: its window's
+2. the batch's views are counted in 10-second panes, which go to a durable
+   store under the batch id (``pane_store``);
+3. the clock follows the slowest partition of the topic (``clock``), and every
+   tick between the previous clock and the new one is published: its window's
    counts are swept from the stored panes, joined to the location file
-   (re-read each batch, so edits apply to later ticks), and the located rows
+   (whose edits apply to later ticks), and the located rows
    go out as JSON messages while the unlocated rows go to a rejects table.
 
-The clock is the record create time, floored to the slide; in live mode a
-``rate`` heartbeat keeps it moving while the topic is idle.  A tick, once
-published, is not revised by records that arrive later.  Every output is
-written per batch id with overwrite, and the per-batch clock is stored, so a
-restart resumes from the last committed batch without loss or double counts.
-The topic's offsets in the checkpoint deliver each record once.
+A backlog may thus come in any number of batches: its ticks are published once
+all partitions were read past them.  In live mode a ``rate`` heartbeat keeps the
+clock moving while the topic is idle.  A tick, once published, is not revised by
+records that arrive later.  Every output is written per batch id with overwrite,
+and the clock is stored after each batch, so a restart resumes from the last
+committed batch without loss or double counts.  The topic's offsets in the
+checkpoint deliver each record once.
 
 A replay of files has all its input: it stores the views of every batch and
 publishes all ticks once at the end, so file order and batch size don't matter.
@@ -29,6 +29,7 @@ from __future__ import annotations
 import argparse
 import uuid
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -38,12 +39,15 @@ from viewtide.operators import stats, windows
 from viewtide.operators.decode import quarantine
 from viewtide.operators.events import ingest, product_views
 from viewtide.schemas import EVENT_COORDINATES, STAT_KEYS
-from viewtide.session import build_session, materialize
+from viewtide.session import build_session, intermediate_tables, materialize
 from viewtide.sinks.messages import publish_kafka, write_message_files
-from viewtide.sources.locations import locations_from_lines, read_location_text
+from viewtide.sources.locations import LocationFile
 from viewtide.sources.records import REPLAY_FILES, read_kafka_stream, read_record_files_stream
-from viewtide.sources.tables import file_status
+from viewtide.sources.tables import batch_folders
+from viewtide.streaming.clock import Reading, TopicClock, kafka_reading
+from viewtide.streaming.pane_store import SNAPSHOT_BATCHES, PaneStore
 from viewtide.streaming.replay import stored_rows
+from viewtide.streaming.runner import drain
 
 HEARTBEAT_TOPIC = "__heartbeat__"
 
@@ -65,8 +69,7 @@ def with_heartbeat(spark: SparkSession, records: DataFrame, rows_per_second: int
 class TrailingHourJob:
     """State and outputs of one live job under ``root``.
 
-    Layout: ``panes/batch_id=N`` (pane counts), ``clock/batch_id=N`` (the
-    clock after batch N), ``published``, ``messages``, ``rejects``,
+    Layout: the pane store's folders, ``published``, ``messages``, ``rejects``,
     ``reports`` and ``quarantine``, each per batch id.
     """
 
@@ -76,7 +79,8 @@ class TrailingHourJob:
     def __init__(self, root: str, locations: Callable[[SparkSession], DataFrame] | None, length_s: int = windows.LENGTH_S,
                  slide_s: int = windows.SLIDE_S, kafka: tuple[str, str] | None = None, console_rows: int = 0,
                  keys: list[str] | None = None, views: Callable[[DataFrame], DataFrame] | None = None,
-                 quarantine: bool = True, messages: bool = True, reports: bool = True, rejects: bool = True):
+                 quarantine: bool = True, messages: bool = True, reports: bool = True, rejects: bool = True,
+                 snapshot_batches: int = SNAPSHOT_BATCHES):
         """``locations`` loads the location table (None: publish the counts
         without a join); ``keys`` are the count keys; ``views`` turns a
         micro-batch into view rows with ``arrival_ts`` (default: decode raw
@@ -93,98 +97,69 @@ class TrailingHourJob:
         self.write_messages = messages
         self.write_reports = reports
         self.write_rejects = rejects
-        # The clock after the last batch this object committed: (batch id, clock, last pane).
-        self._clock: tuple[int, int, int | None] | None = None
-        # Pane folders written by this object: batch id -> (path, last pane start).
-        self._made: dict[int, tuple[str, int | None]] = {}
+        self.store = PaneStore(self.root, self.keys, snapshot_batches)
+        # What is known of the source beyond the batches themselves.
+        self.reading: Callable[[], Reading | None] = lambda: None
         self.length_s = length_s
         self.slide_s = slide_s
         self.kafka = kafka
         self.console_rows = console_rows
 
-    # -- state -----------------------------------------------------------
-    def _clock_before(self, spark: SparkSession, batch_id: int):
-        """Clock (epoch s) after the latest committed batch before ``batch_id``.
-
-        Kept in memory while the job runs; after a restart it is read back
-        from the clock log."""
-        if self._clock is not None and self._clock[0] == batch_id - 1:
-            return self._clock[1], self._clock[2]
-        if file_status(spark, f"{self.root}/clock") is None:
-            return None, None
-        log = spark.read.schema("batch_id long, clock long, last_pane long").json(f"{self.root}/clock")
-        row = log.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-        if not row:
-            return None, None
-        return row[0]["clock"], row[0]["last_pane"]
-
-    def _write_clock(self, spark: SparkSession, batch_id: int, clock: int, last_pane: int | None) -> None:
-        df = spark.createDataFrame([(batch_id, clock, last_pane)], "batch_id long, clock long, last_pane long")
-        df.coalesce(1).write.mode("overwrite").json(f"{self.root}/clock/batch_id={batch_id}")
-        self._clock = (batch_id, clock, last_pane)
-
-    def _panes(self, spark: SparkSession, upto_batch: int, lo_s: int, hi_s: int) -> DataFrame:
-        stored = spark.read.schema(self.pane_schema()).parquet(f"{self.root}/panes")
-        return (
-            stored.where(
-                (F.col("batch_id") <= upto_batch)
-                & (F.col("pane_start") >= F.timestamp_seconds(F.lit(lo_s)))
-                & (F.col("pane_start") <= F.timestamp_seconds(F.lit(hi_s)))
-            )
-            .groupBy("pane_start", *self.keys)
-            .agg(F.sum("cnt").alias("cnt"))
-        )
-
-    def pane_schema(self) -> str:
-        key_ddl = ", ".join(f"{k} string" for k in self.keys)
-        return f"pane_start timestamp, {key_ddl}, cnt long, batch_id long"
-
     # -- one batch -------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch and publish the ticks that it completes."""
+        clock = self.take_in(batch, batch_id)
+        self._publish_upto(batch.sparkSession, batch_id, clock, clock.slowest())
+
+    def take_in(self, batch: DataFrame, batch_id: int) -> TopicClock:
+        """Store the panes of a micro-batch; returns the clock after it."""
         spark = batch.sparkSession
         batch = batch.persist()
-        data = batch.where(F.col("topic") != HEARTBEAT_TOPIC) if "topic" in batch.columns else batch
+        clock = replace(self.store.clock_before(spark, batch_id))
+        clock.partitions = dict(clock.partitions)
+        partition, time, data = F.lit("all"), "arrival_ts", batch
+        if "topic" in batch.columns:
+            partition, time, data = F.concat_ws("/", "topic", "partition"), "timestamp", batch.where(F.col("topic") != HEARTBEAT_TOPIC)
+        # One row per topic partition.
+        spans = dict(batch.groupBy(partition).agg(F.max(F.unix_seconds(floor_to(F.col(time), self.slide_s)))).collect())
+        beat = spans.pop(f"{HEARTBEAT_TOPIC}/-1", None)
+        clock.advance(spans, beat, self.reading())
         if self.keep_quarantine:
             quarantine(data).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch_id={batch_id}")
-        clock_col = "timestamp" if "timestamp" in data.columns else "arrival_ts"
-        # Heartbeats move the clock too, so it is read before they are dropped.
-        span = batch.agg(F.max(F.unix_seconds(floor_to(F.col(clock_col), self.slide_s))).alias("mx")).first()
-        pane_path = f"{self.root}/panes/batch_id={batch_id}"
-        self.pane_rows(self.views(data)).write.mode("overwrite").parquet(pane_path)
+        first = self.store.write(self.pane_rows(self.views(data)), batch_id)
         batch.unpersist()
-        pane_span = spark.read.parquet(pane_path).agg(
-            F.min(F.unix_seconds("pane_start")).alias("lo"), F.max(F.unix_seconds("pane_start")).alias("hi")
-        ).first()
-        self._made[batch_id] = (pane_path, pane_span["hi"])
-        prev_clock, last_pane = self._clock_before(spark, batch_id)
-        if pane_span["hi"] is not None:
-            last_pane = max(last_pane or pane_span["hi"], pane_span["hi"])
-        if prev_clock is None:
-            if pane_span["lo"] is None:
-                if span["mx"] is not None:
-                    self._write_clock(spark, batch_id, span["mx"], last_pane)
-                return
-            prev_clock = pane_span["lo"]
-        clock = max(prev_clock, span["mx"] if span["mx"] is not None else prev_clock)
-        self.publish(spark, batch_id, prev_clock, clock)
-        self._write_clock(spark, batch_id, clock, last_pane)
-        self._expire(spark, batch_id, clock)
+        if first is not None:
+            clock.first_pane = min(first, clock.first_pane if clock.first_pane is not None else first)
+        self.store.save_clock(spark, batch_id, clock)
+        return clock
+
+    def publish_rest(self, spark: SparkSession) -> None:
+        """Publish up to the latest record, once a source was read to its end and stopped."""
+        last = max(batch_folders(spark, f"{self.root}/clock"), default=None)
+        if last is not None:
+            clock = self.store.clock_before(spark, last + 1)
+            self._publish_upto(spark, last, clock, clock.latest())
+
+    def _publish_upto(self, spark: SparkSession, batch_id: int, clock: TopicClock, upto: int | None) -> None:
+        after = clock.published if clock.published is not None else clock.first_pane
+        if upto is not None:
+            upto = upto // self.slide_s * self.slide_s
+            if after is not None and upto > after:
+                with intermediate_tables(spark):
+                    self.publish(spark, batch_id, after, upto)
+            clock.published = max(upto, upto if after is None else after)
+            self.store.save_clock(spark, batch_id, clock)
+        oldest = clock.published if clock.published is not None else clock.first_pane
+        if oldest is not None:
+            self.store.snapshot(spark, batch_id, oldest + self.slide_s - self.horizon_s())
+
+    def _panes(self, spark: SparkSession, upto_batch: int, lo_s: int, hi_s: int) -> DataFrame:
+        return self.store.read(spark, upto_batch, lo_s, hi_s)
 
     def pane_rows(self, views: DataFrame) -> DataFrame:
         """What a batch adds to the pane store: counts per pane and key."""
         return windows.pane_counts(views, self.keys, self.slide_s)
 
-    def _expire(self, spark: SparkSession, batch_id: int, clock: int) -> None:
-        """Delete this run's pane folders whose panes all lie before every
-        window still to be published; readers skip older panes anyway."""
-        horizon = clock + self.slide_s - self.horizon_s()
-        for b, (path, hi) in list(self._made.items()):
-            if b < batch_id and (hi is None or hi < horizon):
-                jvm = spark.sparkContext._jvm
-                p = jvm.org.apache.hadoop.fs.Path(path)
-                p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-                del self._made[b]
-
     def horizon_s(self) -> int:
         """How far back from a tick the panes it needs reach."""
         return self.length_s
@@ -196,13 +171,14 @@ class TrailingHourJob:
 
     def publish_all(self, spark: SparkSession, views: DataFrame, after: datetime | None = None) -> None:
         """Publish every tick (later than ``after``) whose window holds one of ``views``, in a new folder."""
-        panes = materialize(self.pane_rows(views), "replayed-panes")
-        span = panes.agg(F.min(F.unix_seconds("pane_start")), F.max(F.unix_seconds("pane_start"))).first()
-        self.out = f"{self.root}/replayed/{uuid.uuid4().hex}"
-        first, last = (0, -self.length_s) if span[0] is None else span
-        if after is not None:
-            first = max(first, int(after.timestamp()) // self.slide_s * self.slide_s)
-        self.publish(spark, 0, first, last + self.length_s, panes)
+        with intermediate_tables(spark):
+            panes = materialize(self.pane_rows(views), "replayed-panes")
+            span = panes.agg(F.min(F.unix_seconds("pane_start")), F.max(F.unix_seconds("pane_start"))).first()
+            self.out = f"{self.root}/replayed/{uuid.uuid4().hex}"
+            first, last = (0, -self.length_s) if span[0] is None else span
+            if after is not None:
+                first = max(first, int(after.timestamp()) // self.slide_s * self.slide_s)
+            self.publish(spark, 0, first, last + self.length_s, panes)
 
     def publish(self, spark: SparkSession, batch_id: int, after_s: int, upto_s: int, panes: DataFrame | None = None) -> None:
         """Publish the ticks ``after_s < T <= upto_s`` from ``panes`` or, if None, the pane store."""
@@ -235,13 +211,11 @@ class TrailingHourJob:
     def _report(self, spark: SparkSession, joined: DataFrame, batch_id: int, after_s: int, upto_s: int) -> None:
         """Per tick: views in the window, rows sent and rows skipped."""
         per_key = joined.groupBy(*self.keys, "t", "next_t").agg(
-            F.first("level").alias("level"),
+            F.first("level").alias("views"),
             F.count(F.when(stats.usable_location(), F.lit(1))).alias("sent"),
             F.count(F.when(~F.coalesce(stats.usable_location(), F.lit(False)), F.lit(1))).alias("skipped"),
         )
-        per_tick = windows.expand_ticks(per_key, [], "views", self.slide_s, ("sent", "skipped")).groupBy("window_end").agg(
-            *[F.sum(c).alias(c) for c in ("views", "sent", "skipped")]
-        )
+        per_tick = windows.totals_per_tick(per_key, ["views", "sent", "skipped"], self.slide_s)
         ticks = spark.range(after_s + self.slide_s, upto_s + self.slide_s, self.slide_s).select(
             F.timestamp_seconds("id").alias("window_end")
         )
@@ -275,13 +249,19 @@ def start(spark: SparkSession, records: DataFrame, job: TrailingHourJob, checkpo
     """Start the streaming query that feeds ``job`` one micro-batch at a time.
 
     ``records`` must deliver each record once, as a topic subscription does.
+    With ``available_now``, read what is there, publish up to the latest record
+    and return the ended query.
     """
-    w = records.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
     if available_now:
-        w = w.trigger(availableNow=True)
-    elif trigger_seconds:
+        q = drain(records.writeStream.foreachBatch(lambda batch, n: job.take_in(batch, n)).option("checkpointLocation", checkpoint))
+        job.publish_rest(spark)
+        return q
+    w = records.writeStream.foreachBatch(job.process).option("checkpointLocation", checkpoint)
+    if trigger_seconds:
         w = w.trigger(processingTime=f"{trigger_seconds} seconds")
-    return w.start()
+    query = w.start()
+    job.reading = lambda: kafka_reading(query.lastProgress.json if query.lastProgress else None)
+    return query
 
 
 def replay(spark: SparkSession, records_path: str, locations: Callable[[SparkSession], DataFrame] | None, root: str,
@@ -341,13 +321,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--output-topic", required=True)
     p.add_argument("--locations", required=True, help="product,location text file")
     p.add_argument("--root", required=True, help="shared folder for state and outputs")
+    p.add_argument("--max-offsets-per-trigger", type=int, default=5_000_000, help="records that one batch of a backlog holds")
     p.add_argument("--window-seconds", type=int, default=windows.LENGTH_S)
     p.add_argument("--slide-seconds", type=int, default=windows.SLIDE_S)
     p.add_argument("--console-rows", type=int, default=0)
     a = p.parse_args(argv)
     spark = build_session(app_name="viewtide-live")
-    records = read_kafka_stream(spark, a.bootstrap_servers, a.topic, a.starting_offsets, a.consumer_group)
-    job = TrailingHourJob(a.root, lambda s: locations_from_lines(read_location_text(s, a.locations)),
+    records = read_kafka_stream(spark, a.bootstrap_servers, a.topic, a.starting_offsets, a.consumer_group, a.max_offsets_per_trigger)
+    job = TrailingHourJob(a.root, LocationFile(a.locations),
                           a.window_seconds, a.slide_seconds, kafka=(a.bootstrap_servers, a.output_topic),
                           console_rows=a.console_rows)
     q = start(spark, with_heartbeat(spark, records), job, f"{a.root}/checkpoint", trigger_seconds=a.slide_seconds)

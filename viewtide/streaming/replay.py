@@ -17,24 +17,34 @@ from viewtide.sources.tables import file_status
 from viewtide.streaming.runner import drain
 
 
+def start_fence(present: DataFrame, root: str) -> DataFrame:
+    """The files (column ``file``) that were there at the first start under ``root``.
+
+    They are written down before anything is read, so a first run that breaks
+    off anywhere and runs again still takes the same files as old.
+    """
+    spark, path = present.sparkSession, f"{root}/fence"
+    if file_status(spark, f"{path}/_SUCCESS") is None:
+        present.select("file").distinct().write.mode("overwrite").parquet(path)
+    return spark.read.schema("file string").parquet(path)
+
+
 def stored_rows(stream: DataFrame, root: str, rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-                starting: str = "earliest") -> DataFrame:
+                fence: DataFrame | None = None) -> DataFrame:
     """Read ``stream`` to its end and return ``rows`` of all micro-batches so far, each once.
 
     A retried batch replaces its own rows; a rerun with the same ``root`` reads
-    only new files.  With ``starting="latest"`` the first run takes what is
-    there as seen, so that only files added later give rows.
+    only new files.  With a ``fence`` (see ``start_fence``) the files in it give no rows;
+    ``stream`` then has their paths in the column ``file``.
     """
-    if starting not in ("earliest", "latest"):
-        raise ValueError("starting must be 'earliest' or 'latest'")
     spark = stream.sparkSession
-    skip = starting == "latest" and file_status(spark, f"{root}/checkpoint") is None
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        kept = rows(batch)
-        (kept.limit(0) if skip else kept).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
+        if fence is not None:
+            batch = batch.join(fence, "file", "left_anti").drop("file")
+        rows(batch).write.mode("overwrite").parquet(f"{root}/rows/batch_id={batch_id}")
 
     drain(stream.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint"))
     if file_status(spark, f"{root}/rows") is None:  # no file at all
-        return rows(spark.createDataFrame([], stream.schema))
+        return rows(spark.createDataFrame([], stream.schema).drop(*(["file"] if fence is not None else [])))
     return spark.read.parquet(f"{root}/rows").drop("batch_id").distinct()
