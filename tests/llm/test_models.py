@@ -110,3 +110,28 @@ def test_damaged_records_are_refused():
             read_record(wrong)
     with pytest.raises(ValueError):
         list(frames(b"not an archive"))
+
+
+def test_damaged_archives_cost_their_own_records(spark, scratch):
+    from viewtide.llm.web_archives import read_archive
+
+    pages = spark.createDataFrame([(i, "http://a.example", f"page {i} " * 50) for i in range(3)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/warc", "2026-01-01T00:00:00Z")
+    archive = bytes(spark.read.format("binaryFile").load(f"{scratch}/warc").where("length > 0").first().content)
+    sizes = [len(content) for _, content in frames(archive)]
+    assert len([r for r in read_archive(archive) if isinstance(r, bytes)]) == 3
+    broken = bytearray(archive)
+    broken[8 + sizes[0] + sizes[1] - 1] ^= 1  # the checksum of the first record
+    kinds = [type(r) for r in read_archive(bytes(broken))]
+    assert kinds == [ValueError, bytes, bytes]
+    assert [type(r) for r in read_archive(archive[:8 + sizes[0] + sizes[1] + 10])] == [bytes, ValueError]
+    assert read_archives(spark, f"{scratch}/warc").where("problem is null").count() == 3
+
+
+def test_toxicity_without_labels_or_documents(spark):
+    from viewtide.llm.toxicity import learn_toxicity, score_toxicity
+
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = learn_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert [(r.score, r.predicted) for r in score_toxicity(docs, model).collect()] == [(0.5, 0)] * 2
+    assert score_toxicity(docs.limit(0), model).collect() == []

@@ -76,6 +76,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
     """A model from ``documents`` (doc_id, text) with ``labels`` (doc_id, toxic) in the training part.
 
     Fits on about ``max_labelled`` labelled rows, chosen by a hash of doc_id.
+    Without any, the model gives every text the score 0.5.
     """
     known = labels.where(in_training(F.col("doc_id")) & F.col("toxic").isNotNull())
     part = max_labelled / max(1, known.count())
@@ -127,8 +128,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
                  pa.ListArray.from_arrays(ends, pa.array(value.astype(np.float32)))], ["toxic", "columns", "shares"])
 
     rows = sample.mapInArrow(features, "toxic int, columns array<int>, shares array<float>").toArrow().combine_chunks()
-    if not rows.num_rows:
-        raise ValueError("no labelled documents to learn from")
+    if not rows.num_rows:  # no evidence for anything: every text gets an even score
+        return ToxicityModel(np.zeros((1 << BUCKET_BITS) + 1, np.float32), 0.0)
     label = (rows["toxic"].to_numpy() > 0).astype(float)
     row = np.repeat(np.arange(len(label)), [len(x) for x in rows["columns"].combine_chunks()])
     column = rows["columns"].combine_chunks().flatten().to_numpy()

@@ -119,17 +119,32 @@ def frames(archive: bytes) -> Iterator[tuple[int, memoryview]]:
         at = end
 
 
-def read_archive(archive: bytes) -> Iterator[bytes]:
-    """The records of one archive, each decompressed on its own."""
+def read_archive(archive: bytes) -> Iterator[bytes | ValueError]:
+    """The records of one archive, each decompressed on its own, or what is wrong with it.
+
+    A damaged frame costs its own record; where the next frame begins can't be
+    told behind a frame without a sound header, so that one is the last.
+    """
     decompressor = zstandard.ZstdDecompressor()
-    for i, (magic, content) in enumerate(frames(archive)):
+    found = enumerate(frames(archive))
+    while True:
+        try:
+            i, (magic, content) = next(found)
+        except StopIteration:
+            return
+        except (ValueError, zstandard.ZstdError) as wrong:
+            yield ValueError(str(wrong))
+            return
         if magic == DICTIONARY_FRAME and i == 0:
             data = bytes(content)
             if data.startswith(ZSTD_MAGIC):
                 data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
             decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data))
         elif magic not in SKIPPABLE_FRAMES:
-            yield decompressor.decompressobj().decompress(content)
+            try:
+                yield decompressor.decompressobj().decompress(content)
+            except zstandard.ZstdError as wrong:
+                yield ValueError(str(wrong))
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
@@ -194,6 +209,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for record in read_archive(content.as_py()):
                     try:
+                        if isinstance(record, ValueError):
+                            raise record
                         rows.append((*read_record(record), None))
                     except ValueError as wrong:
                         rows.append((None, None, None, None, None, str(wrong)))
