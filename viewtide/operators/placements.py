@@ -6,6 +6,8 @@ before it.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from viewtide.operators.joins import bounded_broadcast
@@ -66,3 +68,35 @@ def located_at_the_time(levels: DataFrame, lines: DataFrame) -> DataFrame:
     )
     places = locations_from_lines(lines, ["loaded_at"]).where(usable_location()).withColumnRenamed("product", "products")
     return expand_ticks(cut.join(places, ["loaded_at", "products"]), STAT_KEYS, carry=("location", "loaded_at"))
+
+
+def _spelling(code: Column) -> Column:
+    """A product code without ASCII letter case and without spaces around it."""
+    return F.btrim(F.translate(code, ascii_lowercase, ascii_uppercase), F.lit(" "))
+
+
+def unlocated_causes(counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """``products, views, cause, meant`` for every viewed value without a usable location.
+
+    ``counts``: (products, views), each value once; ``lines``: the location
+    file.  ``meant`` lists the located products that the value names but for
+    letter case, spaces around a code, or several codes in one value.
+    """
+    usable = locations_from_lines(lines).where(usable_location()).select(F.col("product").alias("products")).distinct()
+    rows = counts.join(usable, "products", "left_anti")
+    spelled = usable.select(_spelling(F.col("products")).alias("spelling"), F.col("products").alias("product"))
+    parts = rows.select("products", F.explode(F.split("products", ",")).alias("part"))
+    meant = (
+        parts.select("products", _spelling(F.col("part")).alias("spelling")).where("spelling != ''").join(spelled, "spelling")
+        .groupBy("products").agg(F.array_sort(F.collect_set("product")).alias("meant"))
+    )
+    listed = lines.select(F.substring_index("line", ",", 1).alias("products"), F.lit(True).alias("listed")).distinct()
+    cause = (
+        F.when(F.coalesce(F.btrim("products", F.lit(" ")), F.lit("")) == "", "missing")
+        .when(F.col("listed"), "no_location")
+        .when(F.contains("products", F.lit(",")), "several_codes")
+        .when(F.size("meant") > 0, "spelling")
+        .otherwise("unknown")
+    )
+    found = rows.join(meant, "products", "left").join(listed, "products", "left")
+    return found.select("products", "views", cause.alias("cause"), F.coalesce("meant", F.array().cast("array<string>")).alias("meant"))

@@ -64,3 +64,34 @@ def visitor_sessions(events: DataFrame, gap_s: int = GAP_S) -> DataFrame:
         F.timestamp_micros(F.min("first")).alias("session_start"), F.timestamp_micros(F.max("last")).alias("session_end"),
         F.sum("events").alias("events"), F.sum("views").alias("views"), F.count("product").alias("products"),
     ).select("visitorId", "session_start", "session_end", "events", "views", "products")
+
+
+def landing_and_exit_pages(events: DataFrame, gap_s: int = GAP_S) -> DataFrame:
+    """Per page: sessions that saw it, began with it, ended with it or saw no other page.
+
+    Events without a page keep a session going.  Copies of an event change
+    neither a first, a last nor a set of pages.
+    """
+    time = F.unix_micros("arrival_ts")
+    order = F.struct(time.alias("time"), "topic", "partition", "offset", "event_index")
+    seen = materialize(
+        events.where(F.col("visitorId").isNotNull())
+        .groupBy("visitorId", F.floor(time / (PANE_S * 1_000_000)).alias("pane"), "pageName")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last")), "session-pages")
+    panes = seen.groupBy("visitorId", "pane").agg(F.min("first.time").alias("first"), F.max("last.time").alias("last"))
+    numbered = pane_sessions(panes, gap_s).select("visitorId", "pane", "session_no")
+    pages = materialize(
+        seen.where(F.col("pageName").isNotNull()).join(numbered, ["visitorId", "pane"])
+        .groupBy("visitorId", "session_no", "pageName").agg(F.min("first").alias("first"), F.max("last").alias("last")), "session-pages")
+    ends = pages.groupBy("visitorId", "session_no").agg(
+        F.min(F.struct("first", "pageName"))["pageName"].alias("entry"), F.max(F.struct("last", "pageName"))["pageName"].alias("exit"),
+        (F.count(F.lit(1)) == 1).cast("long").alias("single"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def counted(page, entries, exits, bounces):
+        return F.struct(page.alias("pageName"), entries.alias("entries"), exits.alias("exits"), bounces.alias("bounces"))
+
+    both = F.array(counted(F.col("entry"), one, none, F.col("single")), counted(F.col("exit"), none, one, none))
+    rows = ends.select(F.inline(both)).withColumn("sessions", none).unionByName(
+        pages.select("pageName", one.alias("sessions"), none.alias("entries"), none.alias("exits"), none.alias("bounces")))
+    return rows.groupBy("pageName").agg(*[F.sum(c).alias(c) for c in ("sessions", "entries", "exits", "bounces")])

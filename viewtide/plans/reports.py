@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.operators import graphs, models, pairs, reports, sessions, sketches, stats, visits
 from viewtide.operators.decode import decode_records
-from viewtide.operators.events import ingest, product_views
+from viewtide.operators.events import explode_events, flat_events, ingest, product_views
 from viewtide.plans import inputs
 from viewtide.schemas import GENRE_KEYS, STAT_KEYS
 
@@ -94,6 +94,18 @@ def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def landing_and_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where sessions begin and end, and pages that are the only one of a session."""
+    return sessions.landing_and_exit_pages(ingest(inputs.raw_records(spark, data_dir)))
+
+
+def search_term_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors did after searching for a term."""
+    events = explode_events(decode_records(inputs.raw_records(spark, data_dir))).withColumn(
+        "term_text", F.col("properties")["searchTerm"])
+    return visits.search_outcomes(flat_events(events, ["name", "term_text"]))
+
+
 def co_viewed_product_pairs(spark: SparkSession, data_dir: str, min_visits: int = 2) -> DataFrame:
     """Product pairs viewed in the same visit."""
     return pairs.co_viewed_pairs(inputs.views(spark, data_dir, ["products"]), min_visits)

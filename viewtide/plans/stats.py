@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.operators import placements, stats
 from viewtide.plans import inputs
@@ -64,3 +64,9 @@ def stats_sql(spark: SparkSession, data_dir: str, events_name: str = "product_vi
 def stats_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each located row as the JSON message consumers receive."""
     return stats.messages(located_stats(spark, data_dir))
+
+
+def unlocated_product_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each viewed product value that has no usable location."""
+    counts = inputs.views(spark, data_dir, ["products"]).groupBy("products").agg(F.count(F.lit(1)).alias("views"))
+    return placements.unlocated_causes(counts, inputs.location_lines(spark, data_dir))
