@@ -41,3 +41,12 @@ def test_join_is_above_the_aggregate_and_broadcast(spark):
     join_at = plan.index("Join LeftOuter")
     assert plan.index("Aggregate", join_at) > join_at
     assert "BroadcastHashJoin" in _plan(df) or "broadcast" in plan.lower()
+
+
+def test_payloads_stay_out_of_shuffles(spark):
+    from viewtide.plans import history, ingest
+
+    for job, columns in ((ingest.repeated_payloads, ("value",)), (history.visitor_retention_daily, ("events", "source_file"))):
+        plan = job(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+        below = [line for line in plan.split("\n") if "partial_" in line or "HashAggregate(keys" in line]
+        assert below and not any(f"{c}#" in line for c in columns for line in below)

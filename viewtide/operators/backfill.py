@@ -8,8 +8,6 @@ from viewtide.functions.times import utc_date
 from viewtide.session import materialize
 from viewtide.schemas import CONTEXT_FIELDS, PROPERTY_FIELDS
 
-_CANON = ["_events_key", "_context_key"]
-
 
 def canonical_columns() -> dict:
     """Comparable stand-ins for the map columns: maps cannot be grouped on,
@@ -30,9 +28,7 @@ def envelope_digest():
 
 def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
     """Rows equal in every column count once (a dump loaded twice)."""
-    keyed = envelopes.withColumns(canonical_columns())
-    cols = ["record_key", "arrival_ts", "source_file", "account"] + _CANON
-    return keyed.dropDuplicates(cols).drop(*_CANON)
+    return envelopes.withColumn("_digest", envelope_digest()).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def flatten_envelopes(envelopes: DataFrame, keep: list[str] | None = None) -> DataFrame:

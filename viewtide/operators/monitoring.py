@@ -11,10 +11,16 @@ OFFSET_CHUNK = 100_000
 
 def repeated_payloads(records: DataFrame) -> DataFrame:
     """Payloads sent again under new offsets: groups of (topic, partition,
-    key, value) over distinct records holding two or more offsets."""
+    key, value) holding two or more offsets.
+
+    ``records`` may hold redelivered copies.  Values are compared by their
+    SHA-256, so payloads aren't shuffled.
+    """
     return (
         records.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .groupBy("topic", "partition", "key", "value")
+        .select("topic", "partition", "key", F.sha2("value", 256).alias("digest"), "offset", "timestamp")
+        .distinct()
+        .groupBy("topic", "partition", "key", "digest")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.min("offset").alias("first_offset"),
@@ -23,7 +29,7 @@ def repeated_payloads(records: DataFrame) -> DataFrame:
             F.max("timestamp").alias("last_ts"),
         )
         .where(F.col("records") >= 2)
-        .drop("value")
+        .drop("digest")
     )
 
 

@@ -66,7 +66,7 @@ def backfill_daily_product_views(spark: SparkSession, data_dir: str) -> DataFram
 
 def visitor_retention_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily visitor cohorts and their return days."""
-    return backfill.visitor_retention(_envelopes(spark, data_dir))
+    return backfill.visitor_retention(inputs.envelopes(spark, data_dir))
 
 
 def replay_trailing_hour_product_locations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corrupt_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose value is not a decodable envelope, with a reason."""
-    return decode.quarantine(inputs.records(spark, data_dir))
+    # The few rows that are left are compared, not all payloads.
+    return decode.quarantine(inputs.raw_records(spark, data_dir)).distinct()
 
 
 def explode_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def dedup_redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads the producer sent again under new offsets."""
-    return monitoring.repeated_payloads(inputs.records(spark, data_dir))
+    return monitoring.repeated_payloads(inputs.raw_records(spark, data_dir))
 
 
 def partition_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
