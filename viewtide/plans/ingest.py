@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from viewtide.operators import decode, events as ev, monitoring, profiles
 from viewtide.operators.events import view_columns
+from viewtide.operators.pseudonyms import KEPT_FIELDS, pseudonymise
 from viewtide.plans import inputs
+from viewtide.session import run_folder
 from viewtide.sources.records import with_copies
 
 COORDS = ["topic", "partition", "offset", "event_index"]
@@ -113,3 +115,15 @@ def genre_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_catalog_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A product catalogue derived from the views."""
     return profiles.product_catalog(inputs.views(spark, data_dir, inputs.COUNT_COLUMNS))
+
+
+def pseudonymised_events(spark: SparkSession, data_dir: str, secret: str = "change-me", path: str | None = None) -> DataFrame:
+    """A copy of the event table for analysts, without personal data, written to the new folder ``path``.
+
+    With the same ``secret`` a visitor has the same pseudonym in every copy.
+    """
+    columns = ["arrival_ts", "visitorId", "userId", "ipaddress", "referer", *KEPT_FIELDS]
+    copy = pseudonymise(inputs.events(spark, data_dir, columns=columns), secret)
+    path = path or run_folder(spark, "pseudonymised_events")
+    copy.write.parquet(path)
+    return spark.read.schema(copy.schema).parquet(path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from viewtide.operators import graphs, models, pairs, reports, sessions, sketches, stats, visits
+from viewtide.operators import attribution, graphs, models, pairs, reports, sessions, sketches, stats, visits
 from viewtide.operators.decode import decode_records
 from viewtide.operators.events import explode_events, flat_events, ingest, product_views
 from viewtide.plans import inputs
@@ -150,3 +150,8 @@ def product_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_view_repeat_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time between repeated views of a product inside a visit, per visitor and product."""
     return visits.view_repeat_gaps(product_views(ingest(inputs.raw_records(spark, data_dir), ["event_ts_text"])))
+
+
+def cart_referer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products put into the cart per outside site that last referred their visitor."""
+    return attribution.cart_referers(decode_records(inputs.raw_records(spark, data_dir)))
