@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -38,6 +40,35 @@ def test_more_languages_than_a_word_has_bits(spark):
     assert sum(r.lang == r.lang_pred for r in found) > 1380
 
 
+def test_languages_equal_exact_sets_of_grams(spark):
+    docs = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "documents").select("doc_id", "text", "lang")
+    rows = docs.collect()
+
+    def grams(text):
+        letters = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in (text or "").encode().lower())
+        padded = b"   " + letters + b"   "
+        return [g for g in (padded[i:i + 4] for i in range(len(padded) - 3)) if g.strip(b" ")]
+
+    used = {}
+    for r in rows:
+        if r.lang is not None and zlib.crc32(str(r.doc_id).encode()) % 3 != 1:
+            used.setdefault(r.lang, Counter()).update(grams(r.text))
+    rate = {lang: {g: n / count.total() for g, n in count.items() if n / count.total() >= 1e-5} for lang, count in used.items()}
+    most = Counter()
+    for own in rate.values():
+        most |= Counter(own)
+    known = {lang: {g for g, r in own.items() if r >= 0.2 * most[g]} for lang, own in rate.items()}
+    found = {r.doc_id: r for r in identify(docs, learn_filters(docs, sample_per_language=10**9)).collect()}
+    assert len(found) == len(rows)
+    for r in rows:
+        own = grams(r.text)
+        share = {lang: sum(g in known[lang] for g in own) / max(1, len(own)) for lang in known}
+        if found[r.doc_id].lang_pred != "und":
+            # False matches of the filters are corrected on average only.
+            assert found[r.doc_id].score == pytest.approx(max(share.values()), abs=0.02)
+            assert share[found[r.doc_id].lang_pred] > max(share.values()) - 0.02
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some text", None)]], ids=["no rows", "no lang"])
 def test_nothing_to_learn_languages_from(spark, rows):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

@@ -45,7 +45,7 @@ def runs(
         count = max(1, len(text) // part_bytes)
         cuts = [len(text) * k // count for k in range(count + 1)]
         for start, end in zip(cuts, cuts[1:], strict=False):
-            parts.append(b" " + text[start:end])
+            parts.append(text[start:end])
             owners.append(i)
             size += end - start + GAP
             if size > RUN_BYTES:
@@ -57,7 +57,8 @@ def runs(
 
 def _joined(parts: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) + GAP
-    data = np.frombuffer((b" " * GAP).join(parts) + b" " * 2 * GAP, np.uint8)
+    # White space comes first, so that no n-gram of one text reaches into the next.
+    data = np.frombuffer(b"".join(b" " * GAP + part for part in parts) + b" " * GAP, np.uint8)
     return data, np.cumsum(lengths) - lengths, np.array(owners)
 
 

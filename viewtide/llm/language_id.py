@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtide.llm.char_grams import SPREAD, blank, grams, in_training, runs
+from viewtide.session import materialize
 
 GRAM = 4
 CELL_BITS = 18
@@ -109,6 +110,7 @@ def learn_filters(documents: DataFrame, sample_per_language: int = 5000) -> Lang
     sample = known.select("doc_id", "text", "lang").join(F.broadcast(parts), "lang").where(chosen)
     counted = sample.select(F.col("text").cast("binary"), "language").mapInArrow(
         count, "gram long, language int, n long").groupBy("gram", "language").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "language-grams")  # texts are read once
     totals = np.zeros(len(languages))
     table = counted.groupBy("language").agg(F.sum("n").alias("n")).collect()
     for row in table:
