@@ -198,25 +198,27 @@ def neighbour_pairs(vectors: DataFrame, bits: int, angle: float) -> DataFrame:
 def linked_members(pairs: DataFrame, members: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
     """(id, other, n): for each member of class src the links into class dst, and one of them.
 
-    Members of dst come in blocks, so no row is made per pair.
+    Classes come in blocks of about GROUP members, and a pair of blocks is compared at
+    once, so no row is made per pair of members.
     """
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            rows = []
-            for i, vector, others, block in zip(*batch.columns, strict=True):
-                v, m = np.array(vector.as_py(), float), np.array(block.as_py(), float)
-                near = np.flatnonzero(m @ v / np.linalg.norm(m, axis=1) / np.linalg.norm(v) >= cosine)
-                if len(near):
-                    rows.append((i.as_py(), others[int(near[0])].as_py(), len(near)))
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 3,
-                                  ["id", "other", "n"])
-
-    full = members.join(vectors.select("id", "vector"), "id")
-    blocks = full.groupBy(F.col("leader").alias("dst"), F.floor(F.rand(1) * F.col("size") / GROUP).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("m"))
-    rows = pairs.join(full.withColumnRenamed("leader", "src"), "src").join(blocks, "dst")
-    return rows.select("id", "vector", "m.id", "m.vector").toDF("id", "vector", "others", "block").mapInArrow(
-        count, "id long, other long, n long")
+            found = [np.empty((3, 0), np.int64)]
+            for own, others in zip(batch.column("own"), batch.column("others"), strict=True):
+                own, others = own.values, others.values
+                near = matrix(own.field("vector")) @ matrix(others.field("vector")).T >= cosine
+                n, ids = near.sum(1), others.field("id").to_numpy()
+                found.append(np.stack([own.field("id").to_numpy(), ids[near.argmax(1)], n])[:, n > 0])
+            yield pa.record_batch([pa.array(c) for c in np.concatenate(found, 1)], ["id", "other", "n"])
+
+    # By a hash, so that a task that runs again makes the same blocks.
+    block = F.pmod(F.xxhash64("id", F.lit(3)), F.ceil(F.col("size") / GROUP))
+    blocks = materialize(members.join(pairs.select(F.col("src").alias("leader")).distinct(), "leader", "left_semi")
+                         .join(vectors.select("id", "vector"), "id").groupBy("leader", block.alias("block"))
+                         .agg(F.collect_list(F.struct("id", "vector")).alias("members")), "vector-classes")
+    rows = pairs.join(blocks.select(F.col("leader").alias("src"), F.col("members").alias("own")), "src")
+    rows = rows.join(blocks.select(F.col("leader").alias("dst"), F.col("members").alias("others")), "dst")
+    return rows.select("own", "others").mapInArrow(count, "id long, other long, n long")
 
 
 def vector_groups(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
@@ -229,9 +231,11 @@ def vector_groups(embeddings: DataFrame, cosine: float = 0.9) -> DataFrame:
     """
     angle = float(np.arccos(cosine))
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    # Single precision stays as it is where vectors are moved; all comparing is done in double precision.
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
     vectors = materialize(embeddings.where(
         F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0)
-    ).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector")), "vectors")
+    ).select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast(kind).alias("vector")), "vectors")
     # About eight unrelated vectors share a bucket.
     bits = max(2, vectors.count().bit_length() - 3)
     members = materialize(classes(vectors, materialize(projections(vectors, bits, 0, angle / 2), "vectors"), angle), "vector-classes")
