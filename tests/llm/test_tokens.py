@@ -1,6 +1,7 @@
 """Token jobs against direct encoding of each text."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from viewtide.llm import word_encoding
 from viewtide.llm.bit_packing import bits_for, pack, unpack
-from viewtide.llm.sequence_packing import pack_documents
+from viewtide.llm.sequence_packing import pack_documents, sum_of_squares
 from viewtide.llm.token_files import TokenFile, encode_file, read_token_files, write_token_files
 from viewtide.llm.token_lengths import length_histogram
 
@@ -91,12 +92,40 @@ def test_packed_sequences(spark, encoder):
 
 def test_length_histogram(spark, encoder):
     lengths = np.array([len(direct(encoder, t)) for t in TEXTS])
-    for row in length_histogram(documents(spark, TEXTS), FILE).collect():
-        assert row.documents == (lengths == row.length).sum() and row.documents_over == (lengths > row.length).sum()
+    rows = length_histogram(documents(spark, TEXTS), FILE).collect()
+    assert sorted(r.length for r in rows) == sorted(set(lengths.tolist()))
+    for row in rows:
+        over = lengths > row.length
+        assert (row.documents, row.documents_over) == ((lengths == row.length).sum(), over.sum())
+        assert (row.tokens, row.tokens_over) == (lengths[lengths == row.length].sum(), lengths[over].sum())
         assert row.truncated_tokens == np.minimum(lengths, row.length).sum()
         assert row.quantile == pytest.approx((lengths <= row.length).mean())
 
 
+@given(st.lists(st.integers(1, 12), max_size=60))
+def test_pieces_go_where_the_sum_of_squares_is_smallest(lengths):
+    sequence, offset = sum_of_squares(np.array(lengths, np.int64), 12)
+    gaps = []
+
+    def squares(gaps):
+        return sum(n * n for gap, n in Counter(gaps).items() if gap)
+
+    for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
+        at = sequence[i]
+        before = gaps[at] if at < len(gaps) else 12
+        assert offset[i] == 12 - before and lengths[i] <= before
+        choices = [squares([*gaps[:k], gaps[k] - lengths[i], *gaps[k + 1:]]) for k in range(len(gaps)) if gaps[k] >= lengths[i]]
+        fresh = squares([*gaps, 12 - lengths[i]])
+        if at == len(gaps):
+            gaps.append(12)
+            assert not choices or fresh <= min(choices)
+            taken = fresh
+        else:
+            taken = squares([*gaps[:at], before - lengths[i], *gaps[at + 1:]])
+        gaps[at] -= lengths[i]
+        assert taken <= min([fresh, *choices]) + 1  # near ties go to an open sequence
+
+
 def test_empty_tables(spark, scratch):
     none = documents(spark, [])
     assert length_histogram(none, FILE).count() == pack_documents(none, FILE, 1, 256).count() == 0

@@ -63,7 +63,11 @@ def token_pieces(
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the place in it of every piece, longest pieces first."""
+    """The sequence and the place in it of every piece, longest pieces first.
+
+    Changes are compared without their constant parts (at most one), so a near
+    tie goes to a sequence that is open already.
+    """
     sequence = np.zeros(len(lengths), np.int64)
     offset = np.zeros(len(lengths), np.int64)
     open_by_gap: list[list[int]] = [[] for _ in range(capacity)]
