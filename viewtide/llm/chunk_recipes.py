@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from viewtide.session import materialize
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-#: A chunk has at least 64 characters and ends behind the next four that read the same
-#: backwards, in any script.  Scripts without case have too many characters for that to
-#: happen often, so a punctuation mark and the letter behind it end a chunk there too.
-#: At 4096 characters it ends anyway.
-CHUNK = r"(?s).{64,4092}?(?:\p{P}\p{Lo}|(.)(.)\2\1)|.{1,4096}"
+#: A chunk has at least 64 characters and ends behind a punctuation mark and the letter
+#: after it, if that is a capital or has no case; Latin consonants don't count, as there
+#: would be too many cuts.  Text without such a place ends a chunk behind four characters
+#: that read the same backwards, and at 4096 characters it ends anyway.
+CHUNK = r"(?s).{64,4094}?\p{P}[\p{Lu}\p{Lo}&&[^B-DF-HJ-NP-TV-Z]]|.{512,4092}?(.)(.)\2\1|.{1,4096}"
 
 
 def without_white_space(text: Column) -> Column:
