@@ -92,6 +92,18 @@ def test_streaming_replay_matches(spark, scratch):
     assert reports[360] == (4, 1, 3)
 
 
+def test_published_ticks_take_little_disk(spark, scratch):
+    """A row that stays the same for an hour is sent 360 times, but adds a few bytes per tick."""
+    _setup(scratch)
+    job = replay(spark, scratch, lambda s: locations_from_lines(read_location_lines(s, scratch)), os.path.join(scratch, "live"),
+                 file_filter="tracking_records.parquet")
+    sent = job.messages(spark).count()
+    size = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{job.out}/messages") for f in files)
+    assert sent == job.published(spark).count() > 360
+    assert size < 20 * sent
+    assert spark.read.parquet(f"{job.out}/published_spans").count() < 20
+
+
 def test_rejects_per_tick(spark, scratch):
     _setup(scratch)
     rows = ticks.unlocated_products_per_tick(spark, scratch).where(F.col("window_end") == ts(0, 0, 20)).collect()

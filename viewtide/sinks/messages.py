@@ -49,8 +49,11 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, acks:
 
 
 def write_message_files(messages: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the messages as JSON lines of (window_end, value)."""
-    messages.select("window_end", "value").write.mode("overwrite").json(path)
+    """Overwrite ``path`` with the messages as compressed JSON lines of (window_end, value).
+
+    Neighbouring messages mostly differ in their tick alone and then take a few bytes each.
+    """
+    messages.select("window_end", "value").write.mode("overwrite").json(path, compression="gzip")
 
 
 def console_messages(messages: DataFrame, rows: int = 20, checkpoint: str | None = None):
