@@ -69,8 +69,10 @@ def with_heartbeat(spark: SparkSession, records: DataFrame, rows_per_second: int
 class TrailingHourJob:
     """State and outputs of one live job under ``root``.
 
-    Layout: the pane store's folders, ``published``, ``messages``, ``rejects``,
-    ``reports`` and ``quarantine``, each per batch id.
+    Layout: the pane store's folders, ``published_spans``, ``messages``, ``rejects``,
+    ``reports`` and ``quarantine``, each per batch id.  A published row mostly stays
+    the same over many ticks, so ``published_spans`` holds it once with its first tick
+    and the one after its last; ``published`` gives a row per tick.
     """
 
     #: Columns that tell one view from another; equal rows are copies.
@@ -186,18 +188,19 @@ class TrailingHourJob:
             return
         panes = panes if panes is not None else self._panes(spark, batch_id, after_s + self.slide_s - self.length_s, upto_s - self.slide_s)
         levels = windows.between_ticks(windows.sliding_levels(panes, self.keys, self.length_s, self.slide_s), after_s, upto_s, self.slide_s)
+        spans = f"{self.out}/published_spans/batch_id={batch_id}"
         if self.locations is None:
-            counts = windows.expand_ticks(levels, self.keys, slide_s=self.slide_s)
-            counts.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
+            levels.write.mode("overwrite").parquet(spans)
             return
         joined = stats.join_locations(levels, self.locations(spark)).persist()
-        located = windows.expand_ticks(stats.located(joined), self.keys, slide_s=self.slide_s, carry=("location",))
-        located.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
+        stats.located(joined).write.mode("overwrite").parquet(spans)
         if self.write_rejects:
             rejects = windows.expand_ticks(stats.unlocated(joined), self.keys, slide_s=self.slide_s, carry=("location",))
             rejects.write.mode("overwrite").parquet(f"{self.out}/rejects/batch_id={batch_id}")
         if self.write_messages or self.kafka or self.console_rows:
-            msgs = stats.messages(spark.read.parquet(f"{self.out}/published/batch_id={batch_id}"), carry=["window_end"])
+            # The text of a message is made once for all its ticks.
+            texts = stats.messages(spark.read.parquet(spans).withColumn("cnt", F.col("level")), carry=["t", "next_t", "level"])
+            msgs = windows.expand_ticks(texts, ["value"], slide_s=self.slide_s).select("window_end", "value")
             if self.write_messages:
                 write_message_files(msgs, f"{self.out}/messages/batch_id={batch_id}")
             if self.kafka:
@@ -227,7 +230,8 @@ class TrailingHourJob:
 
     # -- outputs ---------------------------------------------------------
     def published(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.out}/published").drop("batch_id")
+        carry = () if self.locations is None else ("location",)
+        return windows.expand_ticks(spark.read.parquet(f"{self.out}/published_spans"), self.keys, slide_s=self.slide_s, carry=carry)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(f"{self.out}/rejects").drop("batch_id")

@@ -16,7 +16,14 @@ from viewtide.operators.alerts import spikes_from_slots
 from viewtide.streaming.live import TrailingHourJob, run_replay
 
 
-class DistinctVisitorsJob(TrailingHourJob):
+class MetricJob(TrailingHourJob):
+    """A live job whose published rows are stored as they are."""
+
+    def published(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(f"{self.out}/published").drop("batch_id")
+
+
+class DistinctVisitorsJob(MetricJob):
     def __init__(self, root: str, length_s: int = windows.LENGTH_S, slide_s: int = windows.SLIDE_S):
         super().__init__(root, None, length_s, slide_s, keys=["visitorId"])
 
@@ -34,7 +41,7 @@ class DistinctVisitorsJob(TrailingHourJob):
         ticks.write.mode("overwrite").parquet(f"{self.out}/published/batch_id={batch_id}")
 
 
-class SpikeAlertJob(TrailingHourJob):
+class SpikeAlertJob(MetricJob):
     """Alerts per closed 10-minute slot.  The clock is the start of the open
     slot; a slot is published once, when the clock passes its end."""
 
