@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import brute as B
 from conftest import data_dir
 from records_util import record, ts, write_lines, write_records
-from viewtide.plans import reports, stats
+from viewtide.operators import attribution
+from viewtide.operators.decode import decode_records
+from viewtide.plans import inputs, reports, stats
 
 ODD = data_dir("odd")
 
@@ -72,3 +74,11 @@ def test_unlocated_products_add_up(spark):
     for r in rows:
         parts = {norm(p) for p in (r.products or "").split(",")} - {""}
         assert r.meant == sorted((p for p in usable if norm(p) in parts), key=str.encode)
+
+
+def test_cart_referers_parse_no_record_in_a_filter(spark):
+    """A filter that moved below the decoding would parse each record once for every field it names."""
+    records = inputs.raw_records(spark, data_dir("sf0.001"))
+    visits = attribution.visits_with_touch_or_cart(decode_records(records))
+    filters = [line for line in visits._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert filters and not any("from_json" in line for line in filters)

@@ -27,14 +27,15 @@ def visits_with_touch_or_cart(decoded: DataFrame, own_hosts: Sequence[str] = OWN
     ``touch`` holds arrival, coordinates and host of a record from another site, else null;
     ``carted`` lists the product of each cart event.  Corrupt records have neither.
     """
-    host = F.lower(http_host(F.col("context")["referer"]))
-    outside = host.isNotNull() & ~host.isin([h.lower() for h in own_hosts])
     carts = F.filter("events", lambda e: F.coalesce(e["name"] == CART_EVENT, F.lit(False)))
-    visits = decoded.select(
-        "topic", "partition", "offset", "arrival_ts", F.col("context")["visitorId"].alias("visitorId"),
-        F.when(outside, host).alias("host"),
-        F.coalesce(F.transform(carts, lambda e: e["properties"]["products"]), F.array().cast("array<string>")).alias("carted"),
-    )
+    carted = F.coalesce(F.transform(carts, lambda e: e["properties"]["products"]), F.array().cast("array<string>"))
+    fields = F.struct(F.lower(http_host(F.col("context")["referer"])).alias("host"), F.col("context")["visitorId"].alias("visitorId"),
+                      carted.alias("carted"))
+    # Filters aren't moved below an explode; below the decoding, they would parse each record many times.
+    read = decoded.select("topic", "partition", "offset", "arrival_ts", F.explode(F.array(fields)).alias("visit"))
+    visits = read.select("topic", "partition", "offset", "arrival_ts", "visit.*")
+    outside = ~F.col("host").isin([h.lower() for h in own_hosts])
+    visits = visits.withColumn("host", F.when(outside, F.col("host")))
     # Redelivered copies are equal rows.
     visits = visits.where(F.col("host").isNotNull() | (F.size("carted") > 0)).distinct()
     touch = F.struct("arrival_ts", "topic", "partition", "offset", "host")
@@ -63,7 +64,7 @@ def cart_referers(decoded: DataFrame, own_hosts: Sequence[str] = OWN_HOSTS, look
 
     Cart events without a touch in the ``lookback`` before them count under a null host.
     """
-    credited = with_last_touch(visits_with_touch_or_cart(decoded, own_hosts))
+    credited = with_last_touch(materialize(visits_with_touch_or_cart(decoded, own_hosts), "touches"))
     recent = F.col("touch.arrival_ts") >= F.col("arrival_ts") - F.lit(lookback)
     return (
         credited.select(F.when(recent, F.col("touch.host")).alias("host"), "visitorId", F.explode("carted").alias("product"))
