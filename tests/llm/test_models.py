@@ -6,9 +6,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from viewtide.llm import queries
+from viewtide.llm.char_grams import runs
 from viewtide.llm.language_id import identify, learn_filters
 from viewtide.llm.vector_neighbours import neighbour_pairs, vector_groups
 from viewtide.llm.web_archives import frames, read_archives, read_record, record_bytes, write_archives
@@ -23,6 +25,11 @@ def test_held_out_languages(spark):
     assert total > 3000 and right / total > 0.98
 
 
+def test_texts_are_scanned_in_small_runs():
+    sizes = [len(data) for data, _, _ in runs(pa.array([b"word " * 2000] * 400), letters_only=True)]
+    assert sum(sizes) > 4_000_000 and max(sizes) < 600_000
+
+
 def test_language_of_odd_texts(spark):
     docs = read_table(spark, DATA, "documents")
     odd = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (3, "12 ²!", 0.5), (4, "é", 0.5)], "doc_id long, text string, score double")

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Bytes of text handled together, which bounds a task's memory.
-RUN_BYTES = 2 << 20
+#: Bytes of text handled together.  A task needs some 60 bytes of memory for each.
+RUN_BYTES = 1 << 19
+#: Longer texts are cut into parts of at least this size.
+PART_BYTES = 2 << 20
 #: White space between texts; n-grams have at most so many bytes.
 GAP = 8
 #: Odd multiplier of multiplicative hashing: 2^64 over the golden ratio.
@@ -31,7 +33,7 @@ def in_training(doc_id: Column) -> Column:
 
 
 def runs(
-    texts: pa.Array, letters_only: bool, part_bytes: int = RUN_BYTES
+    texts: pa.Array, letters_only: bool, part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Joined bytes of some texts (binary; null counts as empty).
 

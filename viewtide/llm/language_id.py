@@ -129,10 +129,11 @@ def identify(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = filters.predict(batch.column(batch.num_columns - 1))
-            yield pa.record_batch([*batch.columns[:-1], pa.array(names, pa.string()), pa.array(score, pa.float64())],
-                                  [*batch.schema.names[:-1], "lang_pred", "score"])
-
-    names = [f"`{c}`" for c in documents.columns if c not in ("lang_pred", "score")]
-    schema = documents.select(*names).schema.add("lang_pred", "string").add("score", "double")
-    return documents.select(*names, F.col("text").cast("string").cast("binary").alias("text_bytes")).mapInArrow(predict, schema)
+            names, score = filters.predict(batch.column(text).cast(pa.binary()))
+            yield pa.record_batch([*batch.columns, pa.array(names, pa.string()), pa.array(score, pa.float64())],
+                                  [*batch.schema.names, "lang_pred", "score"])
+
+    names = [c for c in documents.columns if c not in ("lang_pred", "score")]
+    text = [c.lower() for c in names].index("text")
+    rows = documents.select(*[f"`{c}`" for c in names])
+    return rows.mapInArrow(predict, rows.select("*").schema.add("lang_pred", "string").add("score", "double"))

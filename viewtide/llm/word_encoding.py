@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are encoded in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 #: Words remembered per task; further words are encoded again when they recur.
 REMEMBERED_WORDS = 500_000
 
