@@ -8,7 +8,7 @@ from conftest import data_dir
 from records_util import record, ts, write_lines, write_records
 from viewtide.operators import attribution
 from viewtide.operators.decode import decode_records
-from viewtide.plans import inputs, reports, stats
+from viewtide.plans import reports, stats
 
 ODD = data_dir("odd")
 
@@ -78,7 +78,8 @@ def test_unlocated_products_add_up(spark):
 
 def test_cart_referers_parse_no_record_in_a_filter(spark):
     """A filter that moved below the decoding would parse each record once for every field it names."""
-    records = inputs.raw_records(spark, data_dir("sf0.001"))
+    records = spark.range(3).selectExpr("cast(null as binary) key", "cast(cast(id as string) as binary) value", "'t' topic",
+                                        "0 partition", "id offset", "timestamp_seconds(id) timestamp")
     visits = attribution.visits_with_touch_or_cart(decode_records(records))
     filters = [line for line in visits._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
     assert filters and not any("from_json" in line for line in filters)
