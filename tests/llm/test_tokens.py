@@ -43,6 +43,16 @@ def test_long_texts_are_cut_between_words(encoder, monkeypatch):
     assert got == [i for t in texts for i in direct(encoder, t)]
 
 
+def test_tasks_share_an_encoder_of_bounded_size():
+    encoder = word_encoding.shared_encoder(FILE)
+    assert word_encoding.shared_encoder(FILE) is encoder
+    words = [f"w{i:x}" for i in range(150_000)]
+    for _ in encoder.encode(pa.array([" ".join(words)])):
+        assert len(encoder._known) <= 1 << 17
+    (_, _, ids, _), = encoder.encode(pa.array([words[-1]]))
+    assert ids.tolist() == direct(encoder, words[-1])
+
+
 @given(st.integers(1, 32), st.lists(st.integers(0, 2**32 - 1), max_size=40))
 def test_bit_packing_round_trip(width, values):
     values = np.array([v & ((1 << width) - 1) for v in values], np.uint32)

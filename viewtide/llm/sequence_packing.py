@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtide.llm.word_encoding import WordEncoder
+from viewtide.llm.word_encoding import shared_encoder
 from viewtide.session import materialize
 
 #: Pieces packed together; each group leaves a handful of sequences unfilled.
@@ -38,7 +38,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         for batch in batches:
             doc_ids, places = batch.column("doc_id"), batch.column("place")
             for first, _, ids, counts in encoder.encode(batch.column("text")):

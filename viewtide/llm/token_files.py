@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from viewtide.llm.binary_files import read_files, write_files
 from viewtide.llm.bit_packing import bits_for, pack, unpack
-from viewtide.llm.word_encoding import WordEncoder
+from viewtide.llm.word_encoding import shared_encoder
 from viewtide.session import materialize
 
 MAGIC = b"TIDS"
@@ -80,7 +80,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, voca
     width = bits_for(vocabulary_size)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def file() -> pa.RecordBatch:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtide.llm.word_encoding import WordEncoder
+from viewtide.llm.word_encoding import shared_encoder
 from viewtide.session import materialize
 
 #: Lengths per block of the two-level running sums.
@@ -25,7 +25,7 @@ def length_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """(length, documents): whole texts per number of token ids; null counts as empty."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, found = WordEncoder(tokenizer_file), Counter()
+        encoder, found = shared_encoder(tokenizer_file), Counter()
         for batch in batches:
             for _, _, _, counts in encoder.encode(batch.column(0), want_ids=False):
                 found.update(counts.tolist())

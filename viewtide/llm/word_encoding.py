@@ -2,7 +2,7 @@
 
 For tokenizer files whose splitter drops white space, so that every word
 between spaces is encoded on its own.  Most words of a corpus repeat: each is
-encoded by the tokenizers library once per task, and texts are assembled from
+encoded by the tokenizers library once per process, and texts are assembled from
 the stored ids with array operations.  The ids equal those of
 ``Tokenizer.encode(text, add_special_tokens=False)``.
 """
@@ -13,6 +13,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ import pyarrow.compute as pc
 
 #: Texts are encoded in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 1 << 20
-#: Words remembered per task; further words are encoded again when they recur.
-REMEMBERED_WORDS = 500_000
+#: Words remembered per process, some 200 bytes each; further words are encoded again when they recur.
+REMEMBERED_WORDS = 1 << 17
 
 _MARKS = "!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 _SPACE = re.compile(r"[ \t\n\r\f\v]")
@@ -40,8 +41,18 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def shared_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process: tasks that run one after the other load the file and learn its words once."""
+    return _encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed: int) -> WordEncoder:
+    return WordEncoder(tokenizer_file)
+
+
 class WordEncoder:
-    """Encodes batches of texts; one instance serves all batches of a task."""
+    """Encodes batches of texts."""
 
     def __init__(self, tokenizer_file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
