@@ -6,11 +6,9 @@ before place ceil((i+1)/f).  Each place goes to the block that is due first of
 those that may come (Pfair scheduling).  Up to any place, every source is then
 less than one block away from its share.
 
-The order follows from the sources and their shares alone.  One pass over the
-places notes how many blocks each source has had at every CHUNK-th place; from
-there the chunks are written out in parallel.  Blocks grow with the corpus, so
-that pass stays short.  Sources beyond a number share places in groups, inside
-of which the same schedule deals them out.  Built-in functions only.
+The order follows from the sources and their shares alone, by the same rule for
+any number of sources and places.  It is found by splitting the blocks by their
+due places, level by level, in parallel.  Built-in functions only.
 """
 
 from __future__ import annotations
@@ -22,10 +20,10 @@ from viewtide.session import materialize
 
 #: A source is numbered in so many parallel slices.
 SLICES = 1024
-#: Places that are written out together.
+#: Blocks that are numbered together.
 CHUNK = 1024
-#: A source with less than 1/GROUPS of the places shares them with others, if there are more than GROUPS sources.
-GROUPS = 128
+#: Parts into which blocks are split at each level of the schedule.
+WAYS = 16
 #: Against rounding in products and quotients of shares.
 SLACK = 1e-9
 
@@ -35,83 +33,63 @@ def temperature_weights(documents: DataFrame, exponent: float) -> DataFrame:
     return documents.groupBy("source").count().select("source", F.pow("count", F.lit(exponent)).alias("weight"))
 
 
-def block_schedule(shares: DataFrame, places: DataFrame) -> DataFrame:
-    """(team, member, turn, place): who gets each place of a team, turns and places counted from 0.
+def blocks_to_place(sources: DataFrame, places: int) -> DataFrame:
+    """(mix_source, turn, release, rank): blocks that may come before place ``places``.
 
-    ``shares``: (team, member, share), each member once; the shares of a team may
-    have any sum.  ``places``: (team, places), how many to deal out.
+    A block may take place ``release`` or a later one; ``rank`` numbers the blocks by
+    the place before which they are due, then by source.
     """
-    total = F.sum("share").over(Window.partitionBy("team"))
-    members = shares.withColumn("share", F.col("share") / total).groupBy("team").agg(
-        F.array_sort(F.collect_list(F.struct("member", "share"))).alias("members"))
-    teams = members.join(places, "team").where("places > 0")
-
-    def next_member(served: Column, place: Column) -> Column:
-        """Index of the member whose next block may come and is due first."""
-        return F.array_min(F.transform("members", lambda m, i: F.when(
-            F.get(served, i) < (place + 1) * m["share"] - SLACK,
-            F.struct(F.ceil((F.get(served, i) + 1) / m["share"] - SLACK).alias("due"), i.alias("i")),
-        )))["i"]
-
-    def serve(served: Column, pick: Column) -> Column:
-        return F.transform(served, lambda n, i: F.when(i == pick, n + 1).otherwise(n))
-
-    def chunk_places(chunk: Column) -> Column:
-        return F.sequence(chunk * CHUNK, F.least((chunk + 1) * CHUNK, F.col("places")) - 1)
-
-    def served_after(served: Column, chunk: Column) -> Column:
-        # The one-element array has the pick computed once, not for every member.
-        return F.aggregate(chunk_places(chunk), served, lambda state, place: F.transform(
-            F.array(next_member(state, place)), lambda pick: serve(state, pick))[0])
-
-    none = F.transform("members", lambda m: F.lit(0).cast("long"))
-    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("places") - 1) / CHUNK))
-    start = F.struct(none.alias("served"), F.array().cast("array<array<bigint>>").alias("before"))
-    before = F.aggregate(chunks, start, lambda state, chunk: F.struct(
-        served_after(state["served"], chunk).alias("served"), F.concat(state["before"], F.array(state["served"])).alias("before"),
-    ), lambda state: state["before"])
-    begun = materialize(teams.select("team", "places", "members", F.posexplode(before).alias("chunk", "before")), "mix-chunks")
-
-    def put(state: Column, place: Column) -> Column:
-        return F.transform(F.array(next_member(state["served"], place)), lambda pick: F.struct(
-            serve(state["served"], pick).alias("served"),
-            F.concat(state["order"], F.array(F.struct(pick.alias("i"), F.get(state["served"], pick).alias("turn")))).alias("order"),
-        ))[0]
-
-    empty = F.struct(F.col("before").alias("served"), F.array().cast("array<struct<i:int,turn:bigint>>").alias("order"))
-    order = F.aggregate(chunk_places(F.col("chunk").cast("long")), empty, put, lambda state: state["order"])
-    return begun.repartition("team", "chunk").select("team", "members", "chunk", F.posexplode(order).alias("at", "o")).select(
-        "team", F.get("members", F.col("o.i"))["member"].alias("member"), F.col("o.turn").alias("turn"),
-        (F.col("chunk") * CHUNK + F.col("at")).cast("long").alias("place"))
+    total = sources.agg(F.sum("share")).first()[0]
+    count = F.ceil(places * F.col("share") - SLACK)
+    chunks = sources.withColumn("share", F.col("share") / total).withColumn("count", count).where("count > 0").withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("count") - 1) / CHUNK))))
+    turns = F.sequence(F.col("chunk") * CHUNK, F.least((F.col("chunk") + 1) * CHUNK, F.col("count")) - 1)
+    due = F.ceil((F.col("turn") + 1) / F.col("share") - SLACK)
+    blocks = chunks.repartition("mix_source", "chunk").select("mix_source", "share", F.explode(turns).alias("turn")).select(
+        "mix_source", "turn", F.floor((F.col("turn") + SLACK) / F.col("share")).alias("release"), due.alias("due"),
+        F.floor(due / CHUNK).alias("slice"))
+    before = F.sum("count").over(Window.orderBy("slice")) - F.col("count")
+    slices = blocks.groupBy("slice").count().select("slice", before.alias("before"))
+    nth = F.row_number().over(Window.partitionBy("slice").orderBy("due", "mix_source", "turn"))
+    return blocks.withColumn("nth", nth).join(slices, "slice").select(
+        "mix_source", "turn", "release", (F.col("before") + F.col("nth") - 1).alias("rank"))
 
 
 def source_schedule(sources: DataFrame, places: int) -> DataFrame:
     """(mix_source, turn, place) of ``places`` places for any number of ``sources`` (mix_source, share).
 
-    Of more than GROUPS sources the small ones form groups by a hash.  A group's places
-    are dealt out in the same way, so such a source is less than one block away
-    from its share of the group's places, and the group less than one from its own.
+    Blocks of low rank never wait for others, so the places that the first part of
+    the ranks takes follow from their releases alone: a place stays free if none of
+    them waits there.  Ranks are split into WAYS parts, each with the places that
+    it takes, and these again, until every place has one block.
     """
-    spark = sources.sparkSession
-    sums = sources.agg(F.count(F.lit(1)).alias("n"), F.sum("share").alias("total")).first()
-    if not sums["n"]:
-        return spark.createDataFrame([], "mix_source string, turn long, place long")
-    alone = F.lit(sums["n"] <= GROUPS) | (F.col("share") * GROUPS >= F.lit(sums["total"]))
-    bucket = F.concat(F.lit("+"), F.pmod(F.xxhash64("mix_source"), F.lit(GROUPS)).cast("string"))
-    grouped = sources.withColumn("member", F.when(alone, F.concat(F.lit("="), "mix_source")).otherwise(bucket))
-    shares = grouped.groupBy("member").agg(F.sum("share").alias("share")).withColumn("team", F.lit("all"))
-    top = materialize(block_schedule(shares, spark.createDataFrame([("all", places)], "team string, places long")), "mix-schedule")
-    single = top.where(F.col("member").startswith("=")).select(F.expr("substr(member, 2)").alias("mix_source"), "turn", "place")
-    if sums["n"] <= GROUPS:
-        return single
-    shared = top.where(F.col("member").startswith("+")).select(F.col("member").alias("team"), F.col("turn").alias("at"), F.col("place").alias("final"))
-    inner = grouped.where(F.col("member").startswith("+")).select(F.col("member").alias("team"), F.col("mix_source").alias("member"), "share")
-    dealt = block_schedule(inner, shared.groupBy("team").agg(F.count(F.lit(1)).alias("places"))).withColumnRenamed("place", "at")
-    return single.unionByName(dealt.join(shared, ["team", "at"]).select(F.col("member").alias("mix_source"), "turn", F.col("final").alias("place")))
-
-
-def mix_sources(documents: DataFrame, weights: DataFrame, block_documents: int = 16, max_passes: int = 10,
-                max_places: int = 1 << 20) -> DataFrame:
+    if not places:
+        return sources.sparkSession.createDataFrame([], "mix_source string, turn long, place long")
+    blocks = materialize(blocks_to_place(sources, places), "mix-blocks")
+    levels, count = 0, blocks.count()
+    while WAYS**levels < count:
+        levels += 1
+    # In order of time; blocks stand before the place of their release.
+    rows = blocks.select(F.col("release").alias("at"), F.lit(False).alias("is_place"), "rank").unionByName(
+        sources.sparkSession.range(places).select(F.col("id").alias("at"), F.lit(True).alias("is_place"), F.lit(None).cast("long").alias("rank")))
+    rows = rows.withColumn("team", F.lit(0).cast("long"))
+    time = Window.partitionBy("team").orderBy("at", "is_place")
+    so_far = time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = time.rowsBetween(Window.unboundedPreceding, -1)
+    for level in reversed(range(levels)):
+        part = F.floor(F.col("rank") / WAYS**level) % WAYS
+        # Blocks of the first parts less places; a new low is a place where none of them waits.
+        waiting = {f"waiting{k}": F.sum(F.when(F.col("is_place"), -1).when(part < k, 1).otherwise(0)).over(so_far) for k in range(1, WAYS)}
+        rows = rows.select("*", *[c.alias(name) for name, c in waiting.items()])
+        rows = rows.select("at", "is_place", "rank", "team", *[
+            (F.col(name) < F.least(F.min(name).over(earlier), F.lit(0))).cast("long").alias(name) for name in waiting])
+        free = sum((F.col(name) for name in waiting), F.lit(0))
+        rows = rows.select("at", "is_place", "rank", (F.col("team") * WAYS + F.when(F.col("is_place"), free).otherwise(part)).alias("team"))
+    taken = rows.where("is_place").select(F.col("team").alias("rank"), F.col("at").alias("place"))
+    return blocks.join(taken, "rank").select("mix_source", "turn", "place")
+
+
+def mix_sources(documents: DataFrame, weights: DataFrame, block_documents: int = 16, max_passes: int = 10) -> DataFrame:
     """``documents`` (doc_id, source and any other columns) in mixed order, with
     mix_place, the place of its block in the mix, and mix_pass, how often its
     source was gone through before.
@@ -123,8 +101,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, block_documents: int =
     that was used so often leaves its further places empty: the mix then has
     less of it than its weight asks for.
 
-    Blocks have ``block_documents`` documents, or more where the mix would have
-    over about ``max_places`` places; a source with fewer documents is one block
+    Blocks have ``block_documents`` documents; a source with fewer is one block
     and comes the more often.  Within a source, documents follow a hash of
     doc_id.  A null source is a source of its own.  No documents give no rows.
     """
@@ -145,9 +122,6 @@ def mix_sources(documents: DataFrame, weights: DataFrame, block_documents: int =
             F.coalesce(F.sum("count").over(source.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
         ), "mix-slices")
     sizes = slices.groupBy("mix_source").agg(F.first("size").alias("size"), F.first("weight").alias("weight"))
-    # Documents read until every source was used once.
-    reads = sizes.agg(F.max(F.col("size") / F.col("weight")) * F.sum("weight")).first()[0] or 0
-    block_documents = max(block_documents, int(reads / max_places))
     blocks = F.ceil(F.col("size") / block_documents)
     # Blocks are the rarer, the more documents they have.
     shares = materialize(sizes.select("mix_source", blocks.alias("blocks"), (F.col("weight") * blocks / F.col("size")).alias("share")), "mix-shares")
